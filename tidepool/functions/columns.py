@@ -45,3 +45,8 @@ def hash_fraction(*cols: Column, seed: int = 0) -> Column:
     """A repeatable pseudo-random number in [0, 1) from column values and a seed."""
     h = F.xxhash64(F.lit(seed), *cols)
     return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
+
+
+def ntz_literal(ts: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with the given wall-clock value, independent of the session zone."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
