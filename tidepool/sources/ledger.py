@@ -56,14 +56,15 @@ class LoadLedger:
         files.select(*FILE_KEY, F.lit(batch_id).alias("batch_id"),
                      F.current_timestamp().alias("loaded_at")).write.mode("append").parquet(self.ledger_path)
 
-    def read(self) -> DataFrame:
-        """Rows of committed batches."""
+    def read(self, keep_batch: bool = False) -> DataFrame:
+        """Rows of committed batches (with their ``_batch`` id when asked)."""
         try:
             data = self.spark.read.option("mergeSchema", "true").parquet(self.target_path)
         except Exception:
             return None
         done = self.entries().select(F.col("batch_id").alias("_batch")).distinct()
-        return data.join(done, "_batch", "left_semi").drop("_batch")
+        rows = data.join(done, "_batch", "left_semi")
+        return rows if keep_batch else rows.drop("_batch")
 
 
 def load_files(ledger: LoadLedger, files: DataFrame, parse) -> tuple[DataFrame | None, int]:
