@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tidepool.sources.staged import FILE_KEY
 
-JSON_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
+JSON_CONF = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.mapKeyDedupPolicy": "LAST_WIN"}
 
 
 def ensure_json_conf(spark: SparkSession) -> None:
-    """Repeated keys in a JSON object keep their last value instead of failing the parse."""
+    """Repeated keys in a JSON object keep their last value instead of failing the parse or the map."""
     for key, value in JSON_CONF.items():
         spark.conf.set(key, value)
 
@@ -32,20 +32,17 @@ def elements_text(content: Column) -> Column:
     return F.coalesce(arr, single)
 
 
-def _last_per_key(entries: Column, fold_case: bool) -> Column:
-    """Keep, for each key (case-folded if asked), only its last entry in document order."""
-    def norm(k: Column) -> Column:
-        return F.upper(k) if fold_case else k
-    later = lambda e, i: F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
-                                  lambda x: norm(x["key"]) == norm(e["key"]))
-    kept = F.filter(entries, lambda e, i: ~later(e, i))
-    return F.transform(kept, lambda e: F.struct(norm(e["key"]).alias("key"), e["value"].alias("value")))
-
-
 def element_map(element: Column, fold_case: bool = True) -> Column:
-    """An element object as key -> value text; repeated keys keep their last value; null if not an object."""
+    """An element object as key -> value text; repeated keys keep their last value; null if not an object.
+
+    Rebuilding the map from its entries (upper-cased keys when folding case)
+    lets the last-wins key policy keep the last occurrence of each key.
+    """
     m = F.from_json(element, "map<string,string>")
-    return F.when(m.isNotNull(), F.map_from_entries(_last_per_key(F.map_entries(m), fold_case)))
+    entries = F.map_entries(m)
+    if fold_case:
+        entries = F.transform(entries, lambda e: F.struct(F.upper(e["key"]).alias("key"), e["value"].alias("value")))
+    return F.map_from_entries(entries)
 
 
 def cast_text(value: Column, data_type: str) -> Column:
@@ -94,26 +91,35 @@ def load_typed(files: DataFrame, columns: list[FieldSpec]) -> DataFrame:
     an object or holds a value that does not cast to its column. Rows carry
     the file name, its modified time and the 1-based element position.
     """
+    ensure_json_conf(files.sparkSession)
+
+    def count_present(values: list[Column]) -> Column:
+        total = F.lit(0)
+        for v in values:
+            total = total + F.when(v.isNotNull(), 1).otherwise(0)
+        return total
+
     def typed(m: Column) -> Column:
-        return F.struct(*[cast_text(m[c.key], c.data_type).alias(c.name) for c in columns])
+        return F.when(m.isNotNull(), F.struct(*[cast_text(m[c.key], c.data_type).alias(c.name) for c in columns],
+                                              count_present([m[c.key] for c in columns]).alias("_raw")))
 
-    def good(m: Column) -> Column:
-        checks = [m[c.key].isNull() | cast_text(m[c.key], c.data_type).isNotNull() for c in columns]
-        ok = checks[0]
-        for c in checks[1:]:
-            ok = ok & c
-        return m.isNotNull() & ok
+    def good(t: Column) -> Column:
+        return t.isNotNull() & (t["_raw"] == count_present([t[c.name] for c in columns]))
 
     maps = F.transform(elements_text(F.col("content")), lambda e: element_map(e, fold_case=True))
-    parsed = files.select(*FILE_KEY, maps.alias("_maps"))
-    valid = parsed.where(F.col("_maps").isNotNull() & F.forall("_maps", good))
-    rows = valid.select(*FILE_KEY, F.posexplode(F.transform("_maps", typed)).alias("_pos", "_row"))
+    parsed_rows = F.transform(maps, typed)
+    # Bind the parsed rows once (a one-element transform) so the validity test and the
+    # result share one evaluation; a filter on a separate column would be re-evaluated.
+    kept = F.element_at(F.transform(F.array(parsed_rows), lambda a: F.when(F.forall(a, good), a)), 1)
+    valid = files.select(*FILE_KEY, kept.alias("_rows"))
+    rows = valid.select(*FILE_KEY, F.posexplode("_rows").alias("_pos", "_row"))
     return rows.select(*[F.col(f"_row.{c.name}").alias(c.name) for c in columns], *FILE_KEY,
                        (F.col("_pos") + 1).cast("bigint").alias("file_row_number"))
 
 
 def parse_report(files: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per file version: elements parsed, rows loaded and rejected, and a status."""
+    ensure_json_conf(files.sparkSession)
     maps = F.transform(elements_text(F.col("content")), lambda e: element_map(e, fold_case=True))
     parsed = files.select(*FILE_KEY, "file_size", maps.alias("_maps"), F.col("content"))
     counts = parsed.select(
@@ -135,6 +141,7 @@ def parse_report(files: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def load_text_fields(files: DataFrame, keys: list[str]) -> DataFrame:
     """One row per element: each upper-case key's value as text, exactly as stored."""
+    ensure_json_conf(files.sparkSession)
     maps = F.transform(elements_text(F.col("content")), lambda e: element_map(e, fold_case=False))
     rows = files.select(*FILE_KEY, F.posexplode(maps).alias("_pos", "_m"))
     return rows.select(*[F.col("_m")[k].alias(k.lower()) for k in keys], *FILE_KEY,
