@@ -99,4 +99,4 @@ def test_landed_record_omits_nulls(spark):
     df = spark.createDataFrame([(1, None, dt.datetime(2024, 1, 2, 3, 4, 5))], "order_id bigint, s string, "
                                                                              "ts timestamp_ntz")
     rec = change_jobs.land_with_record(df).select(F.to_json("record")).first()[0]
-    assert rec == '{"ORDER_ID":1,"TS":"2024-01-02T03:04:05.000"}'
+    assert rec == '{"ORDER_ID":1,"TS":"2024-01-02T03:04:05.000000"}'

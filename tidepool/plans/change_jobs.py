@@ -197,7 +197,9 @@ def land_with_record(df: DataFrame, upper_keys: bool = True) -> DataFrame:
     decimals stay numbers.
     """
     fields = [F.col(c).alias(c.upper() if upper_keys else c) for c in df.columns]
-    record = F.parse_json(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}))
+    record = F.parse_json(F.to_json(F.struct(*fields), {
+        "ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}))
     return df.select(*df.columns, record.alias("record"))
 
 
