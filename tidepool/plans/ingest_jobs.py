@@ -209,18 +209,28 @@ def read_unloaded(spark: SparkSession, target: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("quote", '"').option("escape", '"').csv(target)
 
 
-def account_status_unload(spark: SparkSession, data_dir: str, mapping: DataFrame) -> DataFrame:
-    """Balances with the status description of a code mapping, exported and read back."""
+def export_account_status(spark: SparkSession, data_dir: str, mapping: DataFrame) -> tuple[str, DataFrame]:
+    """Export balances with the status description of a code mapping; returns (folder, stored manifest)."""
     raw = account_csv_records(spark, data_dir).where(~F.col("rejected"))
-    joined = raw.join(F.broadcast(mapping), "account_status_code", "inner").select(
+    joined = raw.join(gov.sized_broadcast(mapping), "account_status_code", "inner").select(
         "accessible_balance", "account_balance", "account_status_description")
     target = f"{new_work_dir(spark, 'accounts_unload')}/export"
-    manifest = unload_csv(joined, target)
-    manifest.write.mode("overwrite").parquet(target + "_manifest")
+    unload_csv(joined, target).write.mode("overwrite").parquet(target + "_manifest")
+    return target, spark.read.parquet(target + "_manifest")
+
+
+def account_status_unload(spark: SparkSession, data_dir: str, mapping: DataFrame) -> DataFrame:
+    """The exported rows, read back from the gzipped CSV files."""
+    target, _ = export_account_status(spark, data_dir, mapping)
     return read_unloaded(spark, target, "accessible_balance string, account_balance string, "
                                         "account_status_description string")
 
 
+def account_export_manifest(spark: SparkSession, data_dir: str, mapping: DataFrame) -> DataFrame:
+    """The files the export wrote, with rows and bytes per file."""
+    return export_account_status(spark, data_dir, mapping)[1]
+
+
 # --- contract test over loaded accounts -------------------------------------
 
 def contract_violations(df: DataFrame) -> DataFrame:
