@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import exact_mean, split_list
+from tidepool.operators.governance import sized_broadcast
 from tidepool.operators.ranking import global_position
 
 DEFAULT_AS_OF = dt.date(2024, 7, 31)
@@ -274,14 +275,19 @@ def usage_by_plan(subscribers: DataFrame) -> DataFrame:
 
 
 def usage_vs_plan(subscribers: DataFrame) -> DataFrame:
-    """Usage beside the plan mean; the small per-plan frame is joined back (AQE broadcasts it)."""
+    """Usage beside the plan mean; the per-plan frame is broadcast after a row-count check.
+
+    A plan holding a large share of subscribers would make a shuffled join on
+    plan type lopsided; the broadcast keeps the join map-side.
+    """
     means = subscribers.groupBy(F.col("plan_type").alias("_plan")).agg(
         exact_mean(F.sum("voice_minutes_30d"), F.count("voice_minutes_30d")).alias("plan_voice_mean"),
         exact_mean(F.sum("data_gb_30d"), F.count("data_gb_30d")).alias("plan_data_mean"),
         exact_mean(F.sum("sms_count_30d"), F.count("sms_count_30d")).alias("plan_sms_mean"),
     )
     joined = subscribers.select("customer_id", "plan_type", "voice_minutes_30d", "data_gb_30d",
-                                "sms_count_30d").join(means, F.col("plan_type").eqNullSafe(F.col("_plan"))).drop("_plan")
+                                "sms_count_30d").join(sized_broadcast(means), F.col("plan_type").eqNullSafe(F.col("_plan"))) \
+        .drop("_plan")
     data, voice = F.col("data_gb_30d").cast("double"), F.col("voice_minutes_30d").cast("double")
     return joined.select(
         "customer_id", "plan_type", "voice_minutes_30d", "data_gb_30d", "sms_count_30d",

@@ -135,7 +135,7 @@ def _orders_with_lines(orders: DataFrame, lines: DataFrame, header_grain: bool)
     ``header_grain`` every order counts once.
     """
     per_order = _lines_per_order(lines)
-    joined = orders.join(per_order, "order_key", "left")
+    joined = orders.drop("loaded_at").join(per_order, "order_key", "left")
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0))
     weight = F.lit(1) if header_grain else F.greatest(n_rows, F.lit(1))
     return joined.withColumn("weight", weight.cast("bigint"))
@@ -151,27 +151,41 @@ def _price_figures() -> tuple[Column, Column]:
 
 def customer_insights(customers: DataFrame, orders: DataFrame, lines: DataFrame,
                       header_grain: bool = False) -> DataFrame:
-    """One row per customer: orders, lines, returns and a value segment."""
-    ow = _orders_with_lines(orders, lines, header_grain).drop("loaded_at")
-    joined = customers.select("customer_key", "customer_name", "market_segment",
-                              "account_balance").join(ow, "customer_key", "left")
+    """One row per customer: orders, lines, returns and a value segment.
+
+    Order figures are aggregated per customer key first (partial aggregation
+    absorbs a customer with a very large share of orders), then joined one to
+    one to the customers, so the customer join never meets a skewed key.
+    """
+    ow = _orders_with_lines(orders, lines, header_grain)
     lifetime, avg_order = _price_figures()
-    line_items = F.coalesce(F.sum("n_line_numbers"), F.lit(0))
-    returned = F.coalesce(F.sum("n_returned"), F.lit(0))
-    agg = joined.groupBy("customer_key", "customer_name", "market_segment", "account_balance").agg(
+    per_customer = ow.groupBy("customer_key").agg(
         F.count("order_key").alias("total_orders"),
-        lifetime.cast("decimal(22,2)").alias("lifetime_value"),
+        lifetime.alias("_lifetime"),
         avg_order.alias("avg_order_value"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        line_items.cast("bigint").alias("total_line_items"),
-        F.sum("sum_quantity").cast("decimal(22,2)").alias("total_quantity_ordered"),
-        F.sum("sum_final").cast("decimal(38,6)").alias("total_revenue_with_tax"),
+        F.sum("n_line_numbers").alias("_lines"),
+        F.sum("sum_quantity").alias("_quantity"),
+        F.sum("sum_final").alias("_final"),
         exact_mean(F.sum("sum_discount"), F.sum("n_discount")).alias("avg_discount_rate"),
-        returned.cast("bigint").alias("returned_items"),
+        F.sum("n_returned").alias("_returned"),
+    )
+    joined = customers.select("customer_key", "customer_name", "market_segment", "account_balance").join(
+        per_customer, "customer_key", "left")
+    out = joined.select(
+        "customer_key", "customer_name", "market_segment", "account_balance",
+        F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.col("_lifetime").cast("decimal(22,2)").alias("lifetime_value"),
+        "avg_order_value", "first_order_date", "last_order_date",
+        F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint").alias("total_line_items"),
+        F.col("_quantity").cast("decimal(22,2)").alias("total_quantity_ordered"),
+        F.col("_final").cast("decimal(38,6)").alias("total_revenue_with_tax"),
+        "avg_discount_rate",
+        F.coalesce(F.col("_returned"), F.lit(0)).cast("bigint").alias("returned_items"),
     )
     value = F.col("lifetime_value")
-    return agg.withColumn(
+    return out.withColumn(
         "return_rate_percent", safe_percent(F.col("returned_items"), F.col("total_line_items"))
     ).withColumn(
         "customer_segment",
@@ -183,7 +197,7 @@ def customer_insights(customers: DataFrame, orders: DataFrame, lines: DataFrame,
 def monthly_performance(orders: DataFrame, lines: DataFrame, customers: DataFrame,
                         header_grain: bool = False) -> DataFrame:
     """One row per order month, ascending: volume, revenue, returns, shipping, segments."""
-    ow = _orders_with_lines(orders, lines, header_grain).drop("loaded_at")
+    ow = _orders_with_lines(orders, lines, header_grain)
     joined = ow.join(customers.select("customer_key", "market_segment"), "customer_key", "left")
     gross, avg_order = _price_figures()
     line_items = F.coalesce(F.sum("n_line_numbers"), F.lit(0))
