@@ -30,10 +30,10 @@ def test_consumer_crash_between_write_and_commit(spark, sf001, tmp_path):
     src = spark.read.parquet(f"{sf001}/order_changes.parquet")
     hi = src.agg(F.max("batch_id")).first()[0]
     a = Consumer(spark, "a", str(tmp_path / "sink_a"), str(tmp_path / "offsets"))
-    a.run(src, consumed_changes, upto=hi // 2)
+    a.run(src, consumed_changes, upto=hi // 2, step=500)
     a.run(src.where(F.col("batch_id") <= hi), consumed_changes, commit=False)   # stops before its commit
-    a.run(src, consumed_changes)                                                 # restart
-    a.run(src, consumed_changes)                                                 # nothing new
+    a.run(src, consumed_changes, step=700)                                       # restart
+    assert a.run(src, consumed_changes) == 0                                     # nothing new
     b = Consumer(spark, "b", str(tmp_path / "sink_b"), str(tmp_path / "offsets"))
     b.run(src, consumed_changes)
     want = Counter(map(tuple, consumed_changes(src).collect()))

@@ -61,18 +61,34 @@ class Consumer:
                 .select(F.col("offset").alias("_run")).distinct())
         return sink.join(runs, "_run", "left_semi").drop("_run")
 
-    def run(self, source: DataFrame, transform, upto: int | None = None, commit: bool = True) -> int:
-        """One consumer run; returns 1 when rows were written, 0 when the feed was empty."""
-        rows, upto = self.pending(source, upto)
+    def run(self, source: DataFrame, transform, upto: int | None = None, commit: bool = True,
+            step: int | None = None) -> int:
+        """Consume pending arrivals in ascending order, ``step`` arrival ids per micro-batch.
+
+        Each micro-batch is written and then committed before the next starts,
+        so a stop loses at most the uncommitted micro-batch, which the next run
+        rewrites. Returns the number of micro-batches that wrote rows.
+        """
+        start = self.offset()
         if upto is None:
+            upto = source.agg(F.max(self.arrival)).first()[0]
+        if upto is None or (start is not None and start >= upto):
             return 0
-        out = transform(rows)
-        wrote = not out.isEmpty()
-        if wrote:
-            self.write(out, upto)
-        if commit:
-            self.commit(upto)
-        return int(wrote)
+        first = source.agg(F.min(self.arrival)).first()[0] - 1 if start is None else start
+        bounds = list(range(first + step, upto, step)) + [upto] if step else [upto]
+        written, lo = 0, start
+        for hi in bounds:
+            cond = F.col(self.arrival) <= F.lit(hi)
+            if lo is not None:
+                cond = cond & (F.col(self.arrival) > F.lit(lo))
+            out = transform(source.where(cond))
+            if not out.isEmpty():
+                self.write(out, hi)
+                written += 1
+            if commit:
+                self.commit(hi)
+            lo = hi
+        return written
 
 
 def consumed_changes(rows: DataFrame) -> DataFrame:
