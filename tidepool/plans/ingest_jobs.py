@@ -38,11 +38,11 @@ def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_files.load_typed(account_files(spark, data_dir), json_files.ACCOUNT_COLUMNS)
 
 
-def _evolving(rows: DataFrame, optional: list[str]) -> DataFrame:
-    """Drop optional columns that no row of this batch carries, so the table schema grows only
-    when a field first appears (Parquet schema merge adds it on read)."""
-    seen = rows.agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in optional]).first()
-    return rows.drop(*[c for c in optional if not (seen and seen[c])])
+def _fields_present(files: DataFrame, keys: dict[str, str]) -> list[str]:
+    """Columns whose JSON key (any case) occurs in some file of the batch, from one scan of the text."""
+    text = F.lower(F.col("content"))
+    seen = files.agg(*[F.max(text.contains(f'"{key.lower()}"')).alias(col) for col, key in keys.items()]).first()
+    return [c for c in keys if seen and seen[c]]
 
 
 def _with_all_columns(df: DataFrame, columns: list[str], types: dict[str, str]) -> DataFrame:
@@ -55,9 +55,14 @@ def load_accounts(spark: SparkSession, staged: DataFrame, target: str, ledger_pa
     files = select_files(staged, "accounts", JSON_PATTERN)
     ledger = LoadLedger(spark, target, ledger_path)
 
+    optional = {"account_change_date": "ACCOUNT_CHANGE_DATE",
+                "registered_plan_type_description": "REGISTERED_PLAN_TYPE_DESCRIPTION"}
+
     def parse(pending: DataFrame) -> DataFrame:
+        # New fields add columns: optional columns are written only once some file carries them.
+        present = _fields_present(pending, optional)
         rows = json_files.load_typed(pending, json_files.ACCOUNT_COLUMNS)
-        return _evolving(rows, ["account_change_date", "registered_plan_type_description"])
+        return rows.drop(*[c for c in optional if c not in present])
 
     table, n = load_files(ledger, files, parse)
     types = {c.name: c.data_type for c in json_files.ACCOUNT_COLUMNS}

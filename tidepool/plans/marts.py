@@ -196,38 +196,63 @@ def customer_insights(customers: DataFrame, orders: DataFrame, lines: DataFrame,
 
 def monthly_performance(orders: DataFrame, lines: DataFrame, customers: DataFrame,
                         header_grain: bool = False) -> DataFrame:
-    """One row per order month, ascending: volume, revenue, returns, shipping, segments."""
+    """One row per order month, ascending: volume, revenue, returns, shipping, segments.
+
+    Figures are first summed per (month, customer), which also yields the
+    distinct customer count without a distinct aggregate; only that reduced
+    frame is joined to the customers for their segment, then summed per month.
+    """
     ow = _orders_with_lines(orders, lines, header_grain)
-    joined = ow.join(customers.select("customer_key", "market_segment"), "customer_key", "left")
-    gross, avg_order = _price_figures()
-    line_items = F.coalesce(F.sum("n_line_numbers"), F.lit(0))
-    returned = F.coalesce(F.sum("n_returned"), F.lit(0))
+    weight = F.col("weight")
+    per_cust = ow.groupBy("order_month", "customer_key").agg(
+        F.count("order_key").alias("orders"),
+        F.sum("n_line_numbers").alias("line_items"),
+        F.sum("sum_quantity").alias("quantity"),
+        F.sum(F.col("total_price") * weight).alias("gross"),
+        F.sum(F.when(F.col("total_price").isNotNull(), weight)).alias("priced_rows"),
+        F.sum("sum_discounted").alias("net"),
+        F.sum("sum_final").alias("final"),
+        F.sum("sum_discount").alias("discount"),
+        F.sum("n_discount").alias("n_discount"),
+        F.sum("sum_ext_disc").alias("ext_disc"),
+        F.sum("sum_extended").alias("extended"),
+        F.sum("n_returned").alias("returned"),
+        F.sum("sum_delivery").alias("delivery"),
+        F.sum("n_delivery").alias("n_delivery"),
+        F.sum("n_late").alias("late"),
+        F.sum("n_on_time").alias("on_time"),
+        F.sum("n_shipped").alias("shipped"),
+    )
+    joined = per_cust.join(customers.select("customer_key", "market_segment"), "customer_key", "left")
+    line_items = F.coalesce(F.sum("line_items"), F.lit(0))
+    returned = F.coalesce(F.sum("returned"), F.lit(0))
 
     def segment_revenue(name: str) -> Column:
-        return F.sum(F.when(F.col("market_segment") == name, F.col("sum_final")).otherwise(F.lit(0))
+        return F.sum(F.when(F.col("market_segment") == name, F.col("final")).otherwise(F.lit(0))
                      ).cast("decimal(38,6)")
 
     agg = joined.groupBy("order_month").agg(
-        F.count("order_key").alias("total_orders"),
-        F.count_distinct("customer_key").alias("unique_customers"),
+        F.sum("orders").cast("bigint").alias("total_orders"),
+        F.count("customer_key").alias("unique_customers"),
         line_items.cast("bigint").alias("total_line_items"),
-        F.sum("sum_quantity").cast("decimal(22,2)").alias("total_quantity_sold"),
-        gross.cast("decimal(22,2)").alias("gross_revenue"),
-        F.sum("sum_discounted").cast("decimal(38,4)").alias("net_revenue"),
-        F.sum("sum_final").cast("decimal(38,6)").alias("revenue_with_tax"),
-        avg_order.alias("avg_order_value"),
-        exact_mean(F.sum("sum_discount"), F.sum("n_discount")).alias("avg_discount_rate"),
-        safe_percent(F.sum("sum_ext_disc"), F.sum("sum_extended")).alias("discount_impact_percent"),
+        F.sum("quantity").cast("decimal(22,2)").alias("total_quantity_sold"),
+        F.sum("gross").cast("decimal(22,2)").alias("gross_revenue"),
+        F.sum("net").cast("decimal(38,4)").alias("net_revenue"),
+        F.sum("final").cast("decimal(38,6)").alias("revenue_with_tax"),
+        exact_mean(F.sum("gross"), F.sum("priced_rows")).alias("avg_order_value"),
+        exact_mean(F.sum("discount"), F.sum("n_discount")).alias("avg_discount_rate"),
+        safe_percent(F.sum("ext_disc"), F.sum("extended")).alias("discount_impact_percent"),
         returned.cast("bigint").alias("returned_items"),
         safe_percent(returned, line_items).alias("return_rate_percent"),
-        exact_mean(F.sum("sum_delivery"), F.sum("n_delivery")).alias("avg_delivery_days"),
-        F.coalesce(F.sum("n_late"), F.lit(0)).cast("bigint").alias("late_shipments"),
-        safe_percent(F.sum("n_on_time"), F.sum("n_shipped")).alias("on_time_delivery_percent"),
+        exact_mean(F.sum("delivery"), F.sum("n_delivery")).alias("avg_delivery_days"),
+        F.coalesce(F.sum("late"), F.lit(0)).cast("bigint").alias("late_shipments"),
+        safe_percent(F.sum("on_time"), F.sum("shipped")).alias("on_time_delivery_percent"),
         segment_revenue("BUILDING").alias("building_revenue"),
         segment_revenue("AUTOMOBILE").alias("automobile_revenue"),
         segment_revenue("MACHINERY").alias("machinery_revenue"),
     )
-    return agg.orderBy("order_month")
+    # Months are bounded by the calendar, not by the data, so one sorted partition suffices.
+    return agg.coalesce(1).sortWithinPartitions("order_month")
 
 
 # DuckDB statements over the raw tables that state the same staging models;
