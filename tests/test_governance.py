@@ -57,3 +57,9 @@ def test_country_slices(spark):
         got.setdefault(r["account"], []).append(r["id"])
     assert {k: sorted(v) for k, v in got.items()} == {"p": [1, 2, 3, 4, 5], "a": [1, 2], "c": [3]}
     assert gov.rows_for_accounts(sales, mapping, "country_id", ["zzz"]).count() == 0
+
+
+def test_sql_mask_function_equals_column_mask(spark, sf001):
+    a = ingest_jobs.account_masking_sql_function(spark, sf001)
+    b = ingest_jobs.account_balance_masking(spark, sf001)
+    assert a.dtypes == b.dtypes and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -79,6 +79,17 @@ def rows_for_accounts(df: DataFrame, mapping: DataFrame, column: str,
     return all_rows.select(*cols).unionByName(by_value.select(*cols))
 
 
+def register_mask_function(spark, name: str = "mask_amount") -> str:
+    """A named SQL function for the amount mask, reusable across columns and queries.
+
+    The role is an argument, since Spark has no notion of a current role.
+    """
+    admins = ", ".join(f"'{r}'" for r in ADMIN_ROLES)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(role STRING, amount DECIMAL(18,2)) "
+              f"RETURNS DECIMAL(18,2) RETURN CASE WHEN upper(role) IN ({admins}) THEN amount ELSE 0 END")
+    return name
+
+
 class ReleaseError(PermissionError):
     """A request that would release a protected column."""
 

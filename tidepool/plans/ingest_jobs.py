@@ -281,6 +281,17 @@ def account_balance_masking(spark: SparkSession, data_dir: str,
         for r in roles])
 
 
+def account_masking_sql_function(spark: SparkSession, data_dir: str,
+                                 roles: tuple[str, ...] = ("ACCOUNTADMIN", "ANALYST")) -> DataFrame:
+    """The balance mask as a named SQL function, applied in Spark SQL for each role."""
+    fn = gov.register_mask_function(spark)
+    accounts(spark, data_dir).createOrReplaceTempView("accounts_for_masking")
+    selects = [f"""SELECT '{r}' AS role, account_uid, product_code, {fn}('{r}', account_balance) AS account_balance,
+                      {fn}('{r}', accessible_balance) AS accessible_balance, registered_account_flag,
+                      file_name, file_modified_at, file_row_number FROM accounts_for_masking""" for r in roles]
+    return spark.sql(" UNION ALL ".join(selects))
+
+
 def account_row_policy(spark: SparkSession, data_dir: str,
                        roles: tuple[str, ...] = ("SYSADMIN", "ANALYST", "DATA_ENGINEER", "AUDITOR")) -> DataFrame:
     accts = accounts(spark, data_dir)
