@@ -50,3 +50,23 @@ def hash_fraction(*cols: Column, seed: int = 0) -> Column:
 def ntz_literal(ts: dt.datetime) -> Column:
     """A ``timestamp_ntz`` literal with the given wall-clock value, independent of the session zone."""
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def digits_prefix(column: Column, prefix: str, max_digits: int = 19) -> Column:
+    """Integer keys whose decimal text starts with ``prefix``, as ranges a Parquet scan can use.
+
+    For prefix p of length n, a non-negative integer's text starts with p exactly
+    when it lies in [p * 10^d, (p + 1) * 10^d) for some d >= 0 (no leading zeros).
+    The exact text test is kept as well, so the result does not depend on the ranges.
+    """
+    if not prefix.isdigit() or prefix.startswith("0"):
+        return column.cast("string").startswith(prefix)
+    p = int(prefix)
+    ranges = None
+    for d in range(0, max_digits - len(prefix) + 1):
+        lo, hi = p * 10 ** d, (p + 1) * 10 ** d
+        if lo > 2 ** 63 - 1:
+            break
+        cond = (column >= F.lit(lo)) & (column < F.lit(min(hi, 2 ** 63 - 1)))
+        ranges = cond if ranges is None else ranges | cond
+    return ranges & column.cast("string").startswith(prefix)
