@@ -92,8 +92,7 @@ def build_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.orderBy("order_month")
 
 
-def mart_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every violation of the declared data tests over staging models and marts."""
+def _all_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     s = staging(spark, data_dir)
     models = dict(s)
     models["customer_insights"] = marts.customer_insights(s["stg_customer"], s["stg_orders"], s["stg_lineitem"])
@@ -101,7 +100,15 @@ def mart_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_tests(models, MART_TESTS)
 
 
+def mart_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation of the declared data tests; the violations and a pass/fail report are written."""
+    out = new_work_dir(spark, "mart_tests")
+    violations = materialize(_all_violations(spark, data_dir), f"{out}/violations")
+    test_report(violations, MART_TESTS).write.mode("overwrite").parquet(f"{out}/report")
+    return violations
+
+
 def mart_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail per declared test."""
-    return test_report(mart_data_tests(spark, data_dir), MART_TESTS)
+    return test_report(_all_violations(spark, data_dir), MART_TESTS)
 
