@@ -65,21 +65,47 @@ class DataTest:
     parent_column: str | None = None
 
 
+def not_null_many(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
+    """not_null for several columns of one model in a single scan: one row per null cell."""
+    flagged = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+    nulls = df.select(F.explode(flagged).alias("column_name"))
+    return nulls.select(F.lit("not_null").alias("test_name"), F.lit(model).alias("model"), "column_name",
+                        F.lit(None).cast("string").alias("value"), F.lit(1).cast("bigint").alias("failures"))
+
+
+def accepted_values_many(df: DataFrame, model: str, tests: list[DataTest]) -> DataFrame:
+    """accepted_values for several columns of one model in a single scan and one aggregation."""
+    cells = F.array(*[F.struct(F.lit(t.column).alias("column_name"), F.col(t.column).cast("string").alias("value"),
+                               (F.col(t.column).isNotNull() & ~F.col(t.column).isin(t.values)).alias("bad"))
+                      for t in tests])
+    bad = df.select(F.explode(cells).alias("c")).where("c.bad").select("c.column_name", "c.value")
+    counts = bad.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("failures"))
+    return counts.select(F.lit("accepted_values").alias("test_name"), F.lit(model).alias("model"),
+                         "column_name", "value", "failures")
+
+
 def run_tests(models: dict[str, DataFrame], tests: list[DataTest]) -> DataFrame:
-    """Run every test over the named models; the union of all violations."""
+    """Run every test over the named models; the union of all violations.
+
+    Null and accepted-value tests of one model share one scan of it.
+    """
     parts = []
-    for t in tests:
-        df = models[t.model]
-        if t.kind == "unique":
-            parts.append(test_unique(df, t.model, t.column))
-        elif t.kind == "not_null":
-            parts.append(test_not_null(df, t.model, t.column))
-        elif t.kind == "accepted_values":
-            parts.append(test_accepted_values(df, t.model, t.column, t.values))
-        elif t.kind == "relationships":
-            parts.append(test_relationships(df, t.model, t.column, models[t.parent_model], t.parent_column))
-        else:
-            raise ValueError(f"unknown test kind {t.kind}")
+    for model in dict.fromkeys(t.model for t in tests):
+        df = models[model]
+        mine = [t for t in tests if t.model == model]
+        nn = [t.column for t in mine if t.kind == "not_null"]
+        if nn:
+            parts.append(not_null_many(df, model, nn))
+        av = [t for t in mine if t.kind == "accepted_values"]
+        if av:
+            parts.append(accepted_values_many(df, model, av))
+        for t in mine:
+            if t.kind == "unique":
+                parts.append(test_unique(df, model, t.column))
+            elif t.kind == "relationships":
+                parts.append(test_relationships(df, model, t.column, models[t.parent_model], t.parent_column))
+            elif t.kind not in ("not_null", "accepted_values"):
+                raise ValueError(f"unknown test kind {t.kind}")
     return reduce(DataFrame.unionAll, parts)
 
 

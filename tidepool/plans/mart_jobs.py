@@ -112,3 +112,40 @@ def mart_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail per declared test."""
     return test_report(_all_violations(spark, data_dir), MART_TESTS)
 
+
+
+def _data_tests_sql() -> str:
+    """DuckDB statement stating the violations of MART_TESTS over the raw tables."""
+    staged = """
+WITH stg_customer AS (SELECT c_custkey AS customer_key, c_name AS customer_name,
+                             CAST(c_acctbal AS DECIMAL(12,2)) AS account_balance FROM customer),
+stg_orders AS (SELECT o_orderkey AS order_key, o_custkey AS customer_key, o_orderstatus AS order_status,
+                      CAST(o_totalprice AS DECIMAL(12,2)) AS total_price, CAST(o_orderdate AS DATE) AS order_date
+               FROM orders),
+stg_lineitem AS (SELECT l_orderkey AS order_key, l_linenumber AS line_number, l_quantity AS quantity,
+                        l_extendedprice AS extended_price, l_returnflag AS return_flag, l_linestatus AS line_status
+                 FROM lineitem),
+customer_insights AS (SELECT customer_key FROM stg_customer),
+monthly_performance AS (SELECT DISTINCT date_trunc('month', order_date)::DATE AS order_month FROM stg_orders)
+"""
+    parts = []
+    for t in MART_TESTS:
+        head = f"SELECT '{t.kind}' AS test_name, '{t.model}' AS model, '{t.column}' AS column_name"
+        if t.kind == "unique":
+            parts.append(f"{head}, CAST({t.column} AS VARCHAR) AS value, count(*) AS failures FROM {t.model} "
+                         f"WHERE {t.column} IS NOT NULL GROUP BY {t.column} HAVING count(*) > 1")
+        elif t.kind == "not_null":
+            parts.append(f"{head}, NULL AS value, 1 AS failures FROM {t.model} WHERE {t.column} IS NULL")
+        elif t.kind == "accepted_values":
+            values = ", ".join(f"'{v}'" for v in t.values)
+            parts.append(f"{head}, CAST({t.column} AS VARCHAR) AS value, count(*) AS failures FROM {t.model} "
+                         f"WHERE {t.column} IS NOT NULL AND {t.column} NOT IN ({values}) GROUP BY {t.column}")
+        else:
+            parts.append(f"{head}, CAST(c.{t.column} AS VARCHAR) AS value, count(*) AS failures "
+                         f"FROM {t.model} c WHERE c.{t.column} IS NOT NULL AND c.{t.column} NOT IN "
+                         f"(SELECT {t.parent_column} FROM {t.parent_model} WHERE {t.parent_column} IS NOT NULL) "
+                         f"GROUP BY c.{t.column}")
+    return staged + "\nUNION ALL\n".join(parts)
+
+
+MART_DATA_TESTS_SQL = _data_tests_sql()
