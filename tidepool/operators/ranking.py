@@ -3,14 +3,17 @@
 ``row_number()`` over a window with no partition moves every row to a single
 task. ``global_position`` instead range-partitions the rows on the order keys,
 numbers rows inside each sorted partition and adds the row counts of all
-earlier partitions (a table with one row per partition, broadcast).
+earlier partitions. Only those counts (one number per partition) reach the
+driver, which turns them into offsets joined back as a broadcast table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -18,11 +21,15 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     """Add a 1-based position in ``order``; the order must be total (break ties)."""
     ids = (df.repartitionByRange(*order).sortWithinPartitions(*order)
            .withColumn("_mid", F.monotonically_increasing_id()))
-    ids = ids.withColumn("_pid", F.shiftright(F.col("_mid"), 33))
-    counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    out = ids.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+    # Checkpointed so the counts and the numbered rows come from one and the same partitioning.
+    checkpoint_root(df.sparkSession)
+    ids = ids.withColumn("_pid", F.shiftright(F.col("_mid"), 33)).checkpoint()
+    counts = sorted((r[0], r[1]) for r in ids.groupBy("_pid").agg(F.count(F.lit(1))).collect())
+    running, rows = 0, []
+    for pid, n in counts:
+        rows.append((pid, running))
+        running += n
+    offsets = df.sparkSession.createDataFrame(rows, "_pid bigint, _offset bigint")
+    out = ids.join(F.broadcast(offsets), "_pid")
     pos = F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)
     return out.withColumn(name, pos.cast("bigint")).drop("_mid", "_pid", "_offset")
