@@ -88,20 +88,33 @@ def lookup_values(table_path: str, index: DataFrame, column: str, values: list)
     return spark.read.parquet(*files).where(F.col(column).isin(values))
 
 
-def trigrams(text: Column) -> Column:
-    """Distinct 3-character substrings of a text (by character)."""
-    n = F.length(text)
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
-                                        lambda i: F.substring(text, i, 3)))
+def trigram_rows(df: DataFrame, key: list[str], text: str) -> DataFrame:
+    """(gram, key...) for every 3-character window of each text of at least three characters.
+
+    The gram is stored as a 64-bit hash of the three characters: smaller to
+    store and compare; a hash collision can only add candidates, which the
+    exact recheck of the search removes.
+    """
+    # A zero-width lookahead yields every overlapping window in one native regex pass.
+    windows = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit("(?s)(?=(.{3}))"), 1))
+    rows = df.where(F.length(F.col(text)) >= 3).select(*key, F.explode(windows).alias("_g"))
+    return rows.select(F.xxhash64(F.col("_g")).alias("gram"), *key)
 
 
 def build_trigram_index(df: DataFrame, key: list[str], text: str, path: str) -> DataFrame:
-    """(trigram, key...) rows for every text of at least three characters."""
-    rows = df.where(F.length(text) >= 3).select(*key, F.explode(trigrams(F.col(text))).alias("gram"))
-    rows.repartition("gram").sortWithinPartitions("gram").write.mode("overwrite").parquet(path)
+    """Store the distinct (gram, key) pairs, clustered by gram so lookups skip most row groups."""
+    rows = trigram_rows(df, key, text)
+    (rows.repartitionByRange("gram").dropDuplicates(["gram", *key]).sortWithinPartitions("gram")
+     .write.mode("overwrite").parquet(path))
     return df.sparkSession.read.parquet(path)
 
 
+def _gram_hashes(spark, term: str) -> list[int]:
+    grams = sorted({term[i:i + 3] for i in range(len(term) - 2)})
+    hashed = spark.createDataFrame([(g,) for g in grams], "g string").select(F.xxhash64("g"))
+    return sorted({r[0] for r in hashed.collect()})
+
+
 def substring_search(df: DataFrame, index: DataFrame, key: list[str], text: str, term: str) -> DataFrame:
     """Rows whose text contains ``term``: candidates hold all its trigrams, then an exact recheck.
 
@@ -109,9 +122,9 @@ def substring_search(df: DataFrame, index: DataFrame, key: list[str], text: str,
     """
     if len(term) < 3:
         return df.where(F.col(text).contains(term))
-    grams = sorted({term[i:i + 3] for i in range(len(term) - 2)})
-    cands = (index.where(F.col("gram").isin(grams)).groupBy(*key).agg(F.count_distinct("gram").alias("_n"))
-             .where(F.col("_n") == len(grams)).select(*key))
+    hashes = _gram_hashes(df.sparkSession, term)
+    cands = (index.where(F.col("gram").isin(hashes)).groupBy(*key).agg(F.count_distinct("gram").alias("_n"))
+             .where(F.col("_n") == len(hashes)).select(*key))
     return df.join(cands, key, "left_semi").where(F.col(text).contains(term))
 
 
