@@ -7,6 +7,7 @@ import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans import ingest_jobs
@@ -204,3 +205,101 @@ def test_unload_round_trip(spark, sf001, tmp_path):
     back = ingest_jobs.read_unloaded(spark, str(tmp_path / "out"), "a string, b string, c string")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, raw.collect()))
     assert manifest.agg(F.sum("rows")).first()[0] == raw.count()
+
+
+def _strip_nulls(v):
+    if isinstance(v, dict):
+        return {k: _strip_nulls(x) for k, x in v.items() if x is not None}
+    if isinstance(v, list):
+        return [_strip_nulls(x) for x in v]
+    return v
+
+
+def test_variant_landing_matches_plain_python(spark, sf001):
+    staged = spark.read.parquet(f"{sf001}/staged_files.parquet")
+    want = []
+    for f in staged.collect():
+        if f["stage"] != "accounts" or not re.fullmatch(r".*\.json", f["path"]):
+            continue
+        try:
+            doc = json.loads(f["content"], parse_float=Decimal)
+        except ValueError:
+            continue
+        for i, e in enumerate(doc if isinstance(doc, list) else [doc]):
+            text = json.dumps(_strip_nulls(e), sort_keys=True, separators=(",", ":"), ensure_ascii=False,
+                              default=lambda d: float(d))
+            want.append((f["path"], i + 1, json.loads(text, parse_float=Decimal)))
+    got = [(r["file_name"], r["file_row_number"], json.loads(r["j"], parse_float=Decimal)) for r in
+           ingest_jobs.account_variant_landing(spark, sf001).select(
+               "file_name", "file_row_number", F.to_json("payload").alias("j")).collect()]
+    assert sorted(got, key=lambda t: t[:2]) == sorted(want, key=lambda t: t[:2])
+
+
+def _infer_plain(staged_rows):
+    iso = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$")
+    files = sorted((f for f in staged_rows if f["stage"] == "accounts" and re.fullmatch(r".*\.json", f["path"])),
+                   key=lambda f: (f["modified_at"], f["path"]))
+    info, n_records = {}, 0
+    for f in files:
+        try:
+            doc = json.loads(f["content"], parse_int=lambda s: ("num", s), parse_float=lambda s: ("num", s),
+                             object_pairs_hook=lambda pairs: ("obj", pairs))
+        except ValueError:
+            continue
+        for pos, e in enumerate(doc if isinstance(doc, list) else [doc]):
+            n_records += 1
+            if not (isinstance(e, tuple) and e[0] == "obj"):
+                continue
+            last = {}
+            for idx, (k, v) in enumerate(e[1]):
+                key = k.upper()
+                d = info.setdefault(key, {"first": (f["modified_at"], f["path"], pos, idx), "kinds": set(),
+                                          "p": 0, "s": 0, "present": set()})
+                last[key] = v
+            for key, v in last.items():
+                d = info[key]
+                if v is None:
+                    continue
+                d["present"].add((f["path"], f["modified_at"], pos))
+                if isinstance(v, bool):
+                    d["kinds"].add("BOOLEAN")
+                elif isinstance(v, tuple) and v[0] == "num":
+                    text = v[1].lstrip("-").split("e")[0].split("E")[0]
+                    d["kinds"].add("NUMBER")
+                    d["p"] = max(d["p"], len(text.replace(".", "")))
+                    d["s"] = max(d["s"], len(text.split(".")[1]) if "." in text else 0)
+                elif isinstance(v, str) and iso.match(v):
+                    d["kinds"].add("TIMESTAMP_NTZ")
+                else:
+                    d["kinds"].add("TEXT")
+    out = {}
+    for key, d in info.items():
+        kinds = d["kinds"]
+        if kinds == {"NUMBER"}:
+            t = f"NUMBER({max(d['p'], d['s'] + 1)},{d['s']})"
+        elif len(kinds) == 1 and kinds != {"TEXT"}:
+            t = next(iter(kinds))
+        else:
+            t = "TEXT"
+        out[key] = (t, len(d["present"]) < n_records, d["first"])
+    order = sorted(out, key=lambda k: (out[k][2], k))
+    return {k: (out[k][0], out[k][1], order.index(k) + 1) for k in out}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_schema_inference_matches_plain_python(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    want = _infer_plain(spark.read.parquet(f"{data}/staged_files.parquet").collect())
+    got = {r["column_name"]: (r["type"], r["nullable"], r["ordinal"])
+           for r in ingest_jobs.account_schema_infer(spark, data).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_account_load_matches_plain_python_elsewhere(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    staged = spark.read.parquet(f"{data}/staged_files.parquet")
+    expected = sorted((r[0], r[1], r[2], r[3], r[4]) for r in _expected_accounts(staged.collect()))
+    got = sorted((r["file_name"], r["file_row_number"], r["account_uid"], r["product_code"], r["account_balance"])
+                 for r in ingest_jobs.accounts(spark, data).collect())
+    assert got == expected
