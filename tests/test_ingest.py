@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
@@ -203,7 +204,7 @@ def test_unload_round_trip(spark, sf001, tmp_path):
         "accessible_balance", "account_balance", "account_uid")
     manifest = ingest_jobs.unload_csv(raw, str(tmp_path / "out"))
     back = ingest_jobs.read_unloaded(spark, str(tmp_path / "out"), "a string, b string, c string")
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, raw.collect()))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, raw.collect()), key=str)
     assert manifest.agg(F.sum("rows")).first()[0] == raw.count()
 
 
@@ -303,3 +304,103 @@ def test_account_load_matches_plain_python_elsewhere(spark, data_root, folder):
     got = sorted((r["file_name"], r["file_row_number"], r["account_uid"], r["product_code"], r["account_balance"])
                  for r in ingest_jobs.accounts(spark, data).collect())
     assert got == expected
+
+
+def _split_csv(line):
+    """Fields outside quotes split on commas; quoted fields may hold commas and doubled quotes."""
+    fields, cur, quoted, i = [], "", False, 0
+    while i < len(line):
+        ch = line[i]
+        if quoted:
+            if ch == '"' and i + 1 < len(line) and line[i + 1] == '"':
+                cur += '""'
+                i += 1
+            elif ch == '"':
+                quoted = False
+                cur += ch
+            else:
+                cur += ch
+        elif ch == '"' and cur.strip() == "":
+            quoted = True
+            cur += ch
+        elif ch == ",":
+            fields.append(cur)
+            cur = ""
+        else:
+            cur += ch
+        i += 1
+    fields.append(cur)
+    out = []
+    for f in fields:
+        t = f.strip(" ")
+        if len(t) >= 2 and t[0] == '"' and t[-1] == '"':
+            t = t[1:-1].replace('""', '"')
+        out.append(t if t else None)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_load_matches_plain_python(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    staged = spark.read.parquet(f"{data}/staged_files.parquet")
+    want = []
+    for f in staged.where("stage = 'accounts_csv'").collect():
+        for n, line in enumerate(f["content"].split("\n"), 1):
+            line = line.rstrip("\r")
+            if line.strip(" ") == "":
+                continue
+            fields = _split_csv(line)
+            if len(fields) == 12:
+                want.append((f["path"], n, False, *fields))
+            else:
+                want.append((f["path"], n, True, *([None] * 12)))
+    got = [(r["file_name"], r["file_row_number"], r["rejected"], *[r[c] for c in csv_files.ACCOUNT_CSV_COLUMNS])
+           for r in ingest_jobs.account_csv_records(spark, data).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_history_matches_plain_python(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    staged = spark.read.parquet(f"{data}/staged_files.parquet").collect()
+    loaded = Counter(r[0] for r in _expected_accounts(staged))
+    want = {}
+    for f in staged:
+        if f["stage"] != "accounts" or not re.fullmatch(r".*\.json", f["path"]):
+            continue
+        try:
+            doc = json.loads(f["content"])
+            elems = doc if isinstance(doc, list) else [doc]
+            parsed = sum(1 for e in elems if isinstance(e, dict))
+            empty = isinstance(doc, list) and not doc
+        except ValueError:
+            parsed, empty = 0, False
+        n = loaded.get(f["path"], 0) if parsed else 0
+        want[(f["path"], f["modified_at"])] = (parsed, n, parsed - n, "LOADED" if n > 0 or empty else "LOAD_FAILED")
+    got = {(r["file_name"], r["file_modified_at"]): (r["rows_parsed"], r["rows_loaded"], r["rows_rejected"],
+                                                      r["status"])
+           for r in ingest_jobs.load_history(spark, data).collect()}
+    assert got == want
+
+
+def test_contract_violations_match_plain_python(spark, sf001):
+    rows = ingest_jobs.accounts(spark, sf001).collect()
+    want = set()
+    ids = Counter(r["account_uid"] for r in rows if r["account_uid"] is not None)
+    for r in rows:
+        key = (r["file_name"], r["file_modified_at"], r["file_row_number"])
+        if r["account_uid"] is None:
+            want.add((*key, "not_null", "account_uid"))
+        elif len(r["account_uid"]) > 34:
+            want.add((*key, "length", "account_uid"))
+        if r["account_uid"] is not None and ids[r["account_uid"]] > 1:
+            want.add((*key, "unique", "account_uid"))
+        for c in ("account_balance", "accessible_balance"):
+            if r[c] is not None and abs(r[c]) >= 1000000:
+                want.add((*key, "precision", c))
+        for c in ("account_status_code", "cdic_hold_status_code", "currency_code"):
+            if r[c] is not None and not -9 <= r[c] <= 9:
+                want.add((*key, "precision", c))
+    got = [(r["file_name"], r["file_modified_at"], r["file_row_number"], r["rule"], r["column_name"])
+           for r in ingest_jobs.account_contract_test(spark, sf001).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
