@@ -404,3 +404,27 @@ def test_contract_violations_match_plain_python(spark, sf001):
     got = [(r["file_name"], r["file_modified_at"], r["file_row_number"], r["rule"], r["column_name"])
            for r in ingest_jobs.account_contract_test(spark, sf001).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_depositor_load_matches_plain_python(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    staged = spark.read.parquet(f"{data}/staged_files.parquet").where("stage = 'depositors'").collect()
+    want = []
+    for f in staged:
+        if not re.fullmatch(r".*\.json", f["path"]):
+            continue
+        try:
+            doc = json.loads(f["content"])
+        except ValueError:
+            continue
+        for i, e in enumerate(doc if isinstance(doc, list) else [doc]):
+            e = e if isinstance(e, dict) else {}
+            vals = []
+            for k in json_files.DEPOSITOR_KEYS:
+                v = e.get(k)
+                vals.append(None if v is None else v if isinstance(v, str) else json.dumps(v))
+            want.append((f["path"], i + 1, *vals))
+    got = [(r["file_name"], r["file_row_number"], *[r[k.lower()] for k in json_files.DEPOSITOR_KEYS])
+           for r in ingest_jobs.depositors(spark, data).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
