@@ -18,10 +18,17 @@ def _changes_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/order_changes.parquet"
 
 
+ROWS_PER_FILE = 2_000_000
+
+
 def layout_sorted_write(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
-    """Rewrite the change log sorted by order id (then change time) into range-disjoint files."""
+    """Rewrite the change log sorted by order id (then change time) into range-disjoint files.
+
+    Without ``files``, the file count follows the row count (about two million
+    rows per file; the count comes from Parquet footers).
+    """
     changes = read_table(spark, data_dir, "order_changes")
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files or max(1, -(-changes.count() // ROWS_PER_FILE))
     path = f"{new_work_dir(spark, 'order_changes_sorted')}/table"
     return layout.sorted_rewrite(changes, path, ["order_id", "changed_at", "seq"], n)
 
