@@ -100,3 +100,10 @@ def test_landed_record_omits_nulls(spark):
                                                                              "ts timestamp_ntz")
     rec = change_jobs.land_with_record(df).select(F.to_json("record")).first()[0]
     assert rec == '{"ORDER_ID":1,"TS":"2024-01-02T03:04:05.000000"}'
+
+
+def test_seconds_before_a_clock_equals_the_instant(spark, sf001):
+    clock = dt.datetime(2024, 4, 1, 0, 10)
+    a = change_jobs.order_history_seconds_ago(spark, sf001, 600, clock)
+    b = change_jobs.order_history_as_of(spark, sf001, dt.datetime(2024, 4, 1))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

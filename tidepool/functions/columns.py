@@ -13,11 +13,6 @@ def run_clock(clock: dt.datetime | None = None) -> Column:
     return F.lit(clock).cast("timestamp") if clock is not None else F.current_timestamp()
 
 
-def run_date(today: dt.date | None = None) -> Column:
-    """The run's date: a fixed value when given, else the query's current date."""
-    return F.lit(today).cast("date") if today is not None else F.current_date()
-
-
 def safe_percent(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """round(numerator * 100 / denominator, places), half up; null for a zero or null divisor."""
     ratio = F.try_divide(numerator.cast("double") * F.lit(100.0),
@@ -36,11 +31,6 @@ def split_list(text: Column, sep: str = ",") -> Column:
     return F.filter(items, lambda s: F.length(s) > 0)
 
 
-def days_between(later: Column, earlier: Column) -> Column:
-    """Signed whole days from ``earlier`` to ``later``."""
-    return F.datediff(later, earlier)
-
-
 def hash_fraction(*cols: Column, seed: int = 0) -> Column:
     """A repeatable pseudo-random number in [0, 1) from column values and a seed."""
     h = F.xxhash64(F.lit(seed), *cols)

@@ -13,9 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RESULT_COLUMNS = ["test_name", "model", "column_name", "value", "failures"]
-
-
 def _shape(df: DataFrame, test: str, model: str, column: str) -> DataFrame:
     return df.select(F.lit(test).alias("test_name"), F.lit(model).alias("model"),
                      F.lit(column).alias("column_name"),

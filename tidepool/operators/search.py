@@ -81,15 +81,14 @@ def fit_budget(requests: DataFrame, budget: int = BUDGET, title_cut: int = TITLE
                content_cut: int = CONTENT_CUT) -> DataFrame:
     """Fit oversized responses into ``budget`` characters: shorten items, keep the prefix that fits."""
     items = _with_positions(F.col("results"))
-    sized = F.transform(items, lambda r: F.struct(r.alias("r"), _item_size(r["title"], r["url"], r["content"],
-                                                                           r["score"]).alias("n")))
+    sizes = F.transform(items, lambda r: _item_size(r["title"], r["url"], r["content"], r["score"]))
     cut = F.transform(items, lambda r: F.struct(
         F.substring(r["title"], 1, title_cut).alias("title"), r["url"].alias("url"),
         F.substring(r["content"], 1, content_cut).alias("content"), r["score"].alias("score"),
         r["position"].alias("position")))
     base = requests.where(F.col("results").isNotNull()).select(
-        "request_id", items.alias("_items"), sized.alias("_sized"), cut.alias("_cut"))
-    total = F.aggregate(F.col("_sized"), F.lit(0).cast("bigint"), lambda acc, s: acc + s["n"])
+        "request_id", items.alias("_items"), sizes.alias("_sizes"), cut.alias("_cut"))
+    total = F.aggregate(F.col("_sizes"), F.lit(0).cast("bigint"), lambda acc, n: acc + n)
     base = base.withColumn("original_size", total).withColumn("original_count", F.size("_items").cast("int"))
     cut_sizes = F.transform(F.col("_cut"), lambda r: _item_size(r["title"], r["url"], r["content"], r["score"]))
     running = F.transform(cut_sizes, lambda s, i: F.aggregate(F.slice(cut_sizes, 1, i + 1), F.lit(0).cast("bigint"),
@@ -99,8 +98,3 @@ def fit_budget(requests: DataFrame, budget: int = BUDGET, title_cut: int = TITLE
     rows = base.select("request_id", "original_size", "original_count", F.explode(kept).alias("r"))
     return rows.select("request_id", F.col("r.position").alias("position"),
                        *[F.col(f"r.{f}").alias(f) for f in RESULT_FIELDS], "original_size", "original_count")
-
-
-def substring_matches(results: DataFrame, term: str) -> DataFrame:
-    """Flattened results whose content contains ``term`` (case-sensitive); the plain scan."""
-    return results.where(F.col("content").contains(term))

@@ -15,9 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OFFSET_SCHEMA = "consumer string, offset bigint, committed_at timestamp"
-
-
 class Consumer:
     """A named consumer of an append-only table, its sink and its offset log."""
 
