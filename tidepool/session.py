@@ -39,6 +39,24 @@ def build_session(master: str = "local[*]", app_name: str = "tidepool",
     return spark
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Settings sized for a job reading ``input_bytes`` on ``total_cores`` cores.
+
+    Scan splits and post-shuffle partitions aim at ``target_bytes`` each, so a
+    task's data fits comfortably in executor memory; the initial shuffle
+    partition count is generous and adaptive execution merges small ones and
+    splits partitions more than four times the target (skewed keys).
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs depend on to an existing session."""
     for key, value in JOB_CONF.items():
