@@ -43,11 +43,13 @@ def scale_conf(input_bytes: int, total_cores: int, target_bytes: int = 256 * 102
     """Settings sized for a job reading ``input_bytes`` on ``total_cores`` cores.
 
     Scan splits and post-shuffle partitions aim at ``target_bytes`` each, so a
-    task's data fits comfortably in executor memory; the initial shuffle
-    partition count is generous and adaptive execution merges small ones and
-    splits partitions more than four times the target (skewed keys).
+    task's data fits comfortably in executor memory. The initial shuffle
+    partition count assumes column pruning and partial aggregation leave about
+    a quarter of the input to shuffle (capped at 200,000 partitions); adaptive
+    execution merges small partitions and splits those more than four times
+    the target (skewed keys).
     """
-    partitions = max(2 * total_cores, -(-input_bytes // target_bytes))
+    partitions = min(200_000, max(2 * total_cores, -(-input_bytes // (4 * target_bytes))))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_bytes),
