@@ -14,14 +14,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sorted_rewrite(df: DataFrame, path: str, keys: list[str], files: int) -> DataFrame:
+def sorted_rewrite(df: DataFrame, path: str, keys: list[str], files: int,
+                   bloom: list[str] | None = None) -> DataFrame:
     """Rewrite so each file covers a narrow, non-overlapping key range; rows sorted inside files.
 
     Range partitioning on all ``keys`` lets one hot value of the first key
-    spread over several files; neighbouring files can share only a boundary value.
+    spread over several files; neighbouring files can share only a boundary
+    value. Parquet bloom filters are written for the ``bloom`` columns (the
+    first key by default), so point lookups skip row groups inside a file too.
     """
-    (df.repartitionByRange(files, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
-     .write.mode("overwrite").parquet(path))
+    writer = (df.repartitionByRange(files, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+              .write.mode("overwrite"))
+    for c in (bloom if bloom is not None else keys[:1]):
+        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
