@@ -84,3 +84,16 @@ def test_bronze_to_silver_reruns_change_nothing(spark, sf001, tmp_path):
     rejects = spark.read.parquet(f"{root}/silver_rejects")
     assert silver.count() + rejects.count() == bronze.count()
     assert silver.where(F.abs("account_balance") >= 1000000).count() == 0
+
+
+def test_daily_partials_equal_a_full_recompute(spark, sf001, tmp_path):
+    from tidepool.streaming.merge import daily_revenue
+    table = CurrentTable(spark, str(tmp_path / "cur"), "order_id", stream_jobs.ORDER_COLUMNS[1:], buckets=8,
+                         daily_path=str(tmp_path / "daily"))
+    table.initialize(spark.read.parquet(f"{sf001}/plant_orders.parquet"))
+    changes = spark.read.parquet(f"{sf001}/order_changes.parquet")
+    for lo, hi in ((0, 1000), (1000, 3000), (3000, 10 ** 6), (0, 500)):       # the last batch is a replay
+        table.merge(changes.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi)), str(tmp_path / f"s{lo}"))
+    full = daily_revenue(table.read())
+    inc = table.daily()
+    assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0 and inc.count() > 0

@@ -7,6 +7,12 @@ is later (by changed_at, then seq; the initial rows have no version and lose
 to any change), and the touched buckets are rewritten. Deleted keys stay as
 tombstones so that a late, older change cannot bring them back. Re-applying a
 batch changes nothing, so a replay after a failure is harmless.
+
+A derived daily revenue table is kept incrementally in the same buckets:
+after a merge, the per-(plant, day) partial sums of each touched bucket are
+recomputed from that bucket's new content and replace the bucket's partials.
+The published table sums the partials over buckets, so each batch costs only
+the buckets it touched, and a replay recomputes the same partials.
 """
 
 from __future__ import annotations
@@ -18,8 +24,10 @@ from tidepool.sources.tables import materialize
 
 
 class CurrentTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, payload: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, payload: list[str], buckets: int = 64,
+                 daily_path: str | None = None):
         self.spark, self.path, self.key, self.payload, self.buckets = spark, path, key, payload, buckets
+        self.daily_path = daily_path
 
     def _bucket(self):
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
@@ -34,6 +42,8 @@ class CurrentTable:
                            F.lit(None).cast("timestamp_ntz").alias("_changed_at"),
                            F.lit(None).cast("bigint").alias("_seq"), F.lit("BASE").alias("_op"))
         self._write(rows.withColumn("_bucket", self._bucket()))
+        if self.daily_path:
+            self._write_partials(self.spark.read.parquet(self.path), list(range(self.buckets)))
 
     def merge(self, changes: DataFrame, staging: str) -> int:
         """Merge one batch of changes; returns the number of buckets rewritten."""
@@ -55,9 +65,42 @@ class CurrentTable:
             self.key, *[F.col(f"_w.{c}").alias(c) for c in self.payload],
             F.col("_w._changed_at").alias("_changed_at"), F.col("_w._seq").alias("_seq"),
             F.col("_w._op").alias("_op"), "_bucket")
-        self._write(materialize(winners, f"{staging}/merged"))
+        merged = materialize(winners, f"{staging}/merged")
+        self._write(merged)
+        if self.daily_path:
+            self._write_partials(merged, touched)
         return len(touched)
 
+    def _write_partials(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Replace the daily partial sums of the given buckets with those of ``rows``.
+
+        Every bucket gets a zero row as well, so a bucket left without live
+        orders still has its old partials replaced.
+        """
+        live = rows.where(F.col("_op") != "DELETE")
+        partials = live.groupBy("_bucket", "mfg_plant_id", F.col("order_date").cast("date").alias("order_day")).agg(
+            F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("value"),
+            F.count("total_price").alias("priced"), F.sum("quantity").alias("quantity"),
+            F.count("quantity").alias("counted"))
+        zeros = self.spark.createDataFrame([(b,) for b in buckets], "_bucket int").select(
+            "_bucket", F.lit(None).cast("string").alias("mfg_plant_id"), F.lit(None).cast("date").alias("order_day"),
+            F.lit(0).cast("bigint").alias("orders"), F.lit(None).cast(partials.schema["value"].dataType).alias("value"),
+            F.lit(0).cast("bigint").alias("priced"), F.lit(None).cast("bigint").alias("quantity"),
+            F.lit(0).cast("bigint").alias("counted"))
+        (partials.unionByName(zeros).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(self.daily_path))
+
+    def daily(self) -> DataFrame:
+        """Orders, value and quantity per plant and order day over the current orders."""
+        parts = self.spark.read.parquet(self.daily_path)
+        out = parts.groupBy("mfg_plant_id", "order_day").agg(
+            F.sum("orders").alias("orders"), F.sum("value").alias("value"), F.sum("priced").alias("priced"),
+            F.sum("quantity").alias("q"), F.sum("counted").alias("counted"))
+        return out.where(F.col("orders") > 0).select(
+            "mfg_plant_id", "order_day", F.col("orders").cast("bigint").alias("orders"),
+            F.when(F.col("priced") > 0, F.col("value")).cast("decimal(22,2)").alias("order_value"),
+            F.when(F.col("counted") > 0, F.col("q")).cast("bigint").alias("quantity"))
+
     def read(self) -> DataFrame:
         """The current rows: tombstones and bookkeeping columns removed."""
         return self.spark.read.parquet(self.path).where(F.col("_op") != "DELETE").select(self.key, *self.payload)
@@ -71,17 +114,15 @@ def daily_revenue(current: DataFrame) -> DataFrame:
 
 
 def change_stream_refresh(spark: SparkSession, source: str, schema, table: CurrentTable, staging_root: str,
-                          checkpoint: str, derived_path: str | None = None, processing_time: str | None = None):
+                          checkpoint: str, processing_time: str | None = None):
     """Merge change files landing under ``source`` into the current table, batch by batch.
 
     With ``processing_time`` (for example "60 seconds") the query keeps the
     table within that lag; without it, it processes what has landed and stops.
-    When ``derived_path`` is given the daily revenue table is refreshed from
-    the current table after every non-empty batch.
+    A table with a daily path keeps its daily revenue partials in step.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.merge(batch, f"{staging_root}/batch_{batch_id}") and derived_path:
-            daily_revenue(table.read()).write.mode("overwrite").parquet(derived_path)
+        table.merge(batch, f"{staging_root}/batch_{batch_id}")
 
     writer = (spark.readStream.schema(schema).parquet(source).writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))
