@@ -255,7 +255,7 @@ def revenue_by_plan(subscribers: DataFrame) -> DataFrame:
         F.sum("monthly_revenue").alias("_total"),
         F.count("monthly_revenue").alias("_n"),
     )
-    grand = F.sum("_total").over(Window.partitionBy(F.lit(1)))
+    grand = subscribers.select(F.sum("monthly_revenue")).scalar()
     return per_plan.select(
         "plan_type", "customers",
         F.bround(exact_mean(F.col("_total"), F.col("_n")), 2).alias("mean_revenue"),
