@@ -97,3 +97,20 @@ def test_daily_partials_equal_a_full_recompute(spark, sf001, tmp_path):
     full = daily_revenue(table.read())
     inc = table.daily()
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0 and inc.count() > 0
+
+
+def test_standing_refresh_starts_and_stops(spark, sf001, tmp_path):
+    root = str(tmp_path / "root")
+    table = stream_jobs.current_orders_table(spark, root)
+    table.initialize(spark.read.parquet(f"{sf001}/plant_orders.parquet"))
+    changes = spark.read.parquet(f"{sf001}/order_changes.parquet")
+    changes.write.parquet(f"{root}/landing/wave=0")
+    query = stream_jobs.start_orders_refresh(spark, f"{root}/landing", root, changes.schema)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from tidepool.plans.change_jobs import current_orders
+    want = current_orders(spark, sf001)
+    got = table.read().select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
