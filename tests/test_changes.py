@@ -19,6 +19,7 @@ def _t(h):
 
 
 def _setup(spark):
+    # A made-up table and change log covering the awkward cases.
     base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], BASE)
     log = spark.createDataFrame([
         (1, "UPDATE", 1, 1, _t(1), 1, "a1"), (1, "UPDATE", 2, 1, _t(1), 1, "a2"),    # two changes, same time

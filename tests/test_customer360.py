@@ -15,6 +15,7 @@ SCHEMA = ("customer_id string, first_name string, last_name string, tenure_month
           "plan_type string, data_gb_30d decimal(8,2), products_owned string, monthly_revenue decimal(8,2)")
 
 
+# Made-up subscriber rows for the tests.
 def _row(cid, tenure=60, sat="4.5", tickets=0, overdue="0", days=10, nps=5, plan="Basic", data="1",
          owned="Mobile Service", revenue="50"):
     return (cid, "First", "Last", tenure, Decimal(sat) if sat is not None else None, tickets,

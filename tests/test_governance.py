@@ -12,6 +12,7 @@ MAP = "policy string, principal string, value string"
 
 
 def test_row_policy_by_role(spark):
+    # Made-up rows and policy mapping.
     rows = spark.createDataFrame([(i, 1 + i % 5) for i in range(20)] + [(99, None)], "id int, product_code int")
     mapping = spark.createDataFrame([("product_code", "ANALYST", "1"), ("product_code", "ANALYST", "1"),
                                      ("product_code", "analyst", "5"), ("product_code", "OTHER", None)], MAP)

@@ -16,6 +16,7 @@ def _write(spark, folder, name, rows, schema):
 
 
 def test_hot_customer_marts(spark, tmp_path):
+    # Made-up customers, orders and lines; customer 0 and order 3 are the hot keys.
     rnd = random.Random(7)
     folder = str(tmp_path)
     _write(spark, folder, "customer", [(k, f"c{k}", k % 5, 100.0 + k, ["BUILDING", "MACHINERY", None][k % 3])

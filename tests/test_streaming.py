@@ -21,6 +21,7 @@ ORDERS = ("order_id bigint, customer_id string, mfg_plant_id string, order_date
 T = dt.datetime(2024, 1, 1)
 
 
+# Made-up change-log rows for the tests.
 def _change(k, op, seq, hours, batch, status="Open", qty=1):
     when = T + dt.timedelta(hours=hours)
     return (k, op, seq, seq, when, batch, "c", "1001", T, status, "p", qty, None, None)
