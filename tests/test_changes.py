@@ -108,3 +108,12 @@ def test_seconds_before_a_clock_equals_the_instant(spark, sf001):
     a = change_jobs.order_history_seconds_ago(spark, sf001, 600, clock)
     b = change_jobs.order_history_as_of(spark, sf001, dt.datetime(2024, 4, 1))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_resolve_keys_by_natural_key(spark):
+    # Made-up parents keyed by e-mail and children naming them.
+    parents = spark.createDataFrame([(1, "a@x.test"), (2, "b@x.test")], "customer_id bigint, email string")
+    kids = spark.createDataFrame([("a@x.test", 10.0), ("b@x.test", 5.0), ("zz@x.test", 1.0), (None, 2.0)],
+                                 "email string, amount double")
+    got = sorted(map(tuple, ch.resolve_keys(kids, parents, "email", "customer_id").collect()))
+    assert got == [(5.0, 2), (10.0, 1)]

@@ -93,3 +93,13 @@ def state_before_statement(base: DataFrame, changes: DataFrame, key: str, statem
         F.min(F.struct("changed_at", "seq"))).scalar()
     before = changes.where(F.struct("changed_at", "seq") < first)
     return apply_changes(base, before, key).where(first.isNotNull())
+
+
+def resolve_keys(children: DataFrame, parents: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
+    """Children with the parent's surrogate key looked up by a natural key, in one join for the batch.
+
+    Children whose natural key has no parent drop out (they cannot be inserted
+    without their parent); the natural key is replaced by the surrogate key.
+    """
+    keys = parents.select(natural_key, surrogate_key).where(F.col(natural_key).isNotNull())
+    return children.join(keys, natural_key, "inner").drop(natural_key)
