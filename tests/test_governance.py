@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import governance as gov
-from tidepool.plans import ingest_jobs
+from tidepool.plans import governance_jobs
 
 MAP = "policy string, principal string, value string"
 
@@ -35,10 +35,10 @@ def test_masks_apply_before_user_filters(spark):
 
 def test_release_refuses_protected_column(spark, sf001):
     with pytest.raises(gov.ReleaseError):
-        ingest_jobs.account_projection_release(spark, sf001, "ANALYST", ("account_uid", "registered_account_flag"))
-    out = ingest_jobs.account_projection_release(spark, sf001).collect()
+        governance_jobs.account_projection_release(spark, sf001, "ANALYST", ("account_uid", "registered_account_flag"))
+    out = governance_jobs.account_projection_release(spark, sf001).collect()
     assert {r["row_count"] for r in out} == {len(out)}
-    assert len(ingest_jobs.account_projection_release(spark, sf001, "SYSADMIN",
+    assert len(governance_jobs.account_projection_release(spark, sf001, "SYSADMIN",
                                                       ("registered_account_flag",)).columns) == 2
 
 
@@ -61,6 +61,6 @@ def test_country_slices(spark):
 
 
 def test_sql_mask_function_equals_column_mask(spark, sf001):
-    a = ingest_jobs.account_masking_sql_function(spark, sf001)
-    b = ingest_jobs.account_balance_masking(spark, sf001)
+    a = governance_jobs.account_masking_sql_function(spark, sf001)
+    b = governance_jobs.account_balance_masking(spark, sf001)
     assert a.dtypes == b.dtypes and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -263,74 +263,6 @@ def account_contract_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract_violations(accounts(spark, data_dir))
 
 
-# --- governed views -----------------------------------------------------------
-
-VIEW_COLUMNS = ["account_uid", "product_code", "account_balance", "accessible_balance"]
-LINEAGE = [*FILE_KEY, "file_row_number"]
-
-
-def masked_accounts(df: DataFrame, role: str) -> DataFrame:
-    return gov.mask_columns(df, role, ["account_balance", "accessible_balance"])
-
-
-def account_balance_masking(spark: SparkSession, data_dir: str,
-                            roles: tuple[str, ...] = ("ACCOUNTADMIN", "ANALYST")) -> DataFrame:
-    accts = accounts(spark, data_dir)
-    return gov.union_roles([
-        masked_accounts(accts, r).select(F.lit(r).alias("role"), *VIEW_COLUMNS, "registered_account_flag", *LINEAGE)
-        for r in roles])
-
-
-def account_masking_sql_function(spark: SparkSession, data_dir: str,
-                                 roles: tuple[str, ...] = ("ACCOUNTADMIN", "ANALYST")) -> DataFrame:
-    """The balance mask as a named SQL function, applied in Spark SQL for each role."""
-    fn = gov.register_mask_function(spark)
-    accounts(spark, data_dir).createOrReplaceTempView("accounts_for_masking")
-    selects = [f"""SELECT '{r}' AS role, account_uid, product_code, {fn}('{r}', account_balance) AS account_balance,
-                      {fn}('{r}', accessible_balance) AS accessible_balance, registered_account_flag,
-                      file_name, file_modified_at, file_row_number FROM accounts_for_masking""" for r in roles]
-    return spark.sql(" UNION ALL ".join(selects))
-
-
-def account_row_policy(spark: SparkSession, data_dir: str,
-                       roles: tuple[str, ...] = ("SYSADMIN", "ANALYST", "DATA_ENGINEER", "AUDITOR")) -> DataFrame:
-    accts = accounts(spark, data_dir)
-    mapping = read_table(spark, data_dir, "entitlements").where(F.col("policy") == "product_code")
-    return gov.union_roles([
-        masked_accounts(gov.row_policy_by_role(accts, r, mapping, "product_code"), r)
-        .select(F.lit(r).alias("role"), *VIEW_COLUMNS, *LINEAGE) for r in roles])
-
-
-def account_projection_release(spark: SparkSession, data_dir: str, role: str = "ANALYST",
-                               columns: tuple[str, ...] = ("account_uid", "product_code")) -> DataFrame:
-    return gov.release(accounts(spark, data_dir), role, list(columns), ["registered_account_flag"])
-
-
-def account_min_group_aggregate(spark: SparkSession, data_dir: str, role: str = "ANALYST", k: int = 1) -> DataFrame:
-    return gov.min_group_aggregate(accounts(spark, data_dir), role, "registered_plan_type_code", k)
-
-
-def _sales_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "entitlements").where(F.col("policy") == "country")
-
-
-def sales_row_policy(spark: SparkSession, data_dir: str,
-                     accounts_: tuple[str, ...] = ("provider_acct", "consumer_a", "consumer_c", "unknown_acct")
-                     ) -> DataFrame:
-    """Sales rows visible to each given account; the mapping is read on every run."""
-    sales = read_table(spark, data_dir, "country_sales")
-    return gov.rows_for_accounts(sales, _sales_mapping(spark, data_dir), "country_id", list(accounts_))
-
-
-def sales_share_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every mapped account's slice of sales, written one folder per account, in one pass."""
-    sales = read_table(spark, data_dir, "country_sales")
-    slices = gov.rows_for_accounts(sales, _sales_mapping(spark, data_dir), "country_id")
-    target = f"{new_work_dir(spark, 'sales_share')}/extract"
-    slices.write.mode("overwrite").partitionBy("account").parquet(target)
-    return spark.read.parquet(target).select("account", *sales.columns)
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results over the raw tables.
 
@@ -338,19 +270,3 @@ STAGE_FILE_INVENTORY_SQL = """
 SELECT stage, path, regexp_extract(path, '[^/]*$') AS name, size, modified_at, md5(content) AS md5
 FROM staged_files
 """
-
-_SALES_GRANTS_SQL = """
-WITH m AS (SELECT principal AS account, upper(trim(value)) AS value FROM entitlements
-           WHERE policy = 'country' AND value IS NOT NULL)
-"""
-
-SALES_SHARE_EXTRACT_SQL = _SALES_GRANTS_SQL + """
-SELECT DISTINCT m.account, s.id, s.country_id, s.sales_date, s.sales_amount
-FROM country_sales s JOIN m ON m.value = '*' OR m.value = upper(trim(s.country_id))
-"""
-
-SALES_ROW_POLICY_SQL = _SALES_GRANTS_SQL + """
-SELECT DISTINCT m.account, s.id, s.country_id, s.sales_date, s.sales_amount
-FROM country_sales s JOIN m ON m.value = '*' OR m.value = upper(trim(s.country_id))
-WHERE m.account IN ('provider_acct', 'consumer_a', 'consumer_c', 'unknown_acct')
-"""
