@@ -428,3 +428,22 @@ def test_depositor_load_matches_plain_python(spark, data_root, folder):
     got = [(r["file_name"], r["file_row_number"], *[r[k.lower()] for k in json_files.DEPOSITOR_KEYS])
            for r in ingest_jobs.depositors(spark, data).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_continue_policy_keeps_good_elements(spark):
+    staged = _staged(spark, [("accounts/b.json", "accounts", BAD_VALUE), ("accounts/c.json", "accounts", TRUNCATED)])
+    files = select_files(staged, "accounts", ingest_jobs.JSON_PATTERN)
+    rows = json_files.load_typed(files, json_files.ACCOUNT_COLUMNS, on_error="continue").collect()
+    assert [(r["file_name"], r["file_row_number"], r["account_uid"]) for r in rows] == [("accounts/b.json", 2, "B2")]
+
+
+def test_ledger_retention_lets_old_loads_expire(spark, tmp_path):
+    files = _staged(spark, [("accounts/a.json", "accounts", GOOD)])
+    sel = select_files(files, "accounts", ingest_jobs.JSON_PATTERN)
+    parse = lambda f: json_files.load_typed(f, json_files.ACCOUNT_COLUMNS)
+    kept = LoadLedger(spark, str(tmp_path / "t"), str(tmp_path / "l"), retention_days=64)
+    _, n1 = load_files(kept, sel, parse)
+    _, n2 = load_files(kept, sel, parse)
+    expired = LoadLedger(spark, str(tmp_path / "t"), str(tmp_path / "l"), retention_days=-1)
+    _, n3 = load_files(expired, sel, parse)
+    assert (n1, n2, n3) == (1, 0, 1)

@@ -84,13 +84,17 @@ DEPOSITOR_KEYS = ["ADDRESS", "BIRTH_DATE", "CITY", "COUNTRY", "DEPOSITOR_BRANCH"
                   "POSTAL_CODE", "STATE"]
 
 
-def load_typed(files: DataFrame, columns: list[FieldSpec]) -> DataFrame:
+def load_typed(files: DataFrame, columns: list[FieldSpec], on_error: str = "skip_file") -> DataFrame:
     """Typed rows from JSON-array files, fields matched to columns ignoring key case.
 
-    A file yields nothing when it does not parse, or when any element is not
-    an object or holds a value that does not cast to its column. Rows carry
-    the file name, its modified time and the 1-based element position.
+    With ``on_error="skip_file"`` a file yields nothing when it does not
+    parse, or when any element is not an object or holds a value that does not
+    cast to its column; with ``"continue"`` only such elements are passed
+    over. Rows carry the file name, its modified time and the 1-based element
+    position.
     """
+    if on_error not in ("skip_file", "continue"):
+        raise ValueError(f"unknown error policy {on_error}")
     ensure_json_conf(files.sparkSession)
 
     def count_present(values: list[Column]) -> Column:
@@ -110,9 +114,12 @@ def load_typed(files: DataFrame, columns: list[FieldSpec]) -> DataFrame:
     parsed_rows = F.transform(maps, typed)
     # Bind the parsed rows once (a one-element transform) so the validity test and the
     # result share one evaluation; a filter on a separate column would be re-evaluated.
-    kept = F.element_at(F.transform(F.array(parsed_rows), lambda a: F.when(F.forall(a, good), a)), 1)
+    if on_error == "skip_file":
+        kept = F.element_at(F.transform(F.array(parsed_rows), lambda a: F.when(F.forall(a, good), a)), 1)
+    else:
+        kept = F.transform(parsed_rows, lambda t: F.when(good(t), t))
     valid = files.select(*FILE_KEY, kept.alias("_rows"))
-    rows = valid.select(*FILE_KEY, F.posexplode("_rows").alias("_pos", "_row"))
+    rows = valid.select(*FILE_KEY, F.posexplode("_rows").alias("_pos", "_row")).where(F.col("_row").isNotNull())
     return rows.select(*[F.col(f"_row.{c.name}").alias(c.name) for c in columns], *FILE_KEY,
                        (F.col("_pos") + 1).cast("bigint").alias("file_row_number"))
 

@@ -1,6 +1,8 @@
 """Load ledger: which file versions a target table has already taken in.
 
-Each load writes its rows into the target partition ``_batch=<id>``, where the
+A file version loaded once is skipped by later loads (only for ``retention_days``
+when that is set, as load metadata that expires). Each load writes its rows
+into the target partition ``_batch=<id>``, where the
 id is derived from the set of file versions in the load, and only then appends
 those versions to the ledger. Readers keep rows of committed batches only. A
 load that fails before its ledger entry leaves an uncommitted partition that
@@ -23,10 +25,11 @@ LEDGER_SCHEMA = "file_name string, file_modified_at timestamp_ntz, batch_id stri
 class LoadLedger:
     """A target table folder and its ledger folder."""
 
-    def __init__(self, spark: SparkSession, target_path: str, ledger_path: str):
+    def __init__(self, spark: SparkSession, target_path: str, ledger_path: str, retention_days: int | None = None):
         self.spark = spark
         self.target_path = target_path
         self.ledger_path = ledger_path
+        self.retention_days = retention_days
 
     def entries(self) -> DataFrame:
         try:
@@ -35,8 +38,12 @@ class LoadLedger:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def pending(self, files: DataFrame) -> DataFrame:
-        """File versions not yet in the ledger."""
-        return files.join(self.entries().select(*FILE_KEY), FILE_KEY, "left_anti")
+        """File versions not yet in the ledger (or loaded longer ago than the retention, when set)."""
+        seen = self.entries()
+        if self.retention_days is not None:
+            seen = seen.where(F.col("loaded_at") >= F.current_timestamp() - F.make_interval(
+                days=F.lit(self.retention_days)))
+        return files.join(seen.select(*FILE_KEY), FILE_KEY, "left_anti")
 
     @staticmethod
     def batch_id(files: DataFrame) -> tuple[str, int]:
