@@ -1,4 +1,4 @@
-"""Loading jobs over the staged files, and the governed views of the loaded accounts.
+"""Loading jobs over the staged files: typed and whole-record loads, inference, audits, export.
 
 Stages: ``accounts`` (JSON arrays of account records), ``depositors`` (JSON
 arrays of depositor records) and ``accounts_csv`` (positional CSV extracts).
@@ -49,7 +49,8 @@ def _with_all_columns(df: DataFrame, columns: list[str], types: dict[str, str])
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c) for c in columns])
 
 
-def load_accounts(spark: SparkSession, staged: DataFrame, target: str, ledger_path: str) -> tuple[DataFrame, int]:
+def load_accounts(spark: SparkSession, staged: DataFrame, target: str, ledger_path: str,
+                  on_error: str = "skip_file") -> tuple[DataFrame, int]:
     """Append new account file versions to the accounts table; returns (table, files loaded)."""
     json_files.ensure_json_conf(spark)
     files = select_files(staged, "accounts", JSON_PATTERN)
@@ -61,7 +62,7 @@ def load_accounts(spark: SparkSession, staged: DataFrame, target: str, ledger_pa
     def parse(pending: DataFrame) -> DataFrame:
         # New fields add columns: optional columns are written only once some file carries them.
         present = _fields_present(pending, optional)
-        rows = json_files.load_typed(pending, json_files.ACCOUNT_COLUMNS)
+        rows = json_files.load_typed(pending, json_files.ACCOUNT_COLUMNS, on_error)
         return rows.drop(*[c for c in optional if c not in present])
 
     table, n = load_files(ledger, files, parse)
