@@ -164,7 +164,8 @@ def account_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_csv_accounts(spark: SparkSession, staged: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Append good CSV rows to the raw accounts table and rejects to a quarantine table.
 
-    Returns (raw table, quarantine). File versions already in the ledger are skipped.
+    Returns (raw table, quarantine), both holding committed batches only.
+    File versions already in the ledger are skipped.
     """
     files = select_files(staged, "accounts_csv")
     ledger = LoadLedger(spark, f"{out}/raw_accounts", f"{out}/ledger")
@@ -178,9 +179,9 @@ def load_csv_accounts(spark: SparkSession, staged: DataFrame, out: str) -> tuple
         staged_recs.where("rejected").write.mode("overwrite").parquet(f"{out}/quarantine/_batch={batch}")
         ledger.write_batch(staged_recs.where(~F.col("rejected")).drop("rejected", "raw_line"), batch)
         ledger.commit(pending, batch)
-    quarantine_path = f"{out}/quarantine"
     try:
-        quarantine = spark.read.parquet(quarantine_path)
+        done = ledger.entries().select(F.col("batch_id").alias("_batch")).distinct()
+        quarantine = spark.read.parquet(f"{out}/quarantine").join(done, "_batch", "left_semi").drop("_batch")
     except Exception:
         quarantine = None
     return ledger.read(), quarantine
