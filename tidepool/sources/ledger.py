@@ -51,7 +51,8 @@ class LoadLedger:
         row = files.agg(F.count(F.lit(1)).alias("n"),
                         F.sum(F.xxhash64(*FILE_KEY).cast("decimal(38,0)")).alias("h")).first()
         n = int(row["n"])
-        digest = hashlib.sha1(f"{n}:{row['h']}".encode("utf-8")).hexdigest()[:16]
+        # The letter prefix keeps partition discovery from reading the id as a number.
+        digest = "b" + hashlib.sha1(f"{n}:{row['h']}".encode("utf-8")).hexdigest()[:16]
         return digest, n
 
     def write_batch(self, rows: DataFrame, batch_id: str) -> None:
