@@ -14,6 +14,8 @@ import importlib
 import inspect
 import pkgutil
 
+from pyspark.sql import DataFrame
+
 from tidepool import plans
 from tidepool.session import build_session
 
@@ -26,10 +28,11 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"] and all(
-                    p.default is not inspect.Parameter.empty
-                    for p in list(inspect.signature(fn).parameters.values())[2:]):
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            if ([p.name for p in params[:2]] == ["spark", "data_dir"]
+                    and all(p.default is not inspect.Parameter.empty for p in params[2:])
+                    and str(sig.return_annotation) in ("DataFrame", str(DataFrame))):
                 jobs[name] = fn
     return jobs
 

@@ -1,4 +1,4 @@
-"""Layout, lookup and access-audit jobs over a data folder."""
+"""Layout and lookup jobs over a data folder."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import layout, search
-from tidepool.operators.access import effective_access as access_audit
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import read_table
 
@@ -64,10 +63,6 @@ def lookup_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         layout.size_estimate(requests, "search_results", ["search_query"]))
 
 
-def effective_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access_audit(read_table(spark, data_dir, "grants"))
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results over the raw tables.
 
@@ -100,40 +95,3 @@ SELECT 'search_results', 'search_query', count(*), count(search_query), count(DI
         WHERE search_query IS NOT NULL))::BIGINT
 FROM search_results
 """
-
-EFFECTIVE_ACCESS_SQL = """
-WITH RECURSIVE latest AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY grantee, privilege, object_type, object_name, on_future
-                                              ORDER BY granted_at DESC, action DESC) AS rn FROM grants)
-  WHERE rn = 1),
-active AS (SELECT * FROM latest WHERE action = 'GRANT'),
-kinds AS (SELECT grantee AS principal, max(grantee_kind) AS kind FROM grants GROUP BY grantee),
-names AS (SELECT grantee AS principal FROM grants UNION SELECT object_name FROM grants WHERE object_type = 'ROLE'),
-principals AS (SELECT n.principal, coalesce(k.kind, 'ROLE') AS principal_kind FROM names n
-               LEFT JOIN kinds k USING (principal)),
-edges AS (SELECT DISTINCT grantee, object_name AS role FROM active WHERE object_type = 'ROLE'),
-held(principal, role) AS (
-  SELECT principal, principal FROM principals
-  UNION SELECT principal, 'PUBLIC' FROM principals
-  UNION SELECT h.principal, e.role FROM held h JOIN edges e ON h.role = e.grantee),
-privs AS (SELECT DISTINCT h.principal, a.privilege, a.object_type, a.object_name, a.on_future
-          FROM held h JOIN active a ON a.grantee = h.role),
-tables AS (SELECT DISTINCT object_name AS t, split_part(object_name, '.', 1) AS d,
-                  split_part(object_name, '.', 1) || '.' || split_part(object_name, '.', 2) AS s
-           FROM grants WHERE object_type = 'TABLE'),
-cand AS (
-  SELECT p.principal, t.t, t.d, t.s FROM privs p JOIN tables t
-    ON (p.object_type = 'TABLE' AND p.privilege IN ('SELECT', 'OWNERSHIP') AND p.object_name = t.t)
-    OR (p.object_type = 'SCHEMA' AND ((p.privilege = 'SELECT' AND p.on_future) OR p.privilege = 'OWNERSHIP')
-        AND p.object_name = t.s)
-    OR (p.object_type = 'DATABASE' AND p.privilege = 'OWNERSHIP' AND p.object_name = t.d))
-SELECT DISTINCT c.principal, pr.principal_kind, c.t AS table_name
-FROM cand c JOIN principals pr ON pr.principal = c.principal
-WHERE EXISTS (SELECT 1 FROM privs p WHERE p.principal = c.principal AND p.object_type = 'DATABASE'
-                AND p.privilege IN ('USAGE', 'OWNERSHIP') AND p.object_name = c.d)
-  AND EXISTS (SELECT 1 FROM privs p WHERE p.principal = c.principal AND
-                ((p.object_type = 'SCHEMA' AND p.privilege IN ('USAGE', 'OWNERSHIP') AND p.object_name = c.s)
-                 OR (p.object_type = 'DATABASE' AND p.privilege = 'OWNERSHIP' AND p.object_name = c.d)))
-  AND EXISTS (SELECT 1 FROM privs p WHERE p.principal = c.principal AND p.object_type = 'WAREHOUSE'
-                AND p.privilege = 'USAGE')
-"""

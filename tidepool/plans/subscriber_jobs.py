@@ -28,87 +28,87 @@ def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "usage_months")
 
 
-def churn_risk(spark, data_dir):
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.churn_risk(_subs(spark, data_dir), AS_OF)
 
 
-def risk_factors(spark, data_dir):
+def risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.risk_factors(_subs(spark, data_dir))
 
 
-def retention_actions(spark, data_dir):
+def retention_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.retention_actions(_subs(spark, data_dir), AS_OF)
 
 
-def product_recommendations(spark, data_dir):
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.product_recommendations(_subs(spark, data_dir))
 
 
-def customer_profile(spark, data_dir):
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.customer_profile(_subs(spark, data_dir), AS_OF)
 
 
-def risk_summary(spark, data_dir):
+def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.risk_summary(_subs(spark, data_dir), AS_OF)
 
 
-def high_risk_worklist(spark, data_dir):
+def high_risk_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.high_risk_worklist(_subs(spark, data_dir), AS_OF)
 
 
-def customer_journey(spark, data_dir):
+def customer_journey(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.customer_journey(_subs(spark, data_dir), AS_OF)
 
 
-def risk_corr_matrix(spark, data_dir):
+def risk_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.risk_corr_matrix(_subs(spark, data_dir), AS_OF)
 
 
-def satisfaction_box_by_risk(spark, data_dir):
+def satisfaction_box_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.satisfaction_box_by_risk(_subs(spark, data_dir), AS_OF)
 
 
-def overview_kpis(spark, data_dir):
+def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.overview_kpis(_subs(spark, data_dir), AS_OF)
 
 
-def revenue_by_plan(spark, data_dir):
+def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.revenue_by_plan(_subs(spark, data_dir))
 
 
-def usage_by_plan(spark, data_dir):
+def usage_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.usage_by_plan(_subs(spark, data_dir))
 
 
-def usage_vs_plan(spark, data_dir):
+def usage_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.usage_vs_plan(_subs(spark, data_dir))
 
 
-def usage_trend(spark, data_dir):
+def usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.usage_trend(_usage(spark, data_dir))
 
 
-def revenue_history(spark, data_dir):
+def revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.revenue_history(_usage(spark, data_dir))
 
 
-def billing_status(spark, data_dir):
+def billing_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.billing_status(_subs(spark, data_dir), AS_OF)
 
 
-def billing_kpis(spark, data_dir):
+def billing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.billing_kpis(_subs(spark, data_dir))
 
 
-def subscriber_search(spark, data_dir, pattern: str = SEARCH_PATTERN):
+def subscriber_search(spark: SparkSession, data_dir: str, pattern: str = SEARCH_PATTERN) -> DataFrame:
     return c360.subscriber_search(_subs(spark, data_dir), pattern)
 
 
-def subscriber_value_counts(spark, data_dir):
+def subscriber_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.subscriber_value_counts(_subs(spark, data_dir), AS_OF)
 
 
-def subscriber_histograms(spark, data_dir):
+def subscriber_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.subscriber_histograms(_subs(spark, data_dir))
 
 
