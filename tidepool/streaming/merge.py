@@ -24,6 +24,12 @@ from tidepool.sources.tables import materialize
 
 
 class CurrentTable:
+    """A current-state table in hash buckets of ``key``, with the version of each row's last change.
+
+    ``payload`` names the non-key columns; ``daily_path``, when given, holds
+    the per-bucket daily revenue partials kept in step with every merge.
+    """
+
     def __init__(self, spark: SparkSession, path: str, key: str, payload: list[str], buckets: int = 64,
                  daily_path: str | None = None):
         self.spark, self.path, self.key, self.payload, self.buckets = spark, path, key, payload, buckets
