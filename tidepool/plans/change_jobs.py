@@ -81,8 +81,9 @@ def delete_where_job(spark: SparkSession, data_dir: str, predicate=None) -> Data
 def truncate_reload(table_path: str, new_rows: DataFrame, staging_path: str) -> DataFrame:
     """Empty a table and insert new rows, keeping its column names, order and types.
 
-    The new rows are staged first, since they may be computed from the table
-    being replaced.
+    The caller names the table to replace; its old files are replaced. The
+    new rows are staged first (under ``staging_path``), since they may be
+    computed from the table being replaced.
     """
     spark = new_rows.sparkSession
     schema = spark.read.parquet(table_path).schema

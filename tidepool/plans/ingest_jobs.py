@@ -201,7 +201,7 @@ def account_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unload_csv(df: DataFrame, target: str) -> DataFrame:
-    """Export as gzip-compressed CSV (fields quoted when needed), replacing the target folder.
+    """Export as gzip-compressed CSV (fields quoted when needed) into ``target``, replacing its files.
 
     Returns a manifest of the files written: name, rows and bytes.
     """
