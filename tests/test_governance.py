@@ -64,3 +64,20 @@ def test_sql_mask_function_equals_column_mask(spark, sf001):
     a = governance_jobs.account_masking_sql_function(spark, sf001)
     b = governance_jobs.account_balance_masking(spark, sf001)
     assert a.dtypes == b.dtypes and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_account_row_policy_matches_plain_python(spark, sf001):
+    from tidepool.plans import ingest_jobs
+    accounts = ingest_jobs.accounts(spark, sf001).collect()
+    mapping = spark.read.parquet(f"{sf001}/entitlements.parquet").where("policy = 'product_code'").collect()
+    roles = ("SYSADMIN", "ANALYST", "DATA_ENGINEER", "AUDITOR")
+    want = set()
+    for role in roles:
+        allowed = {m["value"] for m in mapping if m["principal"].upper() == role and m["value"] is not None}
+        for a in accounts:
+            if role == "SYSADMIN" or (a["product_code"] is not None and str(a["product_code"]) in allowed):
+                bal = (a["account_balance"], a["accessible_balance"]) if role == "SYSADMIN" else (0, 0)
+                want.add((role, a["file_name"], a["file_modified_at"], a["file_row_number"], *bal))
+    got = {(r["role"], r["file_name"], r["file_modified_at"], r["file_row_number"], r["account_balance"],
+            r["accessible_balance"]) for r in governance_jobs.account_row_policy(spark, sf001, roles).collect()}
+    assert got == want
