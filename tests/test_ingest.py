@@ -447,3 +447,9 @@ def test_ledger_retention_lets_old_loads_expire(spark, tmp_path):
     expired = LoadLedger(spark, str(tmp_path / "t"), str(tmp_path / "l"), retention_days=-1)
     _, n3 = load_files(expired, sel, parse)
     assert (n1, n2, n3) == (1, 0, 1)
+
+
+def test_single_object_documents_with_leading_whitespace(spark):
+    staged = _staged(spark, [("accounts/s.json", "accounts", '\n  {"ACCOUNT_UID": "S1", "PRODUCT_CODE": 2}\n')])
+    rows = json_files.load_typed(select_files(staged, "accounts", ".*"), json_files.ACCOUNT_COLUMNS).collect()
+    assert [(r["account_uid"], r["product_code"], r["file_row_number"]) for r in rows] == [("S1", 2, 1)]

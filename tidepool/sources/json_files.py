@@ -27,8 +27,8 @@ def ensure_json_conf(spark: SparkSession) -> None:
 def elements_text(content: Column) -> Column:
     """The outer array's elements as JSON text; a single object is one element; null if unparseable."""
     arr = F.from_json(content, "array<string>")
-    single = F.when(F.ltrim(content).startswith("{") & F.from_json(content, "map<string,string>").isNotNull(),
-                    F.array(content))
+    first_char = F.regexp_extract(content, r"^\s*(\S)", 1)
+    single = F.when((first_char == "{") & F.from_json(content, "map<string,string>").isNotNull(), F.array(content))
     return F.coalesce(arr, single)
 
 
