@@ -372,6 +372,7 @@ def histograms(df: DataFrame, spec: dict[str, tuple[int, Column | None]]) -> Dat
         for c, (_, cond) in spec.items()])
     bins_df = df.sparkSession.createDataFrame([(c, b) for c, (b, _) in spec.items()],
                                               "column_name string, bins int")
+    # One row per histogram column: the bounds are broadcast, their size is fixed by ``spec``.
     bounds = long.groupBy("column_name").agg(F.min("v").alias("lo"), F.max("v").alias("hi")) \
         .join(F.broadcast(bins_df), "column_name")
     width = (F.col("hi") - F.col("lo")) / F.col("bins")

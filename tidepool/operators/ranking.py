@@ -30,6 +30,6 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
         rows.append((pid, running))
         running += n
     offsets = df.sparkSession.createDataFrame(rows, "_pid bigint, _offset bigint")
-    out = ids.join(F.broadcast(offsets), "_pid")
+    out = ids.join(F.broadcast(offsets), "_pid")  # one row per partition
     pos = F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)
     return out.withColumn(name, pos.cast("bigint")).drop("_mid", "_pid", "_offset")
