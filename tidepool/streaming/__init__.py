@@ -1,0 +1 @@
+"""Incremental jobs: file streams, offset-tracking consumers, current-state merges."""
