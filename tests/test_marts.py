@@ -63,3 +63,17 @@ def test_monthly_mart_month_without_lines(spark):
     march = rows[0]
     assert march["total_orders"] == 2 and march["unique_customers"] == 2
     assert march["building_revenue"] > 0 and march["machinery_revenue"] == 0
+
+
+def test_shared_order_figures_give_the_same_marts(spark, sf001):
+    from tidepool.plans import mart_jobs
+    s = mart_jobs.staging(spark, sf001)
+    figures = marts.order_figures(s["stg_orders"], s["stg_lineitem"])
+    a = marts.customer_insights(s["stg_customer"], s["stg_orders"], s["stg_lineitem"])
+    b = marts.customer_insights(s["stg_customer"], None, None, order_figures=figures)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = marts.monthly_performance(s["stg_orders"], s["stg_lineitem"], s["stg_customer"])
+    d = marts.monthly_performance(None, None, s["stg_customer"], order_figures=figures)
+    assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
+    report = mart_jobs.build_marts(spark, sf001).collect()
+    assert len(report) == len(mart_jobs.MART_TESTS)

@@ -92,6 +92,24 @@ def build_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.orderBy("order_month")
 
 
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly build of both marts from one pass over the line items; returns the test report.
+
+    The per-order line figures are written once and both marts are derived
+    from the stored copy, so the line table is scanned and shuffled once.
+    """
+    s = staging(spark, data_dir)
+    out = new_work_dir(spark, "marts")
+    figures = materialize(marts.order_figures(s["stg_orders"], s["stg_lineitem"]), f"{out}/order_figures")
+    ci = materialize(marts.customer_insights(s["stg_customer"], None, None, order_figures=figures),
+                     f"{out}/customer_insights")
+    mp = materialize(marts.monthly_performance(None, None, s["stg_customer"], order_figures=figures),
+                     f"{out}/monthly_performance")
+    models = dict(s, customer_insights=ci, monthly_performance=mp)
+    report = test_report(run_tests(models, MART_TESTS), MART_TESTS)
+    return materialize(report, f"{out}/test_report")
+
+
 def _all_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     s = staging(spark, data_dir)
     models = dict(s)

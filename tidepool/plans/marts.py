@@ -127,6 +127,11 @@ def _lines_per_order(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_figures(orders: DataFrame, lines: DataFrame, header_grain: bool = False) -> DataFrame:
+    """Orders with their per-order line figures, shared by both marts (see ``_orders_with_lines``)."""
+    return _orders_with_lines(orders, lines, header_grain)
+
+
 def _orders_with_lines(orders: DataFrame, lines: DataFrame, header_grain: bool) -> DataFrame:
     """Orders left-joined to their per-order line figures.
 
@@ -150,14 +155,14 @@ def _price_figures() -> tuple[Column, Column]:
 
 
 def customer_insights(customers: DataFrame, orders: DataFrame, lines: DataFrame,
-                      header_grain: bool = False) -> DataFrame:
+                      header_grain: bool = False, order_figures: DataFrame | None = None) -> DataFrame:
     """One row per customer: orders, lines, returns and a value segment.
 
     Order figures are aggregated per customer key first (partial aggregation
     absorbs a customer with a very large share of orders), then joined one to
     one to the customers, so the customer join never meets a skewed key.
     """
-    ow = _orders_with_lines(orders, lines, header_grain)
+    ow = order_figures if order_figures is not None else _orders_with_lines(orders, lines, header_grain)
     lifetime, avg_order = _price_figures()
     per_customer = ow.groupBy("customer_key").agg(
         F.count("order_key").alias("total_orders"),
@@ -195,14 +200,14 @@ def customer_insights(customers: DataFrame, orders: DataFrame, lines: DataFrame,
 
 
 def monthly_performance(orders: DataFrame, lines: DataFrame, customers: DataFrame,
-                        header_grain: bool = False) -> DataFrame:
+                        header_grain: bool = False, order_figures: DataFrame | None = None) -> DataFrame:
     """One row per order month, ascending: volume, revenue, returns, shipping, segments.
 
     Figures are first summed per (month, customer), which also yields the
     distinct customer count without a distinct aggregate; only that reduced
     frame is joined to the customers for their segment, then summed per month.
     """
-    ow = _orders_with_lines(orders, lines, header_grain)
+    ow = order_figures if order_figures is not None else _orders_with_lines(orders, lines, header_grain)
     weight = F.col("weight")
     per_cust = ow.groupBy("order_month", "customer_key").agg(
         F.count("order_key").alias("orders"),
