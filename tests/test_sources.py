@@ -22,6 +22,15 @@ def test_stage_from_folder_and_inventory(spark, tmp_path):
         assert inv[name]["name"] == name.split("/")[-1] and inv[name]["stage"] == "landing"
 
 
+def test_gzipped_files_are_read_as_text(spark, tmp_path):
+    import gzip
+    text = '[{"ACCOUNT_UID": "G1"}]'
+    with gzip.open(tmp_path / "a.json.gz", "wt", encoding="utf-8") as f:
+        f.write(text)
+    rows = stage_from_folder(spark, str(tmp_path), "accounts").collect()
+    assert [(r["path"], r["content"]) for r in rows] == [("a.json.gz", text)]
+
+
 def test_jobs_are_listed():
     jobs = available_jobs()
     assert {"build_customer_insights", "churn_risk", "order_upsert", "effective_access"} <= set(jobs)

@@ -15,15 +15,20 @@ FILE_KEY = ["file_name", "file_modified_at"]
 
 
 def stage_from_folder(spark: SparkSession, folder: str, stage: str) -> DataFrame:
-    """Read every file under ``folder`` into the staged-file shape (content decoded as UTF-8)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    """Read every file under ``folder`` into the staged-file shape, one row per file.
+
+    Files are read whole as UTF-8 text; compressed files (``.gz`` and the other
+    Hadoop codecs) are decompressed on read. Size and time come from the file.
+    """
+    files = (spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+             .select("value", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"))
     prefix = folder.rstrip("/") + "/"
     return files.select(
-        F.substring_index(F.col("path"), prefix, -1).alias("path"),
+        F.substring_index(F.col("file_path"), prefix, -1).alias("path"),
         F.lit(stage).alias("stage"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length").alias("size"),
-        F.decode(F.col("content"), "UTF-8").alias("content"))
+        F.col("file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.col("file_size").alias("size"),
+        F.col("value").alias("content"))
 
 
 def full_match(column: Column, pattern: str) -> Column:
