@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidepool.plans import change_jobs, mart_jobs, marts, metric_jobs, subscriber_jobs
+from tidepool.plans import change_jobs, ingest_jobs, mart_jobs, marts, metric_jobs, search_jobs, subscriber_jobs
 
 
 def _plan(df) -> str:
@@ -42,3 +42,9 @@ def test_marts_reduce_lines_per_order_first(spark, sf001):
 def test_no_python_in_plain_jobs(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("job", [ingest_jobs.accounts, ingest_jobs.account_csv_records, search_jobs.search_top_k,
+                                 search_jobs.search_size_budget, search_jobs.search_results_flatten])
+def test_per_row_parsing_and_shaping_need_no_shuffle(spark, sf001, job):
+    assert "Exchange" not in _plan(job(spark, sf001))
