@@ -79,7 +79,11 @@ def clustering_depth(df: DataFrame, column: str) -> DataFrame:
 # --- lookup tables ----------------------------------------------------------
 
 def build_value_index(df: DataFrame, column: str, path: str) -> DataFrame:
-    """Value-to-file table: each distinct (value, file) pair, stored sorted by value."""
+    """Value-to-file table: each distinct (value, file) pair, stored sorted by value.
+
+    On a table rewritten by ``sorted_rewrite`` each value lives in one or a few
+    files, so the table stays small and a lookup opens only those files.
+    """
     index = df.select(F.col(column).alias("value"), F.col("_metadata.file_path").alias("file")).distinct()
     index.repartitionByRange("value").sortWithinPartitions("value").write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
