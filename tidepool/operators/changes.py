@@ -24,27 +24,27 @@ from tidepool.operators.ranking import global_position
 UPSERT_OPS = ("INSERT", "UPDATE")
 
 
-def latest_change(changes: DataFrame, key: str, payload: list[str],
-                  order: tuple[str, ...] = ("changed_at", "seq")) -> DataFrame:
-    """One row per key: the op and payload of its latest change by ``order``."""
-    packed = F.struct(*[F.col(c) for c in order], F.col("op"), *[F.col(c) for c in payload])
-    latest = changes.groupBy(key).agg(F.max(packed).alias("_last"))
-    return latest.select(key, "_last.op", *[F.col(f"_last.{c}").alias(c) for c in payload])
-
-
 def apply_changes(base: DataFrame, changes: DataFrame, key: str,
                   order: tuple[str, ...] = ("changed_at", "seq")) -> DataFrame:
     """The base table after its change log: the latest change per key decides.
 
     INSERT and UPDATE give the change's values, whether or not the key
     existed; DELETE removes the key; keys without changes keep their row.
+    Base rows and changes go through one aggregation per key: base rows carry
+    no version and lose to any change, so no join is needed and a hot key is
+    combined before the shuffle.
     """
     payload = [c for c in base.columns if c != key]
-    latest = latest_change(changes, key, payload, order)
-    untouched = base.join(latest.select(key), key, "left_anti")
-    upserted = latest.where(F.col("op").isin(*UPSERT_OPS)).select(
-        key, *[F.col(c).cast(base.schema[c].dataType).alias(c) for c in payload])
-    return untouched.unionByName(upserted)
+    types = {c: base.schema[c].dataType for c in payload}
+    versions = [changes.schema[c].dataType for c in order]
+    base_rows = base.select(key, F.lit(False).alias("_v"), *[F.lit(None).cast(t).alias(c) for c, t in
+                                                             zip(order, versions)],
+                            F.lit("BASE").alias("op"), *[F.col(c) for c in payload])
+    change_rows = changes.select(key, F.lit(True).alias("_v"), *order, "op",
+                                 *[F.col(c).cast(types[c]).alias(c) for c in payload])
+    latest = base_rows.unionByName(change_rows).groupBy(key).agg(
+        F.max(F.struct("_v", *order, "op", *payload)).alias("_last"))
+    return latest.where(F.col("_last.op") != "DELETE").select(key, *[F.col(f"_last.{c}").alias(c) for c in payload])
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column]) -> DataFrame:
