@@ -216,7 +216,9 @@ def _strip_nulls(v):
     return v
 
 
-def test_variant_landing_matches_plain_python(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_variant_landing_matches_plain_python(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     staged = spark.read.parquet(f"{sf001}/staged_files.parquet")
     want = []
     for f in staged.collect():
@@ -383,7 +385,9 @@ def test_load_history_matches_plain_python(spark, data_root, folder):
     assert got == want
 
 
-def test_contract_violations_match_plain_python(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_contract_violations_match_plain_python(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     rows = ingest_jobs.accounts(spark, sf001).collect()
     want = set()
     ids = Counter(r["account_uid"] for r in rows if r["account_uid"] is not None)
