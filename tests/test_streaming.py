@@ -115,3 +115,28 @@ def test_standing_refresh_starts_and_stops(spark, sf001, tmp_path):
     want = current_orders(spark, sf001)
     got = table.read().select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_silver_equals_the_mapping_of_all_bronze_rows(spark, sf001, tmp_path):
+    from decimal import Decimal
+
+    from tidepool.plans.ingest_jobs import accounts
+    staged = spark.read.parquet(f"{sf001}/staged_files.parquet")
+    root = str(tmp_path / "bs")
+    for cut in ("2024-02-01", "2024-04-01", "2099-01-01"):                    # three scheduled runs
+        stream_jobs.bronze_to_silver_run(spark, staged.where(F.col("modified_at") < F.lit(cut).cast(
+            "timestamp_ntz")), root)
+
+    def fits(v, limit):
+        return v is None or abs(v) < limit
+
+    want = Counter()
+    for r in accounts(spark, sf001).collect():
+        codes = (r["account_status_code"], r["cdic_hold_status_code"], r["currency_code"])
+        if fits(r["account_balance"], 1000000) and fits(r["accessible_balance"], 1000000) and all(
+                fits(c, 10) for c in codes):
+            want[(r["accessible_balance"], r["account_balance"],
+                  None if codes[0] is None else Decimal(codes[0]), r["account_uid"],
+                  None if codes[1] is None else Decimal(codes[1]), None if codes[2] is None else Decimal(codes[2]))] += 1
+    got = Counter(map(tuple, stream_jobs.read_silver(spark, root).collect()))
+    assert got == want
