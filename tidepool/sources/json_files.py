@@ -128,7 +128,7 @@ def parse_report(files: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per file version: elements parsed, rows loaded and rejected, and a status."""
     ensure_json_conf(files.sparkSession)
     maps = F.transform(elements_text(F.col("content")), lambda e: element_map(e, fold_case=True))
-    parsed = files.select(*FILE_KEY, "file_size", maps.alias("_maps"), F.col("content"))
+    parsed = files.select(*FILE_KEY, "file_size", maps.alias("_maps"))
     counts = parsed.select(
         *FILE_KEY, "file_size",
         F.coalesce(F.size(F.filter("_maps", lambda m: m.isNotNull())), F.lit(0)).cast("bigint").alias("rows_parsed"),
