@@ -38,7 +38,8 @@ def test_marts_reduce_lines_per_order_first(spark, sf001):
 
 @pytest.mark.parametrize("job", [subscriber_jobs.customer_profile, subscriber_jobs.usage_trend,
                                  subscriber_jobs.risk_corr_matrix, change_jobs.current_orders,
-                                 metric_jobs.metric_query_job])
+                                 metric_jobs.metric_query_job, ingest_jobs.accounts, ingest_jobs.account_csv_records,
+                                 search_jobs.search_size_budget, search_jobs.search_domain_filter])
 def test_no_python_in_plain_jobs(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
