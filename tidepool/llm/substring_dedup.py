@@ -16,13 +16,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.text_arrays import SPACES, split_words, text_chunks, utf8, windows
+from tidepool.llm.text_arrays import mix, split_words, text_chunks, utf8, windows
 
 _NO_ID = (1 << 63) - 1
 _OPEN = "part int, ids binary, sums binary, counts binary, firsts binary, gaps binary, wide binary, hashes binary"
+_ANSWERS = "part int, ids binary, sums binary, counts binary, at binary"
 _LOST = "_lost_id bigint, _lost_sum bigint, _lost_at binary"
 _HASH_BYTES = 7
 _LOST_TYPE = pa.schema([("_lost_id", pa.int64()), ("_lost_sum", pa.int64()), ("_lost_at", pa.binary())])
@@ -47,21 +49,32 @@ def _losers(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return lost
 
 
-def _answers(ids: np.ndarray, sums: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """One row for each document with the first words of the windows that it loses."""
+def _thin(ids: np.ndarray, sums: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """Of each run of neighbouring windows, every n-th and the last: they cover the same words."""
+    step = (np.diff(at.astype(np.int64)) != 1) | (np.diff(ids) != 0) | (np.diff(sums) != 0)
+    begin = np.flatnonzero(np.append(True, step)) if len(at) else np.zeros(0, np.int64)
+    size = np.diff(np.append(begin, len(at)))
+    nth = np.arange(len(at)) - np.repeat(begin, size)
+    return np.flatnonzero((nth % n == 0) | (nth == np.repeat(size, size) - 1))
+
+
+def _by_document(ids: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, bytes, bytes, bytes]:
+    """Where each document begins among neighbouring windows, and packed ids, checksums and counts."""
     begin = _runs(ids, sums)
-    at = at.astype(np.uint32)
-    packed = [x.tobytes() for x in np.split(at, begin[1:])] if len(begin) else []
-    return pa.RecordBatch.from_arrays([pa.array(ids[begin]), pa.array(sums[begin]), pa.array(packed, pa.binary())],
-                                      schema=_LOST_TYPE)
+    count = np.diff(np.append(begin, len(ids)))
+    return begin, ids[begin].tobytes(), sums[begin].astype(np.uint32).tobytes(), count.astype(np.uint32).tobytes()
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    names = [x.split()[0] for x in schema.split(", ")]
+    columns = list(zip(*rows)) or [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names)
 
 
 def _open_windows(n: int, parts: int):
     """Map task: the windows that are open after comparing the documents of one chunk, packed by part."""
-    names = [x.split()[0] for x in _OPEN.split(", ")]
-
     def run(batches):
-        turn = 0
+        turn = TaskContext.get().partitionId()
         for chunk in text_chunks(batches, "text"):
             data, offsets = utf8(chunk["text"])
             words = split_words(data, offsets)
@@ -71,16 +84,11 @@ def _open_windows(n: int, parts: int):
             at = at - words.first[text]
             lost = _losers(hashes, ids)
             rows = []
-            if lost.any():  # of a run of lost windows, each n-th and the last cover the same words
+            if lost.any():
                 i, s, p = ids[lost], sums[lost], at[lost]
-                begin = np.flatnonzero(np.append(True, (np.diff(p) != 1) | (np.diff(i) != 0) | (np.diff(s) != 0)))
-                size = np.diff(np.append(begin, len(p)))
-                nth = np.arange(len(p)) - np.repeat(begin, size)
-                keep = (nth % n == 0) | (nth == np.repeat(size, size) - 1)
-                for id_, sum_, where in zip(*_answers(i[keep], s[keep], p[keep]).columns):
-                    turn += 1
-                    rows.append((turn % parts, np.int64(id_.as_py()).tobytes(), np.int64(sum_.as_py()).tobytes(),
-                                 b"", b"", b"", b"", where.as_py()))
+                keep = _thin(i, s, p, n)
+                rows.append((turn % parts, *_by_document(i[keep], s[keep])[1:], p[keep].astype(np.uint32).tobytes(), b"", b"", b""))
+                turn += 1
             hashes, ids, sums, at = hashes[~lost], ids[~lost], sums[~lost], at[~lost]
             part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
             order = np.argsort(part, kind="stable")
@@ -89,53 +97,78 @@ def _open_windows(n: int, parts: int):
                 own = order[edge[k]:edge[k + 1]]
                 if len(own):
                     i, s, p = ids[own], sums[own], at[own]
-                    begin = _runs(i, s)
+                    begin, *documents = _by_document(i, s)
                     gap = np.diff(p, prepend=0)
                     gap[begin] = 0
-                    wide = np.flatnonzero(gap > 254)
+                    wide = gap[gap > 254].astype(np.uint32)
                     low = hashes[own].view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES]
-                    rows.append((k, i[begin].tobytes(), s[begin].astype(np.uint32).tobytes(),
-                                 np.diff(np.append(begin, len(own))).astype(np.uint32).tobytes(),
-                                 p[begin].astype(np.uint32).tobytes(), np.minimum(gap, 255).astype(np.uint8).tobytes(),
-                                 gap[wide].astype(np.uint32).tobytes(), low.tobytes()))
-            columns = list(zip(*rows)) or [()] * len(names)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names)
+                    rows.append((k, *documents, p[begin].astype(np.uint32).tobytes(),
+                                 np.minimum(gap, 255).astype(np.uint8).tobytes(), wide.tobytes(), low.tobytes()))
+            yield _batch(rows, _OPEN)
 
     return run
 
 
-def _settle(batches):
-    """Reduce task: all open windows of one range of hashes; gives what each document loses."""
-    ids, sums, at, hashes = [], [], [], []
-    for batch in batches:
-        for row in batch.to_pylist():
-            i, s = np.frombuffer(row["ids"], np.int64), row["sums"]
-            if not row["counts"]:
-                yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(np.frombuffer(s, np.int64)),
-                                                  pa.array([row["hashes"]], pa.binary())], schema=_LOST_TYPE)
-                continue
-            count = np.frombuffer(row["counts"], np.uint32)
-            gap = np.frombuffer(row["gaps"], np.uint8).astype(np.uint32)
-            gap[gap == 255] = np.frombuffer(row["wide"], np.uint32)
-            begin = np.cumsum(count) - count
-            run = np.cumsum(gap, dtype=np.int64)
-            first = np.frombuffer(row["firsts"], np.uint32).astype(np.int64) - run[begin]
-            ids.append(np.repeat(i, count))
-            sums.append(np.repeat(np.frombuffer(s, np.uint32), count))
-            at.append((run + np.repeat(first, count)).astype(np.uint32))
-            full = np.zeros((len(gap), 8), np.uint8)
-            full[:, :_HASH_BYTES] = np.frombuffer(row["hashes"], np.uint8).reshape(-1, _HASH_BYTES)
-            hashes.append(full.view(np.uint64)[:, 0])
-    if ids:
-        hashes = np.concatenate(hashes)
-        ids = np.concatenate(ids)
-        lost = np.flatnonzero(_losers(hashes, ids))
-        del hashes
-        ids, sums, at = ids[lost], np.concatenate(sums)[lost].astype(np.int64), np.concatenate(at)[lost]
-        for k in range(0, max(1, len(ids)), 1 << 20):
-            part = slice(k, k + (1 << 20))
-            yield _answers(ids[part], sums[part], at[part])
+def _settle(parts: int):
+    """Reduce task: all open windows of one range of hashes; gives what each document loses, packed by document part."""
+
+    def run(batches):
+        ids, sums, at, hashes, settled = [], [], [], [], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                count = np.frombuffer(row["counts"], np.uint32)
+                i = np.repeat(np.frombuffer(row["ids"], np.int64), count)
+                s = np.repeat(np.frombuffer(row["sums"], np.uint32), count)
+                first = np.frombuffer(row["firsts"], np.uint32)
+                if not row["hashes"]:
+                    settled.append((i, s, first))
+                    continue
+                gap = np.frombuffer(row["gaps"], np.uint8).astype(np.uint32)
+                gap[gap == 255] = np.frombuffer(row["wide"], np.uint32)
+                place = np.cumsum(gap, dtype=np.int64)
+                ids.append(i)
+                sums.append(s)
+                at.append((place + np.repeat(first - place[np.cumsum(count) - count], count)).astype(np.uint32))
+                full = np.zeros((len(gap), 8), np.uint8)
+                full[:, :_HASH_BYTES] = np.frombuffer(row["hashes"], np.uint8).reshape(-1, _HASH_BYTES)
+                hashes.append(full.view(np.uint64)[:, 0])
+        if ids:
+            ids = np.concatenate(ids)
+            lost = np.flatnonzero(_losers(np.concatenate(hashes), ids))
+            del hashes
+            settled.append((ids[lost], np.concatenate(sums)[lost], np.concatenate(at)[lost]))
+        for i, s, p in settled:
+            part = (mix(i.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            edge = _runs(part[order])
+            rows = []
+            for own in np.split(order, edge[1:]) if len(edge) else ():
+                rows.append((int(part[own[0]]), *_by_document(i[own], s[own])[1:], p[own].tobytes()))
+            yield _batch(rows, _ANSWERS)
+
+    return run
+
+
+def _collect(n: int):
+    """Reduce task: the lost windows of one part of the documents, one row for each document."""
+
+    def run(batches):
+        found = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                count = np.frombuffer(row["counts"], np.uint32)
+                found.append((np.repeat(np.frombuffer(row["ids"], np.int64), count),
+                              np.repeat(np.frombuffer(row["sums"], np.uint32), count), np.frombuffer(row["at"], np.uint32)))
+        if found:
+            ids, sums, at = (np.concatenate(x) for x in zip(*found))
+            order = np.lexsort((at, sums, ids))
+            order = order[_thin(ids[order], sums[order], at[order], n)]
+            ids, sums, at = ids[order], sums[order].astype(np.int64), at[order]
+            begin = _runs(ids, sums)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[begin]), pa.array(sums[begin]), pa.array(
+                [x.tobytes() for x in np.split(at, begin[1:])], pa.binary())], schema=_LOST_TYPE)
+
+    return run
 
 
 def _keep_words(n: int):
@@ -148,10 +181,9 @@ def _keep_words(n: int):
             words = split_words(raw, np.array([0, len(raw)]))
             size = len(words.starts)
             change = np.zeros(size + 1, np.int32)
-            for x in answers.as_py() or ():
-                at = np.frombuffer(x, np.uint32)
-                np.add.at(change, at, 1)
-                np.add.at(change, at + n, -1)
+            at = np.frombuffer(answers.as_py() or b"", np.uint32)
+            np.add.at(change, at, 1)
+            np.add.at(change, at + n, -1)
             stays = np.cumsum(change[:size]) == 0
             own = raw.tobytes()
             kept.append(b" ".join([own[a:b] for a, b in zip(words.starts[stays].tolist(), words.ends[stays].tolist())]))
@@ -178,8 +210,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (16 << 20)))
     packed = docs.select(id_.alias("id"), sum_.alias("sum"), F.col(text_col).alias("text")).mapInArrow(
         _open_windows(window, parts), _OPEN)
-    lost = (packed.repartitionById(parts, F.col("part")).mapInArrow(_settle, _LOST)
-            .groupBy("_lost_id", "_lost_sum").agg(F.collect_list("_lost_at").alias("_lost_at")))
+    lost = (packed.repartitionById(parts, F.col("part")).mapInArrow(_settle(parts), _ANSWERS)
+            .repartitionById(parts, F.col("part")).mapInArrow(_collect(window), _LOST))
     out = (docs.withColumns({"_doc_key": id_, "_doc_sum": sum_})
            .join(lost, (F.col("_doc_key") == F.col("_lost_id")) & (F.col("_doc_sum") == F.col("_lost_sum")), "left")
            .withColumn("_kept", _keep_words(window)(F.col(text_col), F.col("_lost_at"))))
