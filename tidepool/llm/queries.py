@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import byte_bpe, decontamination, language_id, sharding, substring_dedup
+from tidepool.llm import (byte_bpe, chat_views, decontamination, embedding_dedup, language_id, language_model, near_duplicates,
+                          quality, sharding, substring_dedup)
 from tidepool.sources.tables import read_table
 
 
@@ -68,3 +69,34 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         _sha256(F.array_join("items", ",")).alias("items_sha256"), "contaminated")
+
+
+def conversation_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as each of its participants would speak it, with what to learn."""
+    return chat_views.perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posterior quality of every document, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    found = quality.classify(docs, read_table(spark, data_dir, "labels"))
+    return found.select("doc_id", "evidence", "site_rate", "section_rate", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document, with its links and whether it stands for the class."""
+    found = near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding, whatever its label."""
+    return embedding_dedup.link_near_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")).select(
+        "vec_id", "n_links", "component_id", "kept")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under the word model and the bit model, learned from the others."""
+    held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return language_model.score(docs, docs.where("NOT held_out"))
