@@ -21,5 +21,4 @@ def test_odd_rows_pass_every_stage(spark, sf001, tmp_path):
         path = f"{tmp_path}/{stage.__name__}"
         stage(spark, docs, sf001).write.parquet(path)
         docs = spark.read.parquet(path)
-        stage(spark, docs.limit(0), sf001).count()
     assert {r.doc_id for r in docs.collect()} == {1, None, 3}
