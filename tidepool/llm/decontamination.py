@@ -24,20 +24,24 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lower, _NO_WORD), "")
 
 
+def _once(value: Column, use) -> Column:
+    """use(value) with the value computed once, however often, or in whatever inner function, it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def run_hashes(words: Column, n: Column | int) -> Column:
     """One hash for each run of n words, in order; none if there are fewer words."""
-    count = F.size(words) - n + 1
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-                                         lambda k: F.xxhash64(F.slice(words, k, n)))).otherwise(
-        F.array().cast("array<bigint>"))
+    none = F.array().cast("array<bigint>")
+    return _once(words, lambda w: F.when(F.size(w) >= n, F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(w) - n + 1, F.lit(1))), lambda k: F.xxhash64(F.slice(w, k, n)))).otherwise(none))
 
 
 def fingerprints(words: Column, k: int, window: int) -> Column:
     """Distinct winnowed hashes: the smallest of each ``window - k + 1`` consecutive k-word hashes."""
-    hashes, width = run_hashes(words, k), window - k + 1
-    return F.array_distinct(F.when(F.size(hashes) <= width, F.array_compact(F.array(F.array_min(hashes)))).otherwise(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.size(hashes) - width + 1, F.lit(1))),
-                    lambda i: F.array_min(F.slice(hashes, i, width)))))
+    width = window - k + 1
+    return F.array_distinct(_once(run_hashes(words, k), lambda h: F.when(
+        F.size(h) <= width, F.array_compact(F.array(F.array_min(h)))).otherwise(F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(h) - width + 1, F.lit(1))), lambda i: F.array_min(F.slice(h, i, width))))))
 
 
 def _tagged(hashes: Column, n: int, name: str) -> Column:

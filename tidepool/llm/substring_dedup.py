@@ -75,7 +75,7 @@ def _open_windows(n: int, parts: int):
     """Map task: the windows that are open after comparing the documents of one chunk, packed by part."""
     def run(batches):
         turn = TaskContext.get().partitionId()
-        for chunk in text_chunks(batches, "text"):
+        for chunk in text_chunks(batches, "text", 8 << 20):
             data, offsets = utf8(chunk["text"])
             words = split_words(data, offsets)
             hashes, at = windows(words, n)
