@@ -29,19 +29,29 @@ def _once(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def run_hashes(words: Column, n: Column | int) -> Column:
+def _sliding(values: Column, n: int, join) -> Column:
+    """``join`` of each n neighbours. Joined pieces double in length and may overlap, so a few passes over the array do."""
+    def wider(step: int):
+        return lambda a: F.zip_with(a, F.slice(a, step + 1, F.size(a)), join)
+
+    def slide(whole: Column) -> Column:
+        out, length = whole, 1
+        while length < n:
+            step = min(length, n - length)
+            out, length = _once(out, wider(step)), length + step
+        return F.slice(out, 1, F.greatest(F.size(whole) - n + 1, F.lit(0)))
+
+    return _once(values, slide)
+
+
+def run_hashes(words: Column, n: int) -> Column:
     """One hash for each run of n words, in order; none if there are fewer words."""
-    none = F.array().cast("array<bigint>")
-    return _once(words, lambda w: F.when(F.size(w) >= n, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - n + 1, F.lit(1))), lambda k: F.xxhash64(F.slice(w, k, n)))).otherwise(none))
+    return _sliding(F.transform(words, lambda w: F.xxhash64(w)), n, lambda a, b: F.xxhash64(a, b))
 
 
 def fingerprints(words: Column, k: int, window: int) -> Column:
     """Distinct winnowed hashes: the smallest of each ``window - k + 1`` consecutive k-word hashes."""
-    width = window - k + 1
-    return F.array_distinct(_once(run_hashes(words, k), lambda h: F.when(
-        F.size(h) <= width, F.array_compact(F.array(F.array_min(h)))).otherwise(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(h) - width + 1, F.lit(1))), lambda i: F.array_min(F.slice(h, i, width))))))
+    return F.array_distinct(_sliding(run_hashes(words, k), window - k + 1, lambda a, b: F.least(a, b)))
 
 
 def _tagged(hashes: Column, n: int, name: str) -> Column:
@@ -68,8 +78,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     items = (benchmark.select(F.col(item_col).cast("string").alias("item"), words_of(F.col(text_col)).alias("words"))
              .where(F.size("words") > 0).withColumn("n", F.least(F.size("words"), F.lit(window))))
     lengths = sorted(r[0] for r in items.select("n").distinct().collect())  # as many as a window has words at most
-    item_windows = sized_broadcast(items.select("item", "n", F.explode(run_hashes(F.col("words"), F.col("n"))).alias("run"))
-                                   .distinct())
     # Items that are shorter than a window are found by all hashes of their length.
     plans = [(n, min(k, n), n) if n == window else (n, n, n) for n in lengths]
     marks = [_tagged(fingerprints(F.col("words"), size, width), n, "mark") for n, size, width in plans]
@@ -77,8 +85,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     tokens = docs.select(F.col(id_col).alias("_id"), text_hash.alias("_hash"), words_of(F.col(text_col)).alias("words"))
     nothing = F.array().cast("array<struct<n:int,mark:bigint,first:int>>")
     exploded = tokens.select("_id", "_hash", F.inline(F.concat(nothing, *marks))).drop("first")
-    item_marks = items.select(F.inline(F.concat(nothing, *[F.when(F.col("n") == n, m).otherwise(nothing)
-                                                           for n, m in zip(lengths, marks)]))).drop("first").distinct()
+    own = lambda found, none: F.inline(F.concat(none, *[F.when(F.col("n") == n, x).otherwise(none) for n, x in zip(lengths, found)]))
+    item_marks = items.select(own(marks, nothing)).drop("first").distinct()
     suspects = exploded.join(sized_broadcast(item_marks), ["n", "mark"], "left_semi").select("_id", "_hash").distinct()
 
     match = lambda a, b: a["_id"].eqNullSafe(b["_id"]) & (a["_hash"] == b["_hash"])
@@ -86,8 +94,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     close = rows.select("_id", "_hash", text_col).distinct().alias("r").join(suspects.alias("s"), match(
         {c: F.col(f"r.{c}") for c in ("_id", "_hash")}, {c: F.col(f"s.{c}") for c in ("_id", "_hash")}), "left_semi")
     runs = [_tagged(run_hashes(F.col("words"), n), n, "run") for n in lengths]
+    no_run = F.array().cast("array<struct<n:int,run:bigint,first:int>>")
+    item_windows = sized_broadcast(items.select("item", own(runs, no_run)).drop("first").distinct())
     found = (close.select("_id", "_hash", words_of(F.col(text_col)).alias("words"))
-             .select("_id", "_hash", F.inline(F.concat(F.array().cast("array<struct<n:int,run:bigint,first:int>>"), *runs)))
+             .select("_id", "_hash", F.inline(F.concat(no_run, *runs)))
              .join(item_windows, ["n", "run"])
              .groupBy("_id", "_hash").agg(
                  F.sort_array(F.collect_set(F.struct("first", (F.col("first") + F.col("n")).alias("end")))).alias("_spans"),
