@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from plain_marts import assert_marts
 from tidepool.plans import marts
 
 # Small made-up order tables for the tests.
@@ -77,3 +78,7 @@ def test_shared_order_figures_give_the_same_marts(spark, sf001):
     assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
     report = mart_jobs.build_marts(spark, sf001).collect()
     assert len(report) == len(mart_jobs.MART_TESTS)
+
+
+def test_marts_equal_plain_computation(spark, sf0001):
+    assert_marts(spark, sf0001)

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from oracle import assert_matches
+from plain_marts import assert_marts
 from tidepool.plans import change_jobs, mart_jobs, marts
 
 T = dt.datetime(2024, 1, 1)
@@ -39,8 +40,7 @@ def test_hot_customer_marts(spark, tmp_path):
            "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double, "
            "l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string, "
            "l_shipdate timestamp_ntz")
-    assert_matches(mart_jobs.build_customer_insights(spark, folder), folder, marts.CUSTOMER_INSIGHTS_SQL)
-    assert_matches(mart_jobs.build_monthly_performance(spark, folder), folder, marts.MONTHLY_PERFORMANCE_SQL)
+    assert_marts(spark, folder)
 
 
 def test_hot_order_change_log(spark, tmp_path):

@@ -57,6 +57,6 @@ def digits_prefix(column: Column, prefix: str, max_digits: int = 19) -> Column:
         lo, hi = p * 10 ** d, (p + 1) * 10 ** d
         if lo > 2 ** 63 - 1:
             break
-        cond = (column >= F.lit(lo)) & (column < F.lit(min(hi, 2 ** 63 - 1)))
+        cond = (column >= F.lit(lo)) & (column <= F.lit(min(hi - 1, 2 ** 63 - 1)))
         ranges = cond if ranges is None else ranges | cond
     return ranges & column.cast("string").startswith(prefix)

@@ -8,6 +8,8 @@ every file with every other file.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -92,7 +94,7 @@ def build_value_index(df: DataFrame, column: str, path: str) -> DataFrame:
 def lookup_values(table_path: str, index: DataFrame, column: str, values: list) -> DataFrame:
     """Rows whose ``column`` is in ``values``, reading only the files the index names."""
     spark = index.sparkSession
-    files = [r["file"] for r in index.where(F.col("value").isin(values)).select("file").distinct().collect()]
+    files = [unquote(r["file"]) for r in index.where(F.col("value").isin(values)).select("file").distinct().collect()]
     if not files:
         return spark.read.parquet(table_path).limit(0)
     return spark.read.parquet(*files).where(F.col(column).isin(values))

@@ -33,7 +33,9 @@ def flatten_results(requests: DataFrame) -> DataFrame:
 
 
 def host_of(url: Column) -> Column:
-    return F.lower(F.try_parse_url(url, F.lit("HOST")))
+    """What stands between the scheme (and any user) and the port or path, in lower case; null without a host."""
+    host = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)", 1)
+    return F.lower(F.nullif(host, F.lit("")))
 
 
 def domain_lists(text: Column) -> Column:

@@ -16,7 +16,7 @@ from tidepool.functions.columns import ntz_literal
 from tidepool.operators import changes as ch
 from tidepool.operators.ranking import global_position
 from tidepool.session import new_work_dir
-from tidepool.sources.tables import materialize, read_table
+from tidepool.sources.tables import materialize, read_if_written, read_table
 
 KEY = "order_id"
 ORDER_COLUMNS = ["order_id", "customer_id", "mfg_plant_id", "order_date", "order_status", "product_id",
@@ -47,11 +47,9 @@ def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _record(table: DataFrame, affected: DataFrame, op: str, history_path: str) -> None:
     """Append change-log rows for one statement to the table's history."""
     spark = table.sparkSession
-    try:
-        last = spark.read.parquet(history_path).agg(F.max("seq"), F.max("statement_id")).first()
-        seq0, stmt = (last[0] or 0) + 1, (last[1] or 0) + 1
-    except Exception:
-        seq0, stmt = 1, 1
+    written = read_if_written(spark, history_path)
+    last = (0, 0) if written is None else written.agg(F.max("seq"), F.max("statement_id")).first()
+    seq0, stmt = (last[0] or 0) + 1, (last[1] or 0) + 1
     ch.change_records(affected, KEY, op, stmt, seq0).write.mode("append").parquet(history_path)
 
 

@@ -19,7 +19,7 @@ from tidepool.session import new_work_dir
 from tidepool.sources import csv_files, json_files
 from tidepool.sources.ledger import LoadLedger, load_files
 from tidepool.sources.staged import FILE_KEY, file_inventory, select_files
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_if_written, read_table
 
 JSON_PATTERN = r".*\.json"
 ACCOUNT_COLUMN_NAMES = [c.name for c in json_files.ACCOUNT_COLUMNS]
@@ -179,12 +179,14 @@ def load_csv_accounts(spark: SparkSession, staged: DataFrame, out: str) -> tuple
         staged_recs.where("rejected").write.mode("overwrite").parquet(f"{out}/quarantine/_batch={batch}")
         ledger.write_batch(staged_recs.where(~F.col("rejected")).drop("rejected", "raw_line"), batch)
         ledger.commit(pending, batch)
-    try:
-        done = ledger.entries().select(F.col("batch_id").alias("_batch")).distinct()
-        quarantine = spark.read.parquet(f"{out}/quarantine").join(done, "_batch", "left_semi").drop("_batch")
-    except Exception:
-        quarantine = None
-    return ledger.read(), quarantine
+    done = ledger.entries().select(F.col("batch_id").alias("_batch")).distinct()
+    quarantine = read_if_written(spark, f"{out}/quarantine")
+    if quarantine is not None:
+        quarantine = quarantine.join(done, "_batch", "left_semi").drop("_batch")
+    raw = ledger.read()
+    if raw is None:  # no good row yet
+        raw = csv_files.load_csv(files.limit(0), csv_files.ACCOUNT_CSV_COLUMNS).drop("rejected", "raw_line")
+    return raw, quarantine
 
 
 def account_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,20 +202,23 @@ def account_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.unionByName(quarantine.select(*good.columns))
 
 
+# Texts keep their outer spaces, and a quote inside is doubled.
+CSV_TEXT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def unload_csv(df: DataFrame, target: str) -> DataFrame:
     """Export as gzip-compressed CSV (fields quoted when needed) into ``target``, replacing its files.
 
     Returns a manifest of the files written: name, rows and bytes.
     """
-    (df.write.mode("overwrite").option("compression", "gzip").option("quote", '"').option("escape", '"')
-     .option("header", "false").csv(target))
-    back = df.sparkSession.read.schema(df.schema).option("quote", '"').option("escape", '"').csv(target)
+    df.write.mode("overwrite").option("compression", "gzip").option("header", "false").options(**CSV_TEXT).csv(target)
+    back = df.sparkSession.read.schema(df.schema).option("multiLine", "true").options(**CSV_TEXT).csv(target)
     return back.groupBy(F.col("_metadata.file_name").alias("file_name"),
                         F.col("_metadata.file_size").alias("bytes")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def read_unloaded(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("quote", '"').option("escape", '"').csv(target)
+    return spark.read.schema(schema).option("multiLine", "true").options(**CSV_TEXT).csv(target)
 
 
 def export_account_status(spark: SparkSession, data_dir: str, mapping: DataFrame) -> tuple[str, DataFrame]:

@@ -24,8 +24,16 @@ def ensure_json_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def whole_document(content: Column) -> Column:
+    """The text of the one JSON value that ``content`` is; null if it is malformed or more follows the value."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<string>", strict)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def elements_text(content: Column) -> Column:
     """The outer array's elements as JSON text; a single object is one element; null if unparseable."""
+    content = F.when(whole_document(content).isNotNull(), content)
     arr = F.from_json(content, "array<string>")
     first_char = F.regexp_extract(content, r"^\s*(\S)", 1)
     single = F.when((first_char == "{") & F.from_json(content, "map<string,string>").isNotNull(), F.array(content))
@@ -155,12 +163,13 @@ def load_text_fields(files: DataFrame, keys: list[str]) -> DataFrame:
                        (F.col("_pos") + 1).cast("bigint").alias("file_row_number"))
 
 
-_KEY = r'"(?:[^"\\]|\\.)*"'
+_KEY = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def strip_null_fields(json_text: Column) -> Column:
     """Remove ``"key":null`` members at any depth from compact JSON text."""
-    s = F.regexp_replace(json_text, _KEY + r":null,", "")
+    # A key follows a brace or comma, so the search doesn't start again at every escaped quote of a long text.
+    s = F.regexp_replace(json_text, r"(?<=[{,])" + _KEY + r":null,", "")
     s = F.regexp_replace(s, r"," + _KEY + r":null(?=\})", "")
     return F.regexp_replace(s, r"\{" + _KEY + r":null\}", "{}")
 
@@ -170,7 +179,7 @@ def land_variants(files: DataFrame, load_time: Column) -> DataFrame:
 
     A file that does not parse yields no rows; a non-array document is one element.
     """
-    doc = F.try_parse_json(F.col("content"))
+    doc = F.when(whole_document(F.col("content")).isNotNull(), F.try_parse_json(F.col("content")))
     is_array = F.schema_of_variant(doc).startswith("ARRAY")
     elems = F.when(is_array, doc.try_cast("array<variant>")).otherwise(F.array(doc))
     parsed = files.where(doc.isNotNull()).select(*FILE_KEY, F.posexplode(elems).alias("_pos", "_v"))
@@ -190,7 +199,7 @@ def infer_schema(files: DataFrame) -> DataFrame:
     from the numbers as written in the file text; the first position of a key
     comes from the document order of the parsed objects.
     """
-    doc = F.try_parse_json(F.col("content"))
+    doc = F.when(whole_document(F.col("content")).isNotNull(), F.try_parse_json(F.col("content")))
     good = files.where(doc.isNotNull())
     is_array = F.schema_of_variant(doc).startswith("ARRAY")
     elems = F.when(is_array, doc.try_cast("array<variant>")).otherwise(F.array(doc))

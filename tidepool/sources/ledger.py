@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.sources.staged import FILE_KEY
+from tidepool.sources.tables import read_if_written
 
 LEDGER_SCHEMA = "file_name string, file_modified_at timestamp_ntz, batch_id string, loaded_at timestamp"
 
@@ -32,10 +33,8 @@ class LoadLedger:
         self.retention_days = retention_days
 
     def entries(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.ledger_path)
-        except Exception:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        written = read_if_written(self.spark, self.ledger_path)
+        return self.spark.createDataFrame([], LEDGER_SCHEMA) if written is None else written
 
     def pending(self, files: DataFrame) -> DataFrame:
         """File versions not yet in the ledger (or loaded longer ago than the retention, when set)."""
@@ -66,24 +65,24 @@ class LoadLedger:
 
     def read(self, keep_batch: bool = False) -> DataFrame:
         """Rows of committed batches (with their ``_batch`` id when asked)."""
-        try:
-            data = self.spark.read.option("mergeSchema", "true").parquet(self.target_path)
-        except Exception:
+        data = read_if_written(self.spark, self.target_path, mergeSchema="true")
+        if data is None:
             return None
         done = self.entries().select(F.col("batch_id").alias("_batch")).distinct()
         rows = data.join(done, "_batch", "left_semi")
         return rows if keep_batch else rows.drop("_batch")
 
 
-def load_files(ledger: LoadLedger, files: DataFrame, parse) -> tuple[DataFrame | None, int]:
+def load_files(ledger: LoadLedger, files: DataFrame, parse) -> tuple[DataFrame, int]:
     """Load pending file versions with ``parse(files) -> rows`` and commit them.
 
     Only a count and a hash of the pending file versions reach the driver.
-    Returns the committed table and the number of file versions loaded now.
+    Returns the committed table (empty if no file gave a row yet) and the number of file versions loaded now.
     """
     pending = ledger.pending(files)
     batch, n = LoadLedger.batch_id(pending)
     if n:
         ledger.write_batch(parse(pending), batch)
         ledger.commit(pending, batch)
-    return ledger.read(), n
+    table = ledger.read()
+    return parse(files.limit(0)) if table is None else table, n

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.sources.tables import read_if_written
+
 class Consumer:
     """A named consumer of an append-only table, its sink and its offset log."""
 
@@ -22,12 +24,8 @@ class Consumer:
         self.spark, self.name, self.sink, self.offsets, self.arrival = spark, name, sink, offsets, arrival
 
     def offset(self) -> int | None:
-        try:
-            row = (self.spark.read.parquet(self.offsets).where(F.col("consumer") == self.name)
-                   .agg(F.max("offset")).first())
-            return row[0]
-        except Exception:
-            return None
+        stored = read_if_written(self.spark, self.offsets)
+        return None if stored is None else stored.where(F.col("consumer") == self.name).agg(F.max("offset")).first()[0]
 
     def pending(self, source: DataFrame, upto: int | None = None) -> tuple[DataFrame, int | None]:
         """Rows after the stored offset, up to ``upto`` (default: the greatest arrival now)."""
@@ -39,23 +37,26 @@ class Consumer:
             cond = cond & (F.col(self.arrival) > F.lit(start))
         return source.where(cond), upto
 
-    def write(self, rows: DataFrame, upto: int) -> None:
+    @staticmethod
+    def _name(after: int | None, upto: int) -> str:
+        """A run's name: both its bounds, so that a restart with other bounds can't make a stopped run's rows visible."""
+        return f"after {after} to {int(upto)}"
+
+    def write(self, rows: DataFrame, upto: int, after: int | None) -> None:
         """Write one run's rows into its partition, replacing an earlier attempt of the same run."""
-        (rows.withColumn("_run", F.lit(int(upto))).write.mode("overwrite")
+        (rows.withColumn("_run", F.lit(self._name(after, upto))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_run").parquet(self.sink))
 
-    def commit(self, upto: int) -> None:
-        self.spark.createDataFrame([(self.name, int(upto))], "consumer string, offset bigint").withColumn(
+    def commit(self, upto: int, after: int | None) -> None:
+        self.spark.createDataFrame([(self.name, int(upto), self._name(after, upto))], "consumer string, offset bigint, run string").withColumn(
             "committed_at", F.current_timestamp()).write.mode("append").parquet(self.offsets)
 
     def read(self) -> DataFrame | None:
         """Sink rows of committed runs only."""
-        try:
-            sink = self.spark.read.parquet(self.sink)
-        except Exception:
+        sink, stored = read_if_written(self.spark, self.sink), read_if_written(self.spark, self.offsets)
+        if sink is None or stored is None:
             return None
-        runs = (self.spark.read.parquet(self.offsets).where(F.col("consumer") == self.name)
-                .select(F.col("offset").alias("_run")).distinct())
+        runs = stored.where(F.col("consumer") == self.name).select(F.col("run").alias("_run")).distinct()
         return sink.join(runs, "_run", "left_semi").drop("_run")
 
     def run(self, source: DataFrame, transform, upto: int | None = None, commit: bool = True,
@@ -80,10 +81,10 @@ class Consumer:
                 cond = cond & (F.col(self.arrival) > F.lit(lo))
             out = transform(source.where(cond))
             if not out.isEmpty():
-                self.write(out, hi)
+                self.write(out, hi, lo)
                 written += 1
             if commit:
-                self.commit(hi)
+                self.commit(hi, lo)
             lo = hi
         return written
 
