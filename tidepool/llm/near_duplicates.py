@@ -7,8 +7,9 @@ threshold is below a tolerance. The n-grams of the remaining pairs are compared.
 
 Pairs are tried in two goes. First each text meets only the first one of every
 band bucket that it is in, which joins large groups of near copies with one link
-for each text. Then all pairs of a bucket that are still in different classes
-are tried, so that no link between classes is missed.
+for each text. Then the texts of a bucket that are still in different classes are
+compared in blocks of bounded size, so that no link between classes is missed and
+only links leave a task.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tidepool.sources.tables import materialize
 BANDS, ROWS = 30, 5  # a pair at 0.8 shares no band with probability (1 - 0.8 ** 5) ** 30, about 7 in a million
 _VALUES = BANDS * ROWS
 _STEP = 25
+_BLOCK_ROWS, _BLOCK_BYTES = 1000, 16 << 20
 _random = np.random.default_rng(77)
 _XOR = _random.integers(0, 1 << 32, _VALUES, dtype=np.uint32)
 _FACTOR = _random.integers(0, 1 << 31, _VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -63,13 +65,14 @@ def _sign(n: int):
             for k in range(_VALUES if len(begin) else 0):
                 y = (x ^ _XOR[k]) * _FACTOR[k]
                 low[:, k] = np.minimum.reduceat(y ^ (y >> np.uint32(15)), begin)
+            low = low.astype(np.uint16)
             keys = np.full((len(begin), BANDS), 0x51ED27, np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(ROWS):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + low[:, k::ROWS])
             table = chunk.take(pa.array(text[begin]))
             yield pa.RecordBatch.from_arrays(
                 [*(table[c].combine_chunks() for c in ("id", "one", "two")),
-                 pa.array([r.tobytes() for r in low.astype(np.uint16)], pa.binary()),
+                 pa.array([r.tobytes() for r in low], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(begin) + 1, dtype=np.int32) * BANDS), pa.array(keys.view(np.int64).ravel()))],
                 ["id", "one", "two", "signature", "bands"])
 
@@ -91,18 +94,36 @@ def least_matches(threshold: float, tolerance: float) -> dict[int, int]:
     return found
 
 
+def _reaching(left: np.ndarray, right: np.ndarray, needed: dict[int, int]) -> np.ndarray:
+    """Indexes of the signature pairs that may still reach the threshold after each step of compared values."""
+    alive, matches = np.arange(len(right)), np.zeros(len(right), np.int64)
+    for n, least in needed.items():
+        matches[alive] += (left[alive, n - _STEP:n] == right[alive, n - _STEP:n]).sum(1)
+        alive = alive[matches[alive] >= least]
+    return alive
+
+
+def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, _VALUES)
+
+
+def _shingle_sets(texts: pa.Array | pa.ChunkedArray, n: int) -> list[np.ndarray]:
+    hashes, text = shingles(split_words(*utf8(texts)), n)
+    return [np.unique(x) for x in np.split(hashes, np.searchsorted(text, np.arange(1, len(texts))))]
+
+
+def _jaccard(x: np.ndarray, y: np.ndarray) -> float:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both / max(1, len(x) + len(y) - both)
+
+
 def _may_reach(threshold: float, tolerance: float):
     needed = least_matches(threshold, tolerance)
 
     @F.arrow_udf("boolean")
     def check(a: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, _VALUES) for x in (a, b))
-        alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
-        for n, least in needed.items():
-            matches[alive] += (left[alive, n - _STEP:n] == right[alive, n - _STEP:n]).sum(1)
-            alive = alive[matches[alive] >= least]
-        out = np.zeros(len(left), bool)
-        out[alive] = True
+        out = np.zeros(len(a), bool)
+        out[_reaching(_signatures(a), _signatures(b), needed)] = True
         return pa.array(out)
 
     return check
@@ -113,19 +134,62 @@ def _similarity(n: int):
     def jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
         for k in range(0, len(a), 200):
-            sides = []
-            for x in (a[k:k + 200], b[k:k + 200]):
-                hashes, text = shingles(split_words(*utf8(x)), n)
-                sides.append(np.split(hashes, np.searchsorted(text, np.arange(1, len(x)))))
-            for x, y in zip(*sides):
-                x, y = np.unique(x), np.unique(y)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                out.append(both / max(1, len(x) + len(y) - both))
+            out += map(_jaccard, _shingle_sets(a[k:k + 200], n), _shingle_sets(b[k:k + 200], n))
         return pa.array(out, pa.float64())
 
     return jaccard
 
 
+def _runs(batches, key: str):
+    """Tables of neighbouring rows with the same key."""
+    held = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)] if len(keys) else [0]
+        for begin, end in zip(edges, edges[1:]):
+            if held and held[-1][key][0].as_py() != keys[begin]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(begin, end - begin))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _link_blocks(n: int, threshold: float, tolerance: float):
+    """Map task over rows sorted by ``task``, which is one block of a bucket or two: links between different classes.
+
+    Texts that share several bands are compared in the first of them only.
+    """
+    needed = least_matches(threshold, tolerance)
+
+    def links(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        signature, ids = _signatures(rows["signature"]), rows["id"].to_numpy()
+        group, side, place = (rows[c].to_numpy() for c in ("class", "side", "place"))
+        one_block = side[0] < 0
+        left, right = [], []
+        for i in range(len(ids) - 1):
+            others = i + 1 + np.flatnonzero((group[i + 1:] != group[i]) & (one_block | (side[i + 1:] != side[i])))
+            others = others[_reaching(np.broadcast_to(signature[i], (len(others), _VALUES)), signature[others], needed)]
+            bands = (signature[others] == signature[i]).reshape(-1, BANDS, ROWS).all(2)
+            others = others[~bands[:, :place[i]].any(1)]
+            left.append(np.full(len(others), i))
+            right.append(others)
+        left, right = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (left, right))
+        used, at = np.unique(np.concatenate([left, right]), return_inverse=True)
+        sets = _shingle_sets(rows["text"].take(pa.array(used)), n) if len(used) else []
+        good = [k for k in range(len(left)) if _jaccard(sets[at[k]], sets[at[len(left) + k]]) >= threshold]
+        a, b = ids[left[good]] if good else [], ids[right[good]] if good else []
+        return np.minimum(a, b), np.maximum(a, b)
+
+    def run(batches):
+        for rows in _runs(batches, "task"):
+            a, b = links(rows)
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return run
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
                            n: int = 5, tolerance: float = 1e-6) -> DataFrame:
     """One row for each document: ``id``, ``class_id`` (the smallest id reachable by links), ``n_links``, ``kept``.
@@ -142,14 +206,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     signed = store(rows.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(_sign(n), _SIGNED), "signatures")
     equal = store(signed.groupBy("one", "two").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "texts")
     nodes = signed.join(equal.select(F.col("node").alias("id"), "one", "two"), ["id", "one", "two"], "left_semi")
-    bands = nodes.select("id", F.explode("bands").alias("band"))
+    bands = nodes.select("id", F.posexplode("bands").alias("place", "band"))
     buckets = bands.groupBy("band").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    met = store(bands.join(buckets, "band").select("band", "id", "centre"), "buckets")
+    met = store(bands.join(buckets, "band").select("band", "place", "id", "centre"), "buckets")
     inside = met.select("id").distinct()
     signatures = store(nodes.select("id", "signature").join(inside, "id", "left_semi"), "pair-signatures")
     texts = store(rows.select("id", "text", "one", "two").join(
         equal.select(F.col("node").alias("id"), "one", "two").join(inside, "id", "left_semi"), ["id", "one", "two"], "left_semi")
-        .select("id", "text"), "pair-texts")
+        .select("id", "text", F.octet_length("text").alias("bytes")), "pair-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         for what, value, keep in ((signatures, "signature", _may_reach(threshold, tolerance)("value_a", "value_b")),
@@ -160,14 +224,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     stars = store(linked(met.where("centre < id").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()), "stars")
     groups = store(connected_components(stars), "groups")
-    placed = met.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("class"))
+    placed = met.join(groups, "id", "left").select("band", "place", "id", F.coalesce("component", "id").alias("class"))
     apart = placed.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("band")
     open_ = store(placed.join(apart, "band", "left_semi"), "open")
-    left, right = (open_.select("band", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "class"))) for s in ("a", "b"))
-    pairs = left.join(right, "band").where("id_a < id_b AND class_a <> class_b").select(
-        F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    tried = met.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    links = store(stars.union(linked(pairs.join(tried, ["a", "b"], "left_anti"))), "links")
+    most = F.greatest(F.count(F.lit(1)) / _BLOCK_ROWS, F.sum("bytes") / _BLOCK_BYTES, F.lit(1))
+    blocks = open_.join(texts.select("id", "bytes"), "id").groupBy("band").agg(F.ceil(most).alias("blocks"))
+    own = open_.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    each = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    tasks = each.join(signatures, "id").join(texts, "id").select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "place", "id", "class",
+                              F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"), "signature", "text")
+    between = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_link_blocks(n, threshold, tolerance), "a bigint, b bigint")
+    links = store(stars.union(between.distinct()), "links")
     classes = connected_components(links)
     counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     found = (equal.join(counts, "node", "left").join(classes.withColumnRenamed("id", "node"), "node", "left")
