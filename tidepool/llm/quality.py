@@ -163,6 +163,7 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 
     A labelled document is good if its ``quality`` is 1 and its ``toxic`` is not. The site is the document's source and the
     section its language there. Columns of ``docs`` that have the name of a new column are replaced.
+    With too few labels (some 90, say) no feature stands out from chance, and documents are not told apart by their text.
     """
     spark = docs.sparkSession
     known = labels.where("quality IS NOT NULL").select(F.col("doc_id").alias("_id"), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
