@@ -2,6 +2,7 @@
 
 import random
 
+from tidepool.llm import near_duplicates
 from tidepool.llm.near_duplicates import least_matches, near_duplicate_classes
 
 
@@ -38,6 +39,23 @@ def test_equals_all_pairs(spark):
     assert all((r.n_links > 0) == (sum(c == r.class_id for c in want.values()) > 1) for r in got)
 
 
+def test_links_are_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_ROWS", 40)  # several blocks for a class
+    rnd = random.Random(5)
+    rows = []
+    for group, size in enumerate((150, 20, 3, 2)):
+        base = [f"g{group}w{k}" for k in range(120)]
+        for _ in range(size):  # made-up near copies: up to three words of the group's text replaced
+            words = list(base)
+            for _ in range(rnd.randint(0, 3)):
+                words[rnd.randrange(120)] = f"x{rnd.randrange(10 ** 6)}"
+            rows.append((len(rows), " ".join(words)))
+    sets = [grams(t) for _, t in rows]
+    want = {i: sum(len(a & b) >= .8 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert {r.id: r.n_links for r in got} == want
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")], "doc_id bigint, text string")
     got = sorted(map(tuple, near_duplicate_classes(df).collect()), key=str)

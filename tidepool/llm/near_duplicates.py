@@ -7,9 +7,10 @@ threshold is below a tolerance. The n-grams of the remaining pairs are compared.
 
 Pairs are tried in two goes. First each text meets only the first one of every
 band bucket that it is in, which joins large groups of near copies with one link
-for each text. Then the texts of a bucket that are still in different classes are
-compared in blocks of bounded size, so that no link between classes is missed and
-only links leave a task.
+for each text. Then all texts of a class are compared with each other, and so are
+the texts of a bucket that are still in different classes. This is done in blocks
+of bounded size; what leaves a task is one row for each linked text, with its
+number of links there, and not the pairs.
 """
 
 from __future__ import annotations
@@ -117,6 +118,34 @@ def _jaccard(x: np.ndarray, y: np.ndarray) -> float:
     return both / max(1, len(x) + len(y) - both)
 
 
+def _in_common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, columns: int = 4096) -> np.ndarray:
+    """How many n-grams each of the sets ``left`` shares with each of the sets ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = n[column] > 1
+    owner, column = owner[shared], (np.cumsum(n > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(left), len(right)))
+    for begin in range(0, int((n > 1).sum()), columns):
+        own = slice(*np.searchsorted(column, [begin, begin + columns]))
+        has = np.zeros((len(sets), min(columns, int(column[-1]) + 1 - begin)), np.float32)
+        has[owner[own], column[own] - begin] = 1
+        total += has[left] @ has[right].T
+    return total
+
+
+def _lowest_reachable(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each id the smallest one that links lead to."""
+    low, before = ids.copy(), None
+    while before is None or (low != before).any():
+        before = low.copy()
+        least = np.minimum(low[left], low[right])
+        np.minimum.at(low, left, least)
+        np.minimum.at(low, right, least)
+    return low
+
+
 def _may_reach(threshold: float, tolerance: float):
     needed = least_matches(threshold, tolerance)
 
@@ -156,36 +185,54 @@ def _runs(batches, key: str):
 
 
 def _link_blocks(n: int, threshold: float, tolerance: float):
-    """Map task over rows sorted by ``task``, which is one block of a bucket or two: links between different classes.
+    """Map task over rows sorted by ``task`` and ``side``: the links of one block, or those between two.
 
-    Texts that share several bands are compared in the first of them only.
+    Texts with the same ``apart`` are not compared, and texts that share several bands in the first of them only.
+    Each linked text gets the number of documents it is linked to, and the smallest id that the links lead to.
     """
     needed = least_matches(threshold, tolerance)
 
     def links(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         signature, ids = _signatures(rows["signature"]), rows["id"].to_numpy()
-        group, side, place = (rows[c].to_numpy() for c in ("class", "side", "place"))
-        one_block = side[0] < 0
-        left, right = [], []
-        for i in range(len(ids) - 1):
-            others = i + 1 + np.flatnonzero((group[i + 1:] != group[i]) & (one_block | (side[i + 1:] != side[i])))
+        group, side, place = (rows[c].to_numpy() for c in ("apart", "side", "place"))
+        ends = len(ids) if side[0] < 0 else int(np.searchsorted(side, side[0], "right"))  # of the texts on the left
+        begins = 0 if side[0] < 0 else ends
+        near = np.zeros((ends, len(ids) - begins), bool)
+        for i in range(ends):
+            first = max(i + 1, begins)
+            others = first + np.flatnonzero(group[first:] != group[i])
             others = others[_reaching(np.broadcast_to(signature[i], (len(others), _VALUES)), signature[others], needed)]
-            bands = (signature[others] == signature[i]).reshape(-1, BANDS, ROWS).all(2)
-            others = others[~bands[:, :place[i]].any(1)]
-            left.append(np.full(len(others), i))
-            right.append(others)
-        left, right = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (left, right))
-        used, at = np.unique(np.concatenate([left, right]), return_inverse=True)
-        sets = _shingle_sets(rows["text"].take(pa.array(used)), n) if len(used) else []
-        good = [k for k in range(len(left)) if _jaccard(sets[at[k]], sets[at[len(left) + k]]) >= threshold]
-        a, b = ids[left[good]] if good else [], ids[right[good]] if good else []
-        return np.minimum(a, b), np.maximum(a, b)
+            if place[i]:
+                bands = (signature[others] == signature[i]).reshape(-1, BANDS, ROWS).all(2)
+                others = others[~bands[:, :place[i]].any(1)]
+            near[i, others - begins] = True
+        left, right = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+        if not len(left):
+            return left, right
+        used = np.union1d(left, right + begins)
+        sets = _shingle_sets(rows["text"].take(pa.array(used)), n)
+        size = np.array([len(x) for x in sets], np.float64)
+        x, y = np.searchsorted(used, left), np.searchsorted(used, right + begins)
+        both = _in_common(sets, x, y)
+        both /= np.maximum(1, size[x][:, None] + size[y] - both)
+        row, column = np.nonzero(near[np.ix_(left, right)] & (both >= threshold))
+        left, right = left[row], right[column] + begins
+        if len(np.unique(ids)) < len(ids):  # repeated rows of an id
+            pairs = np.sort(np.stack([ids[left], ids[right]]), 0)
+            once = np.unique(pairs, axis=1, return_index=True)[1]
+            left, right = left[once], right[once]
+        return left, right
 
     def run(batches):
         for rows in _runs(batches, "task"):
-            a, b = links(rows)
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            left, right = links(rows)
+            if len(left):
+                ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+                count = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+                own = np.flatnonzero(count)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[own], pa.int64()), pa.array(_lowest_reachable(ids, left, right)[own], pa.int64()),
+                     pa.array(count[own].astype(np.int64))], ["a", "b", "links"])
 
     return run
 
@@ -195,9 +242,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """One row for each document: ``id``, ``class_id`` (the smallest id reachable by links), ``n_links``, ``kept``.
 
     Two texts are linked if the Jaccard similarity of their sets of n-word runs is at least ``threshold``; a text of
-    fewer words is one run. ``n_links`` counts equal copies and the links that were compared to find the classes; links
-    inside a class that its other links already join are not looked up. A text that is null or has no words has no
-    links. A row without id is its own class, with a null ``class_id``. Rows with the same id are one node.
+    fewer words is one run. ``n_links`` counts all other documents that a document's text is linked or equal to. A text
+    that is null or has no words has no links. A row without id is its own class, with a null ``class_id``. Rows with the same id are one node.
     """
     spark = docs.sparkSession
     store = lambda df, what: materialize(df, new_work_dir(spark, f"near-{what}"))
@@ -212,8 +258,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     inside = met.select("id").distinct()
     signatures = store(nodes.select("id", "signature").join(inside, "id", "left_semi"), "pair-signatures")
     texts = store(rows.select("id", "text", "one", "two").join(
-        equal.select(F.col("node").alias("id"), "one", "two").join(inside, "id", "left_semi"), ["id", "one", "two"], "left_semi")
-        .select("id", "text", F.octet_length("text").alias("bytes")), "pair-texts")
+        equal.select(F.col("node").alias("id"), "one", "two", "copies").join(inside, "id", "left_semi"), ["id", "one", "two"])
+        .select("id", "text", "copies", F.octet_length("text").alias("bytes")), "pair-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         for what, value, keep in ((signatures, "signature", _may_reach(threshold, tolerance)("value_a", "value_b")),
@@ -225,18 +271,21 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     stars = store(linked(met.where("centre < id").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()), "stars")
     groups = store(connected_components(stars), "groups")
     placed = met.join(groups, "id", "left").select("band", "place", "id", F.coalesce("component", "id").alias("class"))
-    apart = placed.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("band")
-    open_ = store(placed.join(apart, "band", "left_semi"), "open")
+    mixed = placed.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("band")
+    between = placed.join(mixed, "band", "left_semi").select("band", "place", "id", F.col("class").alias("apart"))
+    within = groups.select(F.xxhash64("component", F.lit("class")).alias("band"), F.lit(0).alias("place"), "id", F.col("id").alias("apart"))
+    open_ = store(between.union(within), "open")
     most = F.greatest(F.count(F.lit(1)) / _BLOCK_ROWS, F.sum("bytes") / _BLOCK_BYTES, F.lit(1))
     blocks = open_.join(texts.select("id", "bytes"), "id").groupBy("band").agg(F.ceil(most).alias("blocks"))
     own = open_.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
     each = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    tasks = each.join(signatures, "id").join(texts, "id").select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "place", "id", "class",
-                              F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"), "signature", "text")
-    between = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_link_blocks(n, threshold, tolerance), "a bigint, b bigint")
-    links = store(stars.union(between.distinct()), "links")
-    classes = connected_components(links)
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    tasks = each.join(signatures, "id").join(texts, "id").select(
+        F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "place", "id", "apart",
+        F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"), "signature", "text", "copies")
+    links = store(tasks.repartition("task").sortWithinPartitions("task", "side").mapInArrow(
+        _link_blocks(n, threshold, tolerance), "a bigint, b bigint, links bigint"), "links")
+    classes = connected_components(stars.union(links.select("a", "b")))
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     found = (equal.join(counts, "node", "left").join(classes.withColumnRenamed("id", "node"), "node", "left")
              .select("one", "two", F.coalesce("component", "node").alias("_class"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links")))
