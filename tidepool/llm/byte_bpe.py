@@ -9,7 +9,7 @@ heap of candidate pairs over a doubly linked list of byte pieces.
 from __future__ import annotations
 
 import base64
-import hashlib
+import gc
 import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -33,8 +33,8 @@ _CACHED_RUNS = 1 << 18
 
 
 def _halves(key: bytes) -> tuple[int, int, int]:
-    h = int.from_bytes(hashlib.blake2b(key, digest_size=12).digest(), "little")
-    return h & 0xFFFFFFFF, (h >> 32) & 0xFFFFFFFF, h >> 64
+    h = hash(key) & 0xFFFFFFFFFFFFFFFF  # each process builds its own table
+    return h & 0xFFFFFFFF, (h >> 16) & 0xFFFFFFFF, h >> 32
 
 
 class PerfectHash:
@@ -166,7 +166,11 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col: str
     @F.arrow_udf("array<int>")
     def ids(text: pa.Array) -> pa.Array:
         codec = _codec(lines.value)
-        rows = [np.array(codec.encode(x.as_py() or ""), np.int32) for x in text]
+        gc.disable()  # the loop makes no cycles, and the collector would look through all kept ids again and again
+        try:
+            rows = [np.array(codec.encode(x.as_py() or ""), np.int32) for x in text]
+        finally:
+            gc.enable()
         ends = np.cumsum([0] + [len(x) for x in rows])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
 

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.text_arrays import SPACES, Words, split_words, text_chunks, utf8, windows
+from tidepool.session import new_work_dir
+from tidepool.sources.tables import materialize
 
 WORD_BITS = 18
 _MARKS = 1 << WORD_BITS
@@ -26,6 +28,7 @@ _bytes = np.arange(256)
 _UPPER, _LOWER = (_bytes >= 65) & (_bytes <= 90), (_bytes >= 97) & (_bytes <= 122)
 _LETTER = _UPPER | _LOWER | (_bytes >= 128) | ((_bytes >= 48) & (_bytes <= 57))
 _TEXT_BYTES = 4 << 20
+_BROADCAST_ROWS = 200_000
 
 
 def _shape(data: np.ndarray, offsets: np.ndarray, words: Words) -> list[np.ndarray]:
@@ -142,7 +145,8 @@ def _shrunk(level: DataFrame, above: str, name: str) -> DataFrame:
 def posterior(scored: DataFrame, site: Column, section: Column, evidence_col: str = "evidence") -> DataFrame:
     """Add ``site_rate``, ``section_rate`` and ``quality``, the posterior probability that a document is good.
 
-    Documents without a site, or without a section, form a group of their own.
+    Documents without a site, or without a section, form a group of their own. ``scored`` is read more than once, so
+    pass a stored table.
     """
     odds = lambda p: F.log(p / (1 - p))
     rows = scored.withColumns({"_site": F.coalesce(site.cast("string"), F.lit("")), "_section": F.coalesce(section.cast("string"), F.lit("")),
@@ -153,21 +157,29 @@ def posterior(scored: DataFrame, site: Column, section: Column, evidence_col: st
     sites = _shrunk(sections.groupBy("_site").agg(F.sum("p").alias("p"), F.sum("n").alias("n")).withColumn("above", F.lit(mean)),
                     "above", "site_rate").select("_site", "site_rate")
     rates = _shrunk(sections.join(sites, "_site"), "site_rate", "section_rate").select("_site", "_section", "site_rate", "section_rate")
+    rates = materialize(rates, new_work_dir(scored.sparkSession, "section-rates"))
+    if rates.count() <= _BROADCAST_ROWS:  # so that texts don't move to a common site
+        rates = F.broadcast(rates)
     return (rows.drop("site_rate", "section_rate").join(rates, ["_site", "_section"])
             .withColumn("quality", 1 / (1 + F.exp(-(F.col(evidence_col) + odds(F.col("section_rate")) - odds(F.lit(mean))))))
             .drop("_site", "_section", "_p"))
 
 
-def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_rows: int = 12_000) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_rows: int = 12_000,
+             keep_text: bool = True) -> DataFrame:
     """Add ``evidence``, ``site_rate``, ``section_rate`` and ``quality`` to documents with ``source`` and ``lang``.
 
     A labelled document is good if its ``quality`` is 1 and its ``toxic`` is not. The site is the document's source and the
     section its language there. Columns of ``docs`` that have the name of a new column are replaced.
     With too few labels (some 90, say) no feature stands out from chance, and documents are not told apart by their text.
+    The documents are stored with their evidence, so that each text is scored once; without ``keep_text`` the texts are
+    left out. Of a document that is labelled twice, each label counts.
     """
     spark = docs.sparkSession
     known = labels.where("quality IS NOT NULL").select(F.col("doc_id").alias("_id"), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
     share = min(1.0, most_rows / max(1, known.count()))
     taken = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * most_rows)
     model = train(docs.join(F.broadcast(taken), docs[id_col] == F.col("_id")), text_col, "good", most_rows)  # most_rows ids, about
-    return posterior(docs.withColumn("evidence", evidence(F.col(text_col), model, spark)), F.col("source"), F.col("lang"))
+    scored = docs.withColumn("evidence", evidence(F.col(text_col), model, spark))
+    stored = materialize(scored if keep_text else scored.drop(text_col), new_work_dir(spark, "document-evidence"))
+    return posterior(stored, F.col("source"), F.col("lang"))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import (byte_bpe, chat_views, decontamination, embedding_dedup, language_id, language_model, near_duplicates,
-                          quality, sharding, substring_dedup)
-from tidepool.sources.tables import read_table
+                          quality, sharding, source_mixing, substring_dedup, target_resampling, token_alignment)
+from tidepool.session import new_work_dir
+from tidepool.sources.tables import materialize, read_table
 
 
 def _remainder(n: int):
@@ -57,7 +58,8 @@ def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None =
     """Token counts and digests of the ids and of the decoded bytes of every document."""
     rank_file = rank_file or default_rank_file()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    both = byte_bpe.decode(byte_bpe.encode(docs, rank_file), rank_file)
+    tokens = materialize(byte_bpe.encode(docs, rank_file).drop("text"), new_work_dir(spark, "document-tokens"))
+    both = byte_bpe.decode(tokens, rank_file)
     return both.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
                        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -79,7 +81,7 @@ def conversation_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posterior quality of every document, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
-    found = quality.classify(docs, read_table(spark, data_dir, "labels"))
+    found = quality.classify(docs, read_table(spark, data_dir, "labels"), keep_text=False)
     return found.select("doc_id", "evidence", "site_rate", "section_rate", "quality", (F.col("quality") >= 0.5).alias("kept"))
 
 
@@ -100,3 +102,31 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return language_model.score(docs, docs.where("NOT held_out"))
+
+
+def document_token_links(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary align in every document, and how common its links are."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                  os.path.join(folder, "piece_bpe_32k.model"))
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(_sha256(F.col("groups")))).drop("groups")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by how much their words and word runs are those of the benchmark texts."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weighed = materialize(target_resampling.weigh(docs, read_table(spark, data_dir, "benchmark")).drop("text"),
+                          new_work_dir(spark, "target-weights"))
+    return target_resampling.draw(weighed, 5).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_mixed_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that is half as large again as the corpus, its sources weighing 3, 1 and 2."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    packed = materialize(source_mixing.pack(docs, (3, 1, 2), 1.5).drop("text"), new_work_dir(spark, "packed-documents"))
+    taken = source_mixing.mix(packed).groupBy("source", "first_word").agg(F.sum("n_words").alias("taken"))
+    taken = taken.select(F.col("source").alias("_source"), F.col("first_word").alias("_word"), "taken")
+    # A source's word belongs to one document; those without words share their place with the next.
+    place = F.when(F.col("size") > 0, F.col("first_word"))
+    return packed.join(taken, F.col("source").eqNullSafe(F.col("_source")) & (place == F.col("_word")), "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
