@@ -108,8 +108,9 @@ def document_token_links(spark: SparkSession, data_dir: str, folder: str | None
     """How the tokens of a byte-level and a piece vocabulary align in every document, and how common its links are."""
     folder = folder or os.environ["TOKENIZER_DIR"]
     found = token_alignment.align(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
-                                  os.path.join(folder, "piece_bpe_32k.model"))
-    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(_sha256(F.col("groups")))).drop("groups")
+                                  os.path.join(folder, "piece_bpe_32k.model"),
+                                  keep=lambda groups: F.when(groups == "", "").otherwise(_sha256(groups)))
+    return found.withColumnRenamed("groups", "groups_sha256")
 
 
 def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

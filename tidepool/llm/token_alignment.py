@@ -11,15 +11,17 @@ documents through the same bitmaps.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -28,10 +30,11 @@ from tidepool.llm.text_arrays import text_chunks
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import materialize
 
-BLOCK_BYTES = 8 << 20  # text of a block; a longer text has its own
+BLOCK_BYTES = 4 << 20  # text of a block; a longer text has its own
 _BLOCK_DOCS = 4096
 _ID_BITS = 19
 _CACHED_UNITS = 1 << 18
+_BATCH_UNITS = 1 << 13  # encoded at a time, since the tokenizers' own results are large
 _SEGMENT = 4 << 20
 
 # Both tokenizers start a token at a space after one of these characters, none of which is white space. What lies
@@ -94,9 +97,15 @@ class Aligner:
 
     def learn(self) -> None:
         """Align the units that were numbered since the last call."""
-        new = list(islice(self.units, len(self.text), None))
-        if not new:
-            return
+        units = islice(self.units, len(self.text), None)
+        gc.disable()  # no cycles are made, and the collector would look through all results again and again
+        try:
+            while new := list(islice(units, _BATCH_UNITS)):
+                self._learn(new)
+        finally:
+            gc.enable()
+
+    def _learn(self, new: list[str]) -> None:
         a_ids = [x.ids for x in self.a.encode_batch([f" {x}" for x in new], add_special_tokens=False)]
         b_ids = self.b.encode(new, num_threads=1)
         good = np.zeros(len(new), bool)
@@ -204,13 +213,15 @@ def _align_block(texts: list[str | None], aligner: Aligner) -> tuple[dict, dict]
     return found, _index(doc, unit, aligner)
 
 
-def align(docs: DataFrame, byte_level_json: str, piece_model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def align(docs: DataFrame, byte_level_json: str, piece_model: str, id_col: str = "doc_id", text_col: str = "text",
+          keep: Callable[[Column], Column] = lambda groups: groups) -> DataFrame:
     """Aligned tokens of every document, and how common its aligned pairs are in all of ``docs``.
 
     ``byte_level_json`` is the file of a byte-level tokenizer (A), ``piece_model`` that of a piece model with byte
     fallback (B). One row per row of ``docs``: ``id_col``; ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, the numbers of
     tokens, groups and links; ``n_best``, the links whose pair no other pair with this id of A exceeds in documents;
-    ``count_sum``, the sum of the document counts over the links; ``groups``, the ids as ``a1,a2|b1;a3|b2``.
+    ``count_sum``, the sum of the document counts over the links; ``groups``, the ids as ``a1,a2|b1;a3|b2``, or what ``keep`` makes of
+    this text before it is stored.
 
     Null and empty texts, and texts that a tokenizer changes, have no tokens: zeros and an empty ``groups``. Rows that
     share an id are documents of their own. Other columns of ``docs`` are left out, so that no names can clash.
@@ -239,8 +250,8 @@ def align(docs: DataFrame, byte_level_json: str, piece_model: str, id_col: str =
                     yield from table.to_batches(max_chunksize=1 << 14)
                 block += 1
 
-    stored = materialize(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(blocks, schema),
-                         new_work_dir(spark, "aligned-pairs"))
+    aligned = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(blocks, schema)
+    stored = materialize(aligned.withColumn("groups", F.when(F.col("doc").isNotNull(), keep(F.col("groups")))), new_work_dir(spark, "aligned-pairs"))
     index = stored.where("a IS NOT NULL")
     counts = index.groupBy("a", "b").agg(F.sum("docs").alias("count"))
     highest = counts.groupBy("a").agg(F.max("count").alias("most"))
