@@ -15,8 +15,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import new_work_dir
+from tidepool.sources.tables import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
-_GROUP_ROWS = 1 << 19
+_GROUP_ROWS = 1 << 13
 _ROUNDS = 32
 
 
@@ -53,16 +56,16 @@ def pack(docs: DataFrame, weights: Sequence[float] = (1,), share: float = 1.0, m
     """
     spark, names = docs.sparkSession, ["size", "first_word", "source_size", "target"]
     rows = docs.drop(*names).withColumn("size", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint"))
-    counts = rows.groupBy(F.col(source_col).alias("_source")).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
+    # Rows of a source are counted in groups by id hash, so that no task holds a whole source.
+    rows = rows.withColumn("_group", F.pmod(F.xxhash64(id_col), F.lit(1 + docs.count() // _GROUP_ROWS)))
+    starts = materialize(rows.groupBy(F.col(source_col).alias("_source"), F.col("_group").alias("_of")).agg(F.sum("size").alias("_size")),
+                         new_work_dir(spark, "source-groups"))
+    counts = starts.groupBy("_source").agg(F.sum("_size").alias("size")).collect()
     counts = sorted(counts, key=lambda r: (r["_source"] is None, r["_source"] or ""))
     sizes = [r["size"] for r in counts]
     targets = source_targets(sizes, [weights[k % len(weights)] for k in range(len(sizes))], share, most_times)
     wanted = spark.createDataFrame([(r["_source"], r["size"], t) for r, t in zip(counts, targets)],
                                    "_source string, source_size bigint, target double")
-    # Rows of a source are counted in groups by id hash, so that no task holds a whole source.
-    groups = 1 + sum(r["rows"] for r in counts) // _GROUP_ROWS
-    rows = rows.withColumn("_group", F.pmod(F.xxhash64(id_col), F.lit(groups)))
-    starts = rows.groupBy(F.col(source_col).alias("_source"), F.col("_group").alias("_of")).agg(F.sum("size").alias("_size"))
     starts = starts.withColumn("_start", F.sum("_size").over(Window.partitionBy("_source").orderBy("_of")) - F.col("_size"))
     starts = starts.join(wanted.withColumnRenamed("_source", "_name"), F.col("_source").eqNullSafe(F.col("_name"))).drop("_name", "_size")
     before = F.sum("size").over(Window.partitionBy(source_col, "_group").orderBy(id_col, F.xxhash64(text_col))
