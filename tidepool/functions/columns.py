@@ -60,3 +60,16 @@ def digits_prefix(column: Column, prefix: str, max_digits: int = 19) -> Column:
         cond = (column >= F.lit(lo)) & (column <= F.lit(min(hi - 1, 2 ** 63 - 1)))
         ranges = cond if ranges is None else ranges | cond
     return ranges & column.cast("string").startswith(prefix)
+
+
+def parse_mail_time(text: Column) -> tuple[Column, Column]:
+    """A time such as ``THU, 01 FEB 2024 00:00:00 +0300``, as (UTC time, time on the writer's clock), both without zone.
+
+    The weekday is ignored, even a wrong one; text of another form gives null. Neither depends on the session's zone.
+    """
+    parts = lambda k: F.regexp_extract(text, r"^\s*(?:[A-Za-z]+,\s*)?(\d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2}) ([+-])(\d{2})(\d{2})\s*$", k)
+    local = F.try_to_timestamp(F.concat(F.nullif(parts(1), F.lit("")), F.lit(" +0000")), F.lit("d MMM yyyy HH:mm:ss xx"))
+    seconds = F.unix_seconds(local)
+    offset = F.when(parts(2) == "-", -1).otherwise(1) * (parts(3).try_cast("int") * 3600 + parts(4).try_cast("int") * 60)
+    clock = lambda s: F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=s.cast("decimal(18,6)"))
+    return clock(seconds - offset), clock(seconds)

@@ -17,6 +17,16 @@ from tidepool.session import checkpoint_root
 _LOW_BITS = (1 << 33) - 1
 
 
+def sorted_ranges(df: DataFrame, order: list[Column], name: str = "_range") -> DataFrame:
+    """The rows dealt into ranges of ``order``, with the number of their range.
+
+    A window over the range and a key sees a key's rows in order, and a key with very many rows is in several ranges.
+    The result is checkpointed, so that a row never changes its range.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()).checkpoint()
+
+
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order``; the order must be total (break ties)."""
     ids = (df.repartitionByRange(*order).sortWithinPartitions(*order)
