@@ -17,6 +17,7 @@ from tidepool.functions.columns import hash_fraction, run_clock
 from tidepool.operators import governance as gov
 from tidepool.session import new_work_dir
 from tidepool.sources import csv_files, json_files
+from tidepool.sources.evolving import EvolvingTable
 from tidepool.sources.ledger import LoadLedger, load_files
 from tidepool.sources.staged import FILE_KEY, file_inventory, select_files
 from tidepool.sources.tables import read_if_written, read_table
@@ -50,8 +51,11 @@ def _with_all_columns(df: DataFrame, columns: list[str], types: dict[str, str])
 
 
 def load_accounts(spark: SparkSession, staged: DataFrame, target: str, ledger_path: str,
-                  on_error: str = "skip_file") -> tuple[DataFrame, int]:
-    """Append new account file versions to the accounts table; returns (table, files loaded)."""
+                  on_error: str = "skip_file", after_commit=None) -> tuple[DataFrame, int]:
+    """Append new account file versions to the accounts table; returns (table, files loaded).
+
+    ``after_commit`` gets the versions just committed, so that a caller can remove their files.
+    """
     json_files.ensure_json_conf(spark)
     files = select_files(staged, "accounts", JSON_PATTERN)
     ledger = LoadLedger(spark, target, ledger_path)
@@ -65,7 +69,7 @@ def load_accounts(spark: SparkSession, staged: DataFrame, target: str, ledger_pa
         rows = json_files.load_typed(pending, json_files.ACCOUNT_COLUMNS, on_error)
         return rows.drop(*[c for c in optional if c not in present])
 
-    table, n = load_files(ledger, files, parse)
+    table, n = load_files(ledger, files, parse, after_commit)
     types = {c.name: c.data_type for c in json_files.ACCOUNT_COLUMNS}
     if table is None:
         table = spark.createDataFrame([], ", ".join(f"{k} {v}" for k, v in types.items())
@@ -82,6 +86,23 @@ def account_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def load_evolving_stages(spark: SparkSession, staged: DataFrame, root: str, after_commit=None) -> dict[str, EvolvingTable]:
+    """Load the new JSON files of each stage into the stage's table, which gets a column for every new field."""
+    tables = {stage: EvolvingTable(spark, f"{root}/{stage}") for stage in ("accounts", "depositors")}
+    for stage, table in tables.items():
+        table.load(select_files(staged, stage, JSON_PATTERN), after_commit)
+    return tables
+
+
+def stage_json_evolving_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all staged JSON files, and again, which adds nothing; every value of both tables, with its column's age."""
+    root = new_work_dir(spark, "evolving_stages")
+    for _ in range(2):
+        tables = load_evolving_stages(spark, _staged(spark, data_dir), root)
+    return gov.union_roles([table.values().select(F.lit(stage).alias("stage"), "*") for stage, table in tables.items()]).select(
+        "stage", *FILE_KEY, "file_row_number", "column_name", "value", "column_since")
+
+
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file audit of one JSON account load: parsed, loaded, rejected, status."""
     files = account_files(spark, data_dir)

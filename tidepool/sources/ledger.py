@@ -63,6 +63,10 @@ class LoadLedger:
         files.select(*FILE_KEY, F.lit(batch_id).alias("batch_id"),
                      F.current_timestamp().alias("loaded_at")).write.mode("append").parquet(self.ledger_path)
 
+    def committed(self, batch_id: str) -> DataFrame:
+        """The file versions that one load took in."""
+        return self.entries().where(F.col("batch_id") == batch_id).select(*FILE_KEY)
+
     def read(self, keep_batch: bool = False) -> DataFrame:
         """Rows of committed batches (with their ``_batch`` id when asked)."""
         data = read_if_written(self.spark, self.target_path, mergeSchema="true")
@@ -73,9 +77,10 @@ class LoadLedger:
         return rows if keep_batch else rows.drop("_batch")
 
 
-def load_files(ledger: LoadLedger, files: DataFrame, parse) -> tuple[DataFrame, int]:
+def load_files(ledger: LoadLedger, files: DataFrame, parse, after_commit=None) -> tuple[DataFrame, int]:
     """Load pending file versions with ``parse(files) -> rows`` and commit them.
 
+    ``after_commit(versions)``, if given, gets the versions that were just committed, for example to remove the files.
     Only a count and a hash of the pending file versions reach the driver.
     Returns the committed table (empty if no file gave a row yet) and the number of file versions loaded now.
     """
@@ -84,5 +89,7 @@ def load_files(ledger: LoadLedger, files: DataFrame, parse) -> tuple[DataFrame,
     if n:
         ledger.write_batch(parse(pending), batch)
         ledger.commit(pending, batch)
+        if after_commit:
+            after_commit(ledger.committed(batch))
     table = ledger.read()
     return parse(files.limit(0)) if table is None else table, n
