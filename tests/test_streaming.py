@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidepool.operators.changes import apply_changes
 from tidepool.plans import stream_jobs
 from tidepool.sources import csv_files
 from tidepool.streaming.feeds import Consumer, consumed_changes
 from tidepool.streaming.file_ingest import land_files
-from tidepool.streaming.merge import CurrentTable
+from tidepool.streaming.merge import CurrentTable, daily_revenue
 
 LOG = ("order_id bigint, op string, seq bigint, statement_id bigint, changed_at timestamp_ntz, batch_id bigint, "
        "customer_id string, mfg_plant_id string, order_date timestamp_ntz, order_status string, product_id string, "
@@ -43,15 +45,14 @@ def test_consumer_crash_between_write_and_commit(spark, sf001, tmp_path):
 
 
 def test_current_table_ignores_older_late_change(spark, tmp_path):
-    table = CurrentTable(spark, str(tmp_path / "cur"), "order_id", stream_jobs.ORDER_COLUMNS[1:], buckets=4)
+    table = CurrentTable(spark, str(tmp_path / "cur"), "order_id", stream_jobs.ORDER_COLUMNS[1:], compact_after=2)
     base = spark.createDataFrame([(1, "c", "1001", T, "New", "p", 1, None, None)], ORDERS)
     table.initialize(base)
     table.merge(spark.createDataFrame([_change(1, "UPDATE", 5, 5, 1, "Later"), _change(2, "INSERT", 6, 1, 1)],
-                                      LOG), str(tmp_path / "s1"))
+                                      LOG))
     table.merge(spark.createDataFrame([_change(1, "UPDATE", 3, 2, 2, "Older"), _change(2, "DELETE", 7, 3, 2)],
-                                      LOG), str(tmp_path / "s2"))
-    table.merge(spark.createDataFrame([_change(2, "INSERT", 4, 2, 3, "Stale")], LOG),
-                str(tmp_path / "s3"))
+                                      LOG))
+    table.merge(spark.createDataFrame([_change(2, "INSERT", 4, 2, 3, "Stale")], LOG))
     got = {r["order_id"]: r["order_status"] for r in table.read().collect()}
     assert got == {1: "Later"}
 
@@ -88,18 +89,39 @@ def test_bronze_to_silver_reruns_change_nothing(spark, sf001, tmp_path):
 
 
 def test_daily_partials_equal_a_full_recompute(spark, sf001, tmp_path):
-    from tidepool.streaming.merge import daily_revenue
-    table = CurrentTable(spark, str(tmp_path / "cur"), "order_id", stream_jobs.ORDER_COLUMNS[1:], buckets=8,
-                         daily_path=str(tmp_path / "daily"))
+    table = CurrentTable(spark, str(tmp_path / "cur"), "order_id", stream_jobs.ORDER_COLUMNS[1:], with_daily=True,
+                         compact_after=3)
     table.initialize(spark.read.parquet(f"{sf001}/plant_orders.parquet"))
     changes = spark.read.parquet(f"{sf001}/order_changes.parquet")
     for lo, hi in ((0, 1000), (1000, 3000), (3000, 10 ** 6), (0, 500)):       # the last batch is a replay
-        table.merge(changes.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi)), str(tmp_path / f"s{lo}"))
+        table.merge(changes.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi)))
     full = daily_revenue(table.read())
     inc = table.daily()
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0 and inc.count() > 0
 
 
+@pytest.mark.parametrize("step", ["_commit", "_daily_sums", "compact"])
+def test_stop_during_a_merge_loses_nothing(spark, sf001, tmp_path, monkeypatch, step):
+    base, changes = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("plant_orders", "order_changes"))
+    table = CurrentTable(spark, str(tmp_path / "cur"), "order_id", stream_jobs.ORDER_COLUMNS[1:], with_daily=True, compact_after=1)
+    table.initialize(base)
+    written = {f: f.stat().st_mtime_ns for f in tmp_path.glob("cur/base-0/*")}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(table, step, stop)
+        with pytest.raises(RuntimeError):
+            table.merge(changes)
+    rows = lambda df: sorted(map(str, df.collect()))
+    if step != "compact":
+        assert rows(table.read()) == rows(base.select(*table.read().columns))
+    table.merge(changes)  # the batch comes again
+    assert rows(table.read()) == rows(apply_changes(base, changes, "order_id").select(*table.read().columns))
+    assert rows(table.daily()) == rows(daily_revenue(table.read()))
+    assert {f: f.stat().st_mtime_ns for f in tmp_path.glob("cur/base-0/*")} == written, "no batch rewrites the base"
+
+
 def test_standing_refresh_starts_and_stops(spark, sf001, tmp_path):
     root = str(tmp_path / "root")
     table = stream_jobs.current_orders_table(spark, root)

@@ -27,10 +27,13 @@ def sorted_ranges(df: DataFrame, order: list[Column], name: str = "_range") -> D
     return df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()).checkpoint()
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position in ``order``; the order must be total (break ties)."""
-    ids = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-           .withColumn("_mid", F.monotonically_increasing_id()))
+def global_position(df: DataFrame, order: list[Column] | None, name: str = "position") -> DataFrame:
+    """Add a 1-based position in ``order``; the order must be total (break ties).
+
+    Without an order the rows are numbered where they are, and none of them moves.
+    """
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
+    ids = placed.withColumn("_mid", F.monotonically_increasing_id())
     # Checkpointed so the counts and the numbered rows come from one and the same partitioning.
     checkpoint_root(df.sparkSession)
     ids = ids.withColumn("_pid", F.shiftright(F.col("_mid"), 33)).checkpoint()

@@ -172,13 +172,13 @@ def insert_with_identity(target_path: str, rows: DataFrame, id_column: str,
                          defaults: dict, order: list | None = None) -> DataFrame:
     """Append rows, numbering ``id_column`` on from the table's current maximum.
 
-    Ids are contiguous: each range partition of the batch gets an offset from
-    the row counts of earlier partitions. Omitted columns take ``defaults``.
+    Ids are contiguous: each partition of the batch gets an offset from the
+    row counts of earlier partitions. They follow ``order`` if one is given.
+    Omitted columns take ``defaults``.
     """
     spark = rows.sparkSession
     target = spark.read.parquet(target_path)
     start = target.agg(F.max(id_column)).first()[0] or 0
-    order = order or [F.col(c) for c in rows.columns]
     numbered = global_position(rows, order, "_pos")
     filled = numbered.withColumn(id_column, F.col("_pos") + F.lit(start))
     for name, expr in defaults.items():

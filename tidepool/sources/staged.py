@@ -31,6 +31,16 @@ def stage_from_folder(spark: SparkSession, folder: str, stage: str) -> DataFrame
         F.col("value").alias("content"))
 
 
+def binary_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The files under ``folder`` whose name matches ``pattern``, with their bytes as they are.
+
+    ``path`` is relative to the folder. The content is read only where a query uses it. Spark leaves out empty files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(folder)
+    return files.select(F.substring_index("path", folder.split(":", 1)[-1].rstrip("/") + "/", -1).alias("path"), F.col("length").alias("size"),
+                        F.col("modificationTime").alias("modified_at"), "content")
+
+
 def full_match(column: Column, pattern: str) -> Column:
     """True when the whole value matches the regex (the pattern is anchored at both ends)."""
     return column.rlike(f"^(?:{pattern})$")

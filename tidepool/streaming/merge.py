@@ -1,115 +1,127 @@
-"""Keeping a current-state table up to date from a change stream.
-
-The current table is stored in hash buckets of the key. A micro-batch of
-changes is reduced to the latest change per key, only the buckets it touches
-are read, each key keeps whichever of its stored version and its new change
-is later (by changed_at, then seq; the initial rows have no version and lose
-to any change), and the touched buckets are rewritten. Deleted keys stay as
-tombstones so that a late, older change cannot bring them back. Re-applying a
-batch changes nothing, so a replay after a failure is harmless.
-
-A derived daily revenue table is kept incrementally in the same buckets:
-after a merge, the per-(plant, day) partial sums of each touched bucket are
-recomputed from that bucket's new content and replace the bucket's partials.
-The published table sums the partials over buckets, so each batch costs only
-the buckets it touched, and a replay recomputes the same partials.
+"""Keeping a current-state table up to date from a change stream, without rewriting it for each batch.
+
+The table is a base, written once, and the batches of changes that came since. Each batch is reduced to the last change
+per key and appended. Readers merge: of a key's row in the base and its changes the latest counts (by changed_at, then
+seq; initial rows have no version and lose to any change). Now and then a compaction writes the merged state as a new
+base. Deleted keys stay in it as tombstones, so that a late, older change can't bring them back.
+
+A commit log names the base and the batches that count. Folders that it doesn't name are invisible, and no step changes
+a folder that it names, so that a stop at any point loses nothing. A batch that comes again changes nothing. One process
+writes the table at a time.
+Compaction leaves the old base in place for readers that have begun; removing it later is the caller's decision.
+
+A derived table of daily revenue moves by differences: for the keys of a batch, what they counted for before is taken
+out and what they count for now is added.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.sources.tables import materialize
+from tidepool.sources.tables import materialize, read_if_written
+
+_COMMIT = "number bigint, kind string, folder string"
+_DAY = ["mfg_plant_id", "order_day"]
+_SUMS = ["orders", "value", "priced", "quantity", "counted"]
 
 
 class CurrentTable:
-    """A current-state table in hash buckets of ``key``, with the version of each row's last change.
+    """A current-state table of ``key`` under ``path``. ``payload`` names the other columns.
 
-    ``payload`` names the non-key columns; ``daily_path``, when given, holds
-    the per-bucket daily revenue partials kept in step with every merge.
+    ``with_daily`` keeps the daily revenue table in step. After ``compact_after`` batches the base is written anew.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, payload: list[str], buckets: int = 64,
-                 daily_path: str | None = None):
-        self.spark, self.path, self.key, self.payload, self.buckets = spark, path, key, payload, buckets
-        self.daily_path = daily_path
+    def __init__(self, spark: SparkSession, path: str, key: str, payload: list[str], with_daily: bool = False, compact_after: int = 32):
+        self.spark, self.path, self.key, self.payload = spark, path, key, payload
+        self.with_daily, self.compact_after = with_daily, compact_after
+
+    def _state(self) -> tuple[str | None, list[str]]:
+        """Folders of the base and of the batches since; batches are numbered from 1, and a base includes those before it."""
+        log = read_if_written(self.spark, f"{self.path}/commits")
+        if log is None:
+            return None, []
+        base = log.where("kind = 'base'").agg(F.max(F.struct("number", "folder")).alias("b")).select("b.*").first()
+        since = log.where((F.col("kind") == "batch") & (F.col("number") > base["number"])).orderBy("number").select("folder").distinct()
+        return base["folder"], sorted(r["folder"] for r in since.collect())
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def _commit(self, number: int, kind: str, folder: str) -> None:
+        self.spark.createDataFrame([(number, kind, folder)], _COMMIT).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
-    def _write(self, rows: DataFrame) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.path))
+    def _last_number(self) -> int:
+        return self.spark.read.parquet(f"{self.path}/commits").agg(F.max("number")).first()[0]
 
     def initialize(self, base: DataFrame) -> None:
-        """Store the initial rows, unversioned."""
-        rows = base.select(self.key, *self.payload,
-                           F.lit(None).cast("timestamp_ntz").alias("_changed_at"),
+        """Store the initial rows, unversioned; a table that has a base already is left as it is."""
+        if self._state()[0] is not None:
+            return
+        rows = base.select(self.key, *self.payload, F.lit(None).cast("timestamp_ntz").alias("_changed_at"),
                            F.lit(None).cast("bigint").alias("_seq"), F.lit("BASE").alias("_op"))
-        self._write(rows.withColumn("_bucket", self._bucket()))
-        if self.daily_path:
-            self._write_partials(self.spark.read.parquet(self.path), list(range(self.buckets)))
-
-    def merge(self, changes: DataFrame, staging: str) -> int:
-        """Merge one batch of changes; returns the number of buckets rewritten."""
-        latest = (changes.groupBy(self.key).agg(F.max(F.struct(
-            "changed_at", "seq", "op", *self.payload)).alias("_c"))
-            .select(self.key, *[F.col(f"_c.{c}").alias(c) for c in self.payload],
-                    F.col("_c.changed_at").alias("_changed_at"), F.col("_c.seq").alias("_seq"),
-                    F.col("_c.op").alias("_op"))
-            .withColumn("_bucket", self._bucket()))
-        latest = materialize(latest, f"{staging}/latest")
-        touched = [r[0] for r in latest.select("_bucket").distinct().collect()]
-        if not touched:
-            return 0
-        stored = self.spark.read.parquet(self.path).where(F.col("_bucket").isin(touched))
-        both = stored.unionByName(latest)
-        version = F.struct(F.col("_changed_at").isNotNull().alias("_v"), "_changed_at", "_seq", "_op",
-                           *self.payload)
-        winners = both.groupBy(self.key, "_bucket").agg(F.max(version).alias("_w")).select(
-            self.key, *[F.col(f"_w.{c}").alias(c) for c in self.payload],
-            F.col("_w._changed_at").alias("_changed_at"), F.col("_w._seq").alias("_seq"),
-            F.col("_w._op").alias("_op"), "_bucket")
-        merged = materialize(winners, f"{staging}/merged")
-        self._write(merged)
-        if self.daily_path:
-            self._write_partials(merged, touched)
-        return len(touched)
-
-    def _write_partials(self, rows: DataFrame, buckets: list[int]) -> None:
-        """Replace the daily partial sums of the given buckets with those of ``rows``.
-
-        Every bucket gets a zero row as well, so a bucket left without live
-        orders still has its old partials replaced.
-        """
-        live = rows.where(F.col("_op") != "DELETE")
-        partials = live.groupBy("_bucket", "mfg_plant_id", F.col("order_date").cast("date").alias("order_day")).agg(
-            F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("value"),
-            F.count("total_price").alias("priced"), F.sum("quantity").alias("quantity"),
-            F.count("quantity").alias("counted"))
-        zeros = self.spark.createDataFrame([(b,) for b in buckets], "_bucket int").select(
-            "_bucket", F.lit(None).cast("string").alias("mfg_plant_id"), F.lit(None).cast("date").alias("order_day"),
-            F.lit(0).cast("bigint").alias("orders"), F.lit(None).cast(partials.schema["value"].dataType).alias("value"),
-            F.lit(0).cast("bigint").alias("priced"), F.lit(None).cast("bigint").alias("quantity"),
-            F.lit(0).cast("bigint").alias("counted"))
-        (partials.unionByName(zeros).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.daily_path))
+        rows.write.mode("overwrite").parquet(f"{self.path}/base-0")
+        if self.with_daily:
+            self._daily_sums(self.spark.read.parquet(f"{self.path}/base-0"), 1).write.mode("overwrite").parquet(f"{self.path}/daily/base-0")
+        self._commit(0, "base", "base-0")
+
+    def _latest(self, rows: DataFrame, payload: list[str] | None = None) -> DataFrame:
+        """The last version of each key. Rows meet in one aggregation, so that a key with many changes is reduced early."""
+        payload = payload or self.payload
+        version = F.struct(F.col("_changed_at").isNotNull().alias("_v"), "_changed_at", "_seq", "_op", *payload)
+        return rows.groupBy(self.key).agg(F.max(version).alias("_w")).select(
+            self.key, *[F.col(f"_w.{c}").alias(c) for c in (*payload, "_changed_at", "_seq", "_op")])
+
+    def _stored(self) -> DataFrame:
+        base, batches = self._state()
+        return self.spark.read.parquet(*[f"{self.path}/{folder}" for folder in (base, *batches)])
+
+    def merge(self, changes: DataFrame) -> None:
+        """Add one batch of changes."""
+        number = self._last_number() + 1
+        folder = f"batch-{number}-{uuid.uuid4().hex[:8]}"
+        latest = self._latest(changes.select(self.key, *self.payload, F.col("changed_at").alias("_changed_at"),
+                                             F.col("seq").alias("_seq"), F.col("op").alias("_op")))
+        latest = materialize(latest, f"{self.path}/{folder}")
+        if self.with_daily:
+            counted = ["mfg_plant_id", "order_date", "total_price", "quantity"]
+            before = self._latest(self._stored().join(latest.select(self.key), self.key, "left_semi"), counted)
+            after = self._latest(before.unionByName(latest.select(*before.columns)), counted)
+            self._daily_sums(before, -1).unionByName(self._daily_sums(after, 1)).write.mode("overwrite").parquet(f"{self.path}/daily/{folder}")
+        self._commit(number, "batch", folder)
+        if len(self._state()[1]) >= self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the merged state as the new base. Batches committed so far are part of it."""
+        number = self._last_number()
+        folder = f"base-{number}-{uuid.uuid4().hex[:8]}"
+        self._latest(self._stored()).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        if self.with_daily:
+            self._add_up(self._daily_parts()).write.mode("overwrite").parquet(f"{self.path}/daily/{folder}")
+        self._commit(number, "base", folder)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._latest(self._stored()).where("_op <> 'DELETE'").select(self.key, *self.payload)
+
+    def _daily_sums(self, rows: DataFrame, sign: int) -> DataFrame:
+        n = lambda c: F.count(c) * sign
+        return rows.where("_op <> 'DELETE'").groupBy("mfg_plant_id", F.col("order_date").cast("date").alias("order_day")).agg(
+            n(F.lit(1)).alias("orders"), (F.sum("total_price") * sign).cast("decimal(30,2)").alias("value"), n("total_price").alias("priced"),
+            (F.sum("quantity") * sign).alias("quantity"), n("quantity").alias("counted"))
+
+    def _daily_parts(self) -> DataFrame:
+        base, batches = self._state()
+        return self.spark.read.parquet(*[f"{self.path}/daily/{folder}" for folder in (base, *batches)])
+
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_DAY).agg(*[F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in _SUMS]).where("orders > 0")
 
     def daily(self) -> DataFrame:
         """Orders, value and quantity per plant and order day over the current orders."""
-        parts = self.spark.read.parquet(self.daily_path)
-        out = parts.groupBy("mfg_plant_id", "order_day").agg(
-            F.sum("orders").alias("orders"), F.sum("value").alias("value"), F.sum("priced").alias("priced"),
-            F.sum("quantity").alias("q"), F.sum("counted").alias("counted"))
-        return out.where(F.col("orders") > 0).select(
-            "mfg_plant_id", "order_day", F.col("orders").cast("bigint").alias("orders"),
-            F.when(F.col("priced") > 0, F.col("value")).cast("decimal(22,2)").alias("order_value"),
-            F.when(F.col("counted") > 0, F.col("q")).cast("bigint").alias("quantity"))
-
-    def read(self) -> DataFrame:
-        """The current rows: tombstones and bookkeeping columns removed."""
-        return self.spark.read.parquet(self.path).where(F.col("_op") != "DELETE").select(self.key, *self.payload)
+        return self._add_up(self._daily_parts()).select(
+            *_DAY, "orders", F.when(F.col("priced") > 0, F.col("value")).cast("decimal(22,2)").alias("order_value"),
+            F.when(F.col("counted") > 0, F.col("quantity")).alias("quantity"))
 
 
 def daily_revenue(current: DataFrame) -> DataFrame:
@@ -119,18 +131,14 @@ def daily_revenue(current: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("quantity"))
 
 
-def change_stream_refresh(spark: SparkSession, source: str, schema, table: CurrentTable, staging_root: str,
-                          checkpoint: str, processing_time: str | None = None):
+def change_stream_refresh(spark: SparkSession, source: str, schema, table: CurrentTable, checkpoint: str,
+                          processing_time: str | None = None):
     """Merge change files landing under ``source`` into the current table, batch by batch.
 
     With ``processing_time`` (for example "60 seconds") the query keeps the
     table within that lag; without it, it processes what has landed and stops.
-    A table with a daily path keeps its daily revenue partials in step.
     """
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, f"{staging_root}/batch_{batch_id}")
-
-    writer = (spark.readStream.schema(schema).parquet(source).writeStream.foreachBatch(on_batch)
+    writer = (spark.readStream.schema(schema).parquet(source).writeStream.foreachBatch(lambda batch, _: table.merge(batch))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
