@@ -88,9 +88,25 @@ def test_schema_inference(spark):
     assert rows["FLAG"]["type"] == "BOOLEAN" and not rows["FLAG"]["nullable"]
     assert rows["AMT"]["type"] == "NUMBER(4,2)"
     assert rows["TS"]["type"] == "TIMESTAMP_NTZ" and rows["MIX"]["type"] == "TEXT" and rows["TXT"]["type"] == "TEXT"
-    assert rows["NEW"]["nullable"] and rows["TXT"]["nullable"]
+    assert rows["TXT"]["nullable"]
     assert [c for c, _ in sorted(((k, v["ordinal"]) for k, v in rows.items()), key=lambda kv: kv[1])] == [
-        "FLAG", "AMT", "TS", "MIX", "TXT", "NEW"]
+        "FLAG", "AMT", "TS", "MIX", "TXT"], "a key that is always null gives no column"
+
+
+def test_schema_digits_are_the_keys_own(spark):
+    doc = '[{"A": 1.5, "IN": {"A": 123456.789, "B": 12345}, "B": 7, "L": [{"B": 99.25}], "T": "\\"A\\": 5555.5555"}]'
+    staged = _staged(spark, [("accounts/a.json", "accounts", doc)])
+    rows = {r["column_name"]: r["type"] for r in json_files.infer_schema(select_files(staged, "accounts", ".*")).collect()}
+    assert (rows["A"], rows["B"]) == ("NUMBER(2,1)", "NUMBER(1,0)")
+
+
+def test_null_members_leave_texts_alone(spark):
+    # Made-up texts that look like the end of one member and the start of the next.
+    cases = {'["x,",":null,y"]': '["x,",":null,y"]', '{"a":null,"b":null}': "{}", '{"a":null,"b":1,"c":null,"d":null,"e":2,"f":null}': '{"b":1,"e":2}',
+             '{"a":["{,",",}",",,",null],"b":{"c":null}}': '{"a":["{,",",}",",,",null],"b":{}}', '{"\\"":null,"k":"\\":null,"}': '{"k":"\\":null,"}',
+             '[null,null]': "[null,null]", '"a":null': "", "null": "null"}
+    found = spark.createDataFrame(list(cases), "string").select("value", json_files.strip_null_fields(F.col("value"))).collect()
+    assert {r[0]: r[1] for r in found} == cases
 
 
 def test_csv_fields_and_rejects(spark):

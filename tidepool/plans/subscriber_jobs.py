@@ -8,6 +8,7 @@ build that writes all subscriber tables in one run.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,28 @@ def revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.revenue_history(_usage(spark, data_dir))
 
 
+def usage_seasonally_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly usage per plan with the yearly swing taken out; revenue has none. Repeated rows count once."""
+    usage = _usage(spark, data_dir).distinct().withColumn(
+        "seasonal_factor", 1 + 0.1 * F.sin(2 * math.pi * F.substring("month", 6, 2).try_cast("int") / 12))
+    rows = usage.join(_subs(spark, data_dir).select("customer_id", "plan_type"), "customer_id", "left")
+    # One row per customer first, so that distinct customers are counted without a second pass.
+    each = rows.groupBy("plan_type", "month", "seasonal_factor", "customer_id").agg(
+        *[F.sum(c).alias(c) for c in ("voice_minutes", "data_gb", "sms_count", "revenue")])
+    return each.groupBy("plan_type", "month", "seasonal_factor").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        *[(F.sum(c) / F.col("seasonal_factor")).alias(c) for c in ("voice_minutes", "data_gb", "sms_count")], F.sum("revenue").alias("revenue"))
+
+
+USAGE_SEASONALLY_ADJUSTED_SQL = """
+WITH usage AS (SELECT DISTINCT * FROM usage_months),
+factors AS (SELECT *, 1 + 0.1 * sin(2 * pi() * CAST(substr(month, 6, 2) AS INT) / 12) AS f FROM usage)
+SELECT s.plan_type, u.month, u.f AS seasonal_factor, count(DISTINCT u.customer_id) AS subscribers, sum(u.voice_minutes / f) AS voice_minutes,
+       sum(u.data_gb / f) AS data_gb, sum(u.sms_count / f) AS sms_count, sum(u.revenue) AS revenue
+FROM factors u LEFT JOIN subscribers s USING (customer_id) GROUP BY ALL
+"""
+
+
 def billing_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.billing_status(_subs(spark, data_dir), AS_OF)
 

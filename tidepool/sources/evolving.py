@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from tidepool.sources.json_files import refuse_constant
 from tidepool.sources.ledger import LoadLedger
 from tidepool.sources.staged import FILE_KEY
 from tidepool.sources.tables import materialize, read_if_written
@@ -50,14 +51,10 @@ def _fields(pairs: list) -> dict:
     return found
 
 
-def _no_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
-
-
 def read_records(content: str | None) -> list[dict[str, str]] | None:
     """The non-null values of each record of a JSON array of objects, as text; None for any other content."""
     try:
-        records = json.loads(content or "", parse_float=Decimal, parse_int=Decimal, parse_constant=_no_constant,
+        records = json.loads(content or "", parse_float=Decimal, parse_int=Decimal, parse_constant=refuse_constant,
                              object_pairs_hook=_fields)
     except (ValueError, RecursionError):
         return None

@@ -1,6 +1,6 @@
 """Loading JSON-array files: typed loads matched by name, whole-record landing, schema inference.
 
-Each staged file row holds a whole file, so all parsing is per row with
+Each staged file row holds a whole file, so all parsing is per row, for loads with
 built-in JSON and variant functions; nothing is shuffled until the result is
 written. A file's validity is decided from its own elements (``forall`` over
 the parsed array), so skipping a bad file needs no join or window.
@@ -8,8 +8,12 @@ the parsed array), so skipping a bad file needs no join or window.
 
 from __future__ import annotations
 
+import json
+import re
 from dataclasses import dataclass
+from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -168,10 +172,9 @@ _KEY = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 def strip_null_fields(json_text: Column) -> Column:
     """Remove ``"key":null`` members at any depth from compact JSON text."""
-    # A key follows a brace or comma, so the search doesn't start again at every escaped quote of a long text.
-    s = F.regexp_replace(json_text, r"(?<=[{,])" + _KEY + r":null,", "")
-    s = F.regexp_replace(s, r"," + _KEY + r":null(?=\})", "")
-    return F.regexp_replace(s, r"\{" + _KEY + r":null\}", "{}")
+    # Both patterns take every text whole and put it back, so that they never begin or end inside one.
+    s = F.regexp_replace(json_text, f"{_KEY}:null|({_KEY})", "$1")
+    return F.regexp_replace(s, rf"({_KEY})|(?<=\{{),+|,+(?=[,}}])", "$1")
 
 
 def land_variants(files: DataFrame, load_time: Column) -> DataFrame:
@@ -188,64 +191,73 @@ def land_variants(files: DataFrame, load_time: Column) -> DataFrame:
                          (F.col("_pos") + 1).cast("bigint").alias("file_row_number"))
 
 
-_ISO_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
-_NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"
+_ISO_TIME = re.compile(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?")
+
+
+class _Pairs(list):
+    """An object's members in the order of the file."""
+
+
+def refuse_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def describe_keys(content: str | None) -> list[dict]:
+    """For each upper-case key of a file's records: where it comes first, in how many records it has a value, and what
+    its values are; ``records`` is the number of records. Nothing for text that isn't JSON.
+
+    ``digits`` and ``decimals`` are the most that one of the key's numbers is written with.
+    """
+    try:
+        records = json.loads(content or "", parse_float=Decimal, parse_int=Decimal, parse_constant=refuse_constant, object_pairs_hook=_Pairs)
+    except (ValueError, RecursionError):
+        return []
+    records = [records] if isinstance(records, _Pairs) or not isinstance(records, list) else records
+    keys = {None: {"key": None, "records": len(records)}}
+    for n, record in enumerate(records):
+        last = {}
+        for k, (name, value) in enumerate(record if isinstance(record, _Pairs) else []):
+            last[name.upper()] = value
+            keys.setdefault(name.upper(), {"key": name.upper(), "record": n, "place": k, "filled": 0, "digits": 1, "decimals": 0,
+                                           "truth": True, "number": True, "time": True})
+        for name, value in last.items():
+            if value is None:
+                continue
+            key, number = keys[name], isinstance(value, Decimal)
+            key["filled"] += 1
+            key["truth"] &= isinstance(value, bool)
+            key["number"] &= number
+            key["time"] &= isinstance(value, str) and bool(_ISO_TIME.fullmatch(value))
+            if number:
+                _, digits, exponent = value.as_tuple()
+                key["digits"], key["decimals"] = max(key["digits"], len(digits)), max(key["decimals"], -exponent)
+    return list(keys.values())
 
 
 def infer_schema(files: DataFrame) -> DataFrame:
-    """Column names, types and nullability from the elements of parseable JSON-array files.
+    """Column names, types and nullability from the records of parseable JSON files.
 
-    Kinds come from the variant form of each value; number digits and scale
-    from the numbers as written in the file text; the first position of a key
-    comes from the document order of the parsed objects.
+    A key's type is the narrowest that holds all its values; a key that is null everywhere gives no column. Each file
+    is reduced to one row per key before rows move.
     """
-    doc = F.when(whole_document(F.col("content")).isNotNull(), F.try_parse_json(F.col("content")))
-    good = files.where(doc.isNotNull())
-    is_array = F.schema_of_variant(doc).startswith("ARRAY")
-    elems = F.when(is_array, doc.try_cast("array<variant>")).otherwise(F.array(doc))
-    records = good.select(*FILE_KEY, F.posexplode(elems).alias("pos", "v"))
-    n_records = records.select(F.count(F.lit(1))).scalar()
-    values = records.select(*FILE_KEY, "pos",
-                            F.explode(F.col("v").try_cast("map<string,variant>")).alias("k", "val"))
-    values = values.select(*FILE_KEY, "pos", F.upper("k").alias("column_name"),
-                           F.schema_of_variant("val").alias("kind"),
-                           F.col("val").cast("string").alias("text"))
-    present = values.where(F.col("kind") != "VOID")
-    kinds = present.groupBy("column_name").agg(
-        F.count_distinct(F.struct(*FILE_KEY, "pos")).alias("non_null_records"),
-        F.bool_and(F.col("kind") == "BOOLEAN").alias("all_bool"),
-        F.bool_and(F.col("kind").startswith("DECIMAL") | F.col("kind").isin("BIGINT", "INT", "DOUBLE", "FLOAT",
-                                                                             "SMALLINT", "TINYINT")).alias("all_num"),
-        F.bool_and((F.col("kind") == "STRING") & F.col("text").rlike(_ISO_TS)).alias("all_ts"))
-    all_keys = values.groupBy("column_name").agg(F.lit(1).alias("_k"))
-    # Digits and scale of every number as written, from the raw file text.
-    pairs = good.select(F.arrays_zip(
-        F.regexp_extract_all(F.col("content"), F.lit(r'"([^"]+)"\s*:\s*' + _NUMBER), 1).alias("k"),
-        F.regexp_extract_all(F.col("content"), F.lit(r'"([^"]+)"\s*:\s*' + _NUMBER), 2).alias("n")).alias("p"))
-    nums = pairs.select(F.explode("p").alias("p")).select(
-        F.upper("p.k").alias("column_name"), F.regexp_replace("p.n", r"[eE].*$|^-", "").alias("n"))
-    digits = nums.groupBy("column_name").agg(
-        F.max(F.length(F.regexp_replace("n", r"\.", ""))).alias("p"),
-        F.max(F.when(F.col("n").contains("."), F.length(F.substring_index("n", ".", -1))).otherwise(0)).alias("s"))
-    # First position of each key in document order.
-    ordered = good.select(*FILE_KEY, F.posexplode(F.transform(elements_text(F.col("content")),
-                                                              lambda e: F.from_json(e, "map<string,string>")))
-                          .alias("pos", "m"))
-    firsts = ordered.select(*FILE_KEY, "pos", F.posexplode(F.map_keys("m")).alias("idx", "k")).groupBy(
-        F.upper("k").alias("column_name")).agg(F.min(F.struct("file_modified_at", "file_name", "pos", "idx"))
-                                               .alias("first_seen"))
-    out = all_keys.join(kinds, "column_name", "left").join(digits, "column_name", "left") \
-        .join(firsts, "column_name", "left")
-    p = F.greatest(F.coalesce(F.col("p"), F.lit(1)), F.coalesce(F.col("s"), F.lit(0)) + 1)
-    type_ = (F.when(F.col("all_bool"), F.lit("BOOLEAN"))
-             .when(F.col("all_num"), F.format_string("NUMBER(%d,%d)", p, F.coalesce(F.col("s"), F.lit(0))))
-             .when(F.col("all_ts"), F.lit("TIMESTAMP_NTZ"))
-             .otherwise(F.lit("TEXT")))
-    w = Window.orderBy(F.col("first_seen").asc_nulls_last(), F.col("column_name"))
-    return out.select(
-        "column_name", type_.alias("type"),
-        (F.coalesce(F.col("non_null_records"), F.lit(0)) < n_records).alias("nullable"),
-        F.row_number().over(w).cast("int").alias("ordinal"))
+    kinds = {"key": "string", "records": "bigint", "record": "bigint", "place": "bigint", "filled": "bigint", "digits": "int",
+             "decimals": "int", "truth": "boolean", "number": "boolean", "time": "boolean"}
+
+    def described(content: pd.Series) -> pd.Series:
+        return content.map(lambda text: [{c: key.get(c) for c in kinds} for key in describe_keys(text)])
+
+    udf = F.pandas_udf(described, "array<struct<" + ", ".join(f"{c}: {t}" for c, t in kinds.items()) + ">>")
+    keys = files.select(*FILE_KEY, F.inline(udf("content")))
+    found = keys.groupBy("key").agg(
+        F.sum("records").alias("all"), F.sum("filled").alias("filled"), F.max("digits").alias("p"), F.max("decimals").alias("s"),
+        *[F.bool_and(F.when(F.col("filled") > 0, F.col(c))).alias(c) for c in ("truth", "number", "time")],
+        F.min(F.struct("file_modified_at", "file_name", "record", "place")).alias("first"))
+    n_records = found.where("key IS NULL").select("all").scalar()
+    type_ = (F.when(F.col("truth"), "BOOLEAN").when(F.col("number"), F.format_string("NUMBER(%d,%d)", F.greatest("p", F.col("s") + 1), "s"))
+             .when(F.col("time"), "TIMESTAMP_NTZ").otherwise("TEXT"))
+    return found.where("filled > 0").select(
+        F.col("key").alias("column_name"), type_.alias("type"), (F.col("filled") < n_records).alias("nullable"),
+        F.row_number().over(Window.orderBy("first", "key")).cast("int").alias("ordinal"))  # one row per column
 
 
 def spark_type(inferred: str) -> str:
