@@ -79,3 +79,9 @@ def test_mail_time(spark):
     first = dt.datetime(2024, 2, 1)
     assert [r.utc for r in rows] == [dt.datetime(2024, 1, 31, 21)] * 2 + [dt.datetime(2024, 2, 1, 1, 30), None, None, None]
     assert [r.local for r in rows] == [first] * 3 + [None] * 3
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_status_times(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches(history_jobs.order_status_times(spark, data_dir), data_dir, history_jobs.ORDER_STATUS_TIMES_SQL)

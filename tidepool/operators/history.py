@@ -6,10 +6,12 @@ and a change delivered twice counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.ranking import sorted_ranges
+from tidepool.operators.ranking import medians, neighbour, sorted_ranges
 
 
 def validity_periods(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -29,13 +31,38 @@ def validity_periods(base: DataFrame, changes: DataFrame, key: str) -> DataFrame
         last.select(key, F.col("changed_at").alias("valid_from"), F.col("_c.op").alias("_op"),
                     *[F.col(f"_c.{c}").cast(types[c]).alias(c) for c in payload]))
     states = sorted_ranges(states, [F.col(key), F.asc_nulls_first("valid_from")])
-    heads = states.groupBy("_range").agg(F.min(F.struct(key, "valid_from")).alias("_head"))  # one row per range
-    heads = heads.select(F.col("_range").alias("_of"), F.lead("_head").over(Window.orderBy("_range")).alias("_next"))
-    inside = F.lead("valid_from").over(Window.partitionBy("_range", key).orderBy(F.asc_nulls_first("valid_from")))
-    after = F.when(F.col("_next")[key] == F.col(key), F.col("_next")["valid_from"])
-    return (states.withColumn("valid_to", inside).join(F.broadcast(heads), F.col("_range") == F.col("_of"))
-            .withColumn("valid_to", F.coalesce("valid_to", after)).where("_op <> 'DELETE'")
-            .select(key, *payload, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))
+    found = neighbour(states, key, "valid_from", ["valid_from"], "_next").withColumn("valid_to", F.col("_next.valid_from"))
+    return found.where("_op <> 'DELETE'").select(key, *payload, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+def stays(versions: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Longest runs of versions of a key that follow each other without a gap and agree in ``columns``.
+
+    Each has its ``columns``, ``began`` and ``ended``; ``began`` is null for what was there before the log, ``ended`` for
+    what still lasts. Nulls in ``columns`` agree with each other.
+    """
+    fields = ["valid_from", "valid_to", *columns]
+    rows = sorted_ranges(versions.select(key, *fields), [F.col(key), F.asc_nulls_first("valid_from")])
+    rows = neighbour(neighbour(rows, key, "valid_from", fields, "_next"), key, "valid_from", fields, "_last", after=False)
+    same = lambda other: [F.col(other)[c].eqNullSafe(F.col(c)) for c in columns]
+    goes_on = reduce(lambda a, b: a & b, same("_next"), F.col("_next.valid_from") == F.col("valid_to"))
+    went_on = reduce(lambda a, b: a & b, same("_last"), F.col("_last.valid_to") == F.col("valid_from"))
+    no = F.lit(False)
+    ends = rows.withColumns({"_first": ~F.coalesce(went_on, no), "_final": ~F.coalesce(goes_on, no)}).drop("_next", "_last").where("_first OR _final")
+    # Only the first and the final version of each run are left, so the final one is next to the first.
+    ends = neighbour(ends, key, "valid_from", ["valid_to"], "_end").where("_first")
+    return ends.select(key, *columns, F.col("valid_from").alias("began"),
+                       F.when(F.col("_final"), F.col("valid_to")).otherwise(F.col("_end.valid_to")).alias("ended"))
+
+
+def stay_times(found: DataFrame, columns: list[str]) -> DataFrame:
+    """Number of stays per group, those that still last, and the mean and median hours of those with a known length."""
+    seconds = (F.col("ended") - F.col("began")).cast("interval second").cast("decimal(18,6)")
+    timed = found.withColumn("_hours", (seconds / 3600).cast("double"))
+    out = timed.groupBy(*columns).agg(F.count(F.lit(1)).alias("stays"), F.count_if(F.col("ended").isNull()).alias("open_stays"),
+                                      F.avg("_hours").alias("mean_hours"))
+    middle = medians(timed, columns, "_hours", "median_hours").select(F.struct(*columns).alias("_g"), "median_hours")
+    return out.join(middle, F.struct(*columns).eqNullSafe(F.col("_g")), "left").drop("_g")
 
 
 def states_at(base: DataFrame, changes: DataFrame, key: str, cut_offs: list[Column]) -> DataFrame:

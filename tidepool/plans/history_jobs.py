@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.columns import parse_mail_time
-from tidepool.operators.history import states_at, validity_periods
+from tidepool.operators.history import states_at, stay_times, stays, validity_periods
 from tidepool.plans.change_jobs import KEY
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import materialize, read_table
@@ -23,6 +23,13 @@ def order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(versions, f"{new_work_dir(spark, 'order_versions')}/versions")
 
 
+def order_status_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders stay in each status at each plant; shows where they get stuck."""
+    versions = validity_periods(read_table(spark, data_dir, "plant_orders"), read_table(spark, data_dir, "order_changes"), KEY)
+    versions = versions.withColumn("status", F.upper(F.trim("order_status")))
+    return stay_times(stays(versions, KEY, ["mfg_plant_id", "status"]), ["mfg_plant_id", "status"])
+
+
 def order_book_month_ends(spark: SparkSession, data_dir: str, month_ends: list[str] = MONTH_ENDS) -> DataFrame:
     """Orders, value and quantity per plant and status at each month end, from one pass over the change log."""
     clocks = [parse_mail_time(F.lit(x)) for x in month_ends]
@@ -82,3 +89,19 @@ SELECT * EXCLUDE (op), valid_to IS NULL AS is_current FROM ended WHERE op <> 'DE
 """
 
 ORDER_CHANGE_FEED_FROM_OFFSET_SQL = "SELECT CASE WHEN batch_id <= 2184 THEN 1 ELSE 2 END AS read_number, * FROM order_changes"
+
+ORDER_STATUS_TIMES_SQL = f"""
+WITH versions AS ({ORDER_VERSIONS_SQL}),
+named AS (SELECT order_id, mfg_plant_id, upper(trim(order_status, ' ')) AS status, valid_from, valid_to FROM versions),
+marked AS (
+  SELECT *, coalesce(lag(valid_to) OVER o = valid_from AND lag(mfg_plant_id) OVER o IS NOT DISTINCT FROM mfg_plant_id
+                     AND lag(status) OVER o IS NOT DISTINCT FROM status, false) AS goes_on
+  FROM named WINDOW o AS (PARTITION BY order_id ORDER BY valid_from NULLS FIRST)),
+numbered AS (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY order_id ORDER BY valid_from NULLS FIRST) AS stay FROM marked),
+runs AS (
+  SELECT order_id, stay, mfg_plant_id, status, bool_or(valid_from IS NULL) AS old, min(valid_from) AS began, bool_or(valid_to IS NULL) AS lasts, max(valid_to) AS ended
+  FROM numbered GROUP BY ALL),
+timed AS (SELECT *, CASE WHEN NOT old AND NOT lasts THEN epoch_us(ended - began) / 3.6e9 END AS hours FROM runs)
+SELECT mfg_plant_id, status, count(*) AS stays, count(*) FILTER (lasts) AS open_stays, avg(hours) AS mean_hours, median(hours) AS median_hours
+FROM timed GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import customer360 as c360
+from tidepool.operators.segments import segment_rows
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import materialize, read_table
 
@@ -93,6 +94,16 @@ def revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return c360.revenue_history(_usage(spark, data_dir))
 
 
+def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subscriber in one of four segments of similar use of voice, data and text messages.
+
+    Months that are stored twice count once.
+    """
+    means = read_table(spark, data_dir, "usage_months").distinct().groupBy("customer_id").agg(
+        F.avg("voice_minutes").alias("mean_voice"), F.avg("data_gb").alias("mean_data"), F.avg("sms_count").alias("mean_sms"))
+    return segment_rows(means, ["mean_voice", "mean_data", "mean_sms"], order_by="mean_data")
+
+
 def usage_seasonally_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly usage per plan with the yearly swing taken out; revenue has none. Repeated rows count once."""
     usage = _usage(spark, data_dir).distinct().withColumn(
