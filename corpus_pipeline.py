@@ -21,9 +21,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates: the one with the smallest id."""
-    others = near_duplicates.near_duplicate_classes(docs).where("NOT kept").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each class of near-duplicates: the first one. A class is one of texts; ids may repeat."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), new_work_dir(spark, "numbered-documents"))
+    others = near_duplicates.near_duplicate_classes(rows, "_row").where("NOT kept").select(F.col("id").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

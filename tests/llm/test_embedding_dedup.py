@@ -26,9 +26,10 @@ def test_equals_all_pairs(spark):
             for i in rnd.permutation(900)]
     rows += [(1, None), (2, [0.0] * 40), (3, [float("nan")] * 40), (4, [None] + [1.0] * 39), (5, [float("inf")] * 40),
              (6, [1.0] * 40), (7, [2.0] * 40), (8, []), (9, [1.0] * 40)]
-    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").repartition(6)
+    others = [(2000, [1.0, 2.0, 3.0]), (2001, [2.0, 4.0, 6.0]), (2002, [3.0, 2.0, 1.0]), (2003, [1.0])]  # of other lengths
+    df = spark.createDataFrame(rows + others, "vec_id bigint, embedding array<float>").repartition(6)
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_near_vectors(df, tile_rows=100).collect()}
-    assert got == plain(rows, .95)
+    assert got == plain(rows, .95) | plain(others[:3], .95) | plain(others[3:], .95)
 
 
 def test_empty(spark):

@@ -22,3 +22,12 @@ def test_odd_rows_pass_every_stage(spark, sf001, tmp_path):
         stage(spark, docs, sf001).write.parquet(path)
         docs = spark.read.parquet(path)
     assert {r.doc_id for r in docs.collect()} == {1, None, 3}
+
+
+def test_repeated_ids_do_not_take_other_texts_along(spark, sf001):
+    schema = spark.read.parquet(f"{sf001}/documents.parquet").schema
+    texts = [(1, "a b c d e f g"), (2, "a b c d e f g"), (2, "a text of its own"), (3, "twice the same row"), (3, "twice the same row"), (4, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in texts], schema).coalesce(1)
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, sf001)
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [
+        (1, "a b c d e f g"), (2, "a text of its own"), (3, "twice the same row"), (4, "")]

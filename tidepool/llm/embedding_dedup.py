@@ -9,6 +9,8 @@ product of their norms, and pairs that can't reach the threshold are dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,41 +99,47 @@ def _compare(threshold: float):
     return run
 
 
+def _links_of_length(vectors: DataFrame, size: int, threshold: float, tile_rows: int) -> DataFrame:
+    """Links of each vector of ``size`` components, and the smallest id that they lead to, once for each pair of tiles."""
+    spark = vectors.sparkSession
+    turned = vectors.select("id", "copies", "vector").mapInArrow(
+        _turn(_axes(vectors, size)), "id bigint, copies bigint, lead double, turned binary")
+    tiled = materialize(global_position(turned, [F.col("lead"), F.col("id"), F.col("turned")]).withColumn(
+        "tile", F.floor((F.col("position") - 1) / tile_rows)).drop("position"), new_work_dir(spark, "vector-tiles"))
+    # Unit vectors with this cosine differ by at most ``reach`` in any coordinate. One summary row for each tile.
+    reach = (2 - 2 * threshold) ** 0.5 + 1e-9
+    edges = sorted(tuple(r) for r in tiled.groupBy("tile").agg(F.min("lead"), F.max("lead")).collect())
+    least, most_lead = np.array([e[1] for e in edges]), np.array([e[2] for e in edges])
+    near = spark.createDataFrame([(e[0], int(np.searchsorted(most_lead, e[1] - reach)),
+                                   int(np.searchsorted(least, e[2] + reach, "right")) - 1) for e in edges],
+                                 "tile bigint, first bigint, last bigint")
+    met = (tiled.join(F.broadcast(near), "tile").withColumn("other", F.explode(F.sequence("first", "last")))
+           .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+           .select("low", "high", "tile", "id", "copies", "turned"))
+    return materialize(met.groupBy("low", "high").applyInArrow(_compare(threshold), _PAIRS), new_work_dir(spark, "vector-links"))
+
+
 def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                       threshold: float = 0.95, tile_rows: int = 1024) -> DataFrame:
     """Add ``n_links`` (other vectors with a cosine of at least ``threshold``), ``component_id`` (the smallest id
     reachable by links) and ``kept`` (the id is its component's).
 
-    Equal vectors are compared once and counted as often as they occur. A vector that is null, zero, of another length
-    than most, or that holds a null or non-finite component links with nothing; so does one with a null id.
+    Equal vectors are compared once and counted as often as they occur. Vectors of each length are compared with
+    each other. A vector that is null, zero or holds a null or non-finite component links with nothing; so does one with
+    a null id. Columns with the name of a new one are replaced.
     Vectors with the same id count as one node of a component.
     """
     spark = vectors.sparkSession
     rows = vectors.withColumns({"_id": F.col(id_col).cast("bigint"), "_vector": F.col(vector_col).cast("array<double>")})
-    lengths = rows.where(F.size("_vector") > 0).groupBy(F.size("_vector").alias("n")).count()
-    most = lengths.orderBy(F.desc("count"), "n").first()
-    size = most[0] if most else 1
-    good = (F.col("_id").isNotNull() & (F.size("_vector") == size) & F.exists("_vector", lambda x: x != 0)
+    good = (F.col("_id").isNotNull() & F.exists("_vector", lambda x: x != 0)
             & F.forall("_vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     rows = rows.withColumn("_vector", F.when(good, F.col("_vector")))
     distinct = materialize(rows.where("_vector IS NOT NULL").groupBy("_vector").agg(
         F.min("_id").alias("id"), F.count(F.lit(1)).alias("copies")).withColumnRenamed("_vector", "vector"),
         new_work_dir(spark, "vectors"))
-    turned = distinct.select("id", "copies", "vector").mapInArrow(
-        _turn(_axes(distinct, size)), "id bigint, copies bigint, lead double, turned binary")
-    tiled = materialize(global_position(turned, [F.col("lead"), F.col("id"), F.col("turned")]).withColumn(
-        "tile", F.floor((F.col("position") - 1) / tile_rows)).drop("position"), new_work_dir(spark, "vector-tiles"))
-    # Unit vectors with this cosine differ by at most ``reach`` in any coordinate. One summary row for each tile.
-    reach = (2 - 2 * threshold) ** 0.5 + 1e-9
-    edges = sorted(tuple(r) for r in tiled.groupBy("tile").agg(F.min("lead"), F.max("lead")).collect())
-    least, most_lead = np.array([e[1] for e in edges]), np.array([e[2] for e in edges])
-    near = spark.createDataFrame([(e[0], int(np.searchsorted(most_lead, e[1] - reach)),
-                                   int(np.searchsorted(least, e[2] + reach, "right")) - 1) for e in edges],
-                                 "tile bigint, first bigint, last bigint")
-    met = (tiled.join(F.broadcast(near), "tile").withColumn("other", F.explode(F.sequence("first", "last")))
-           .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-           .select("low", "high", "tile", "id", "copies", "turned"))
-    links = materialize(met.groupBy("low", "high").applyInArrow(_compare(threshold), _PAIRS), new_work_dir(spark, "vector-links"))
+    lengths = sorted(r[0] for r in distinct.select(F.size("vector")).distinct().collect())
+    links = reduce(DataFrame.union, [_links_of_length(distinct.where(F.size("vector") == n), n, threshold, tile_rows) for n in lengths],
+                   spark.createDataFrame([], _PAIRS))
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     found = (distinct.select("vector", "id", "copies").join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
              .join(groups, "id", "left")
