@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from tidepool.llm import embedding_dedup
 from tidepool.llm.components import connected_components
 from tidepool.llm.embedding_dedup import link_near_vectors
 
@@ -42,3 +43,16 @@ def test_components(spark):
     links = [(k, k + 1) for k in range(1, 60)] + [(k, 1000) for k in range(1001, 1200)] + [(5000, 5000), (None, 3), (7000, 6999)]
     got = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
     assert got == {k: 1 for k in range(1, 61)} | {k: 1000 for k in range(1000, 1200)} | {6999: 6999, 7000: 6999}
+
+
+def test_comparisons_shuffle_no_vectors(spark, monkeypatch):
+    plans, store = {}, embedding_dedup.materialize
+
+    def seen(df, path):
+        plans[path.rsplit("/", 1)[1].rsplit("-", 1)[0]] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, path)
+
+    monkeypatch.setattr(embedding_dedup, "materialize", seen)
+    df = spark.createDataFrame([(k, [1.0, k % 7 / 9]) for k in range(60)], "vec_id bigint, embedding array<double>")
+    assert link_near_vectors(df, tile_rows=2).count() == 60
+    assert "Exchange" not in plans["vector-links"]

@@ -23,6 +23,7 @@ from tidepool.sources.tables import materialize
 
 _SAMPLE = 20_000  # vectors that the axes are fitted on; they change the speed, not the links
 _STEP = 16  # coordinates added between two bounds
+_PARTS, _PART_TILES = 12, 64  # parts of the stored tiles: at least so many, of about so many tiles
 _PAIRS = "id bigint, links bigint, root bigint"
 
 
@@ -73,50 +74,65 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.nda
     return np.nonzero(total >= threshold)
 
 
-def _compare(threshold: float):
-    """For one pair of tiles: how many vectors each one links to, and the smallest id that its links lead to."""
+def _pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """One row with all vectors of a tile."""
+    lead = table["lead"].to_numpy()
+    packed = [b"".join(table["turned"].to_pylist()), table["id"].to_numpy().tobytes(), table["copies"].to_numpy().tobytes()]
+    return pa.table({"tile": [key[0].as_py()], "least": [lead.min()], "most": [lead.max()],
+                     **{c: pa.array([v], pa.binary()) for c, v in zip(("turned", "ids", "copies"), packed)}})
 
-    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
-        turned = np.frombuffer(b"".join(table["turned"].to_pylist()), np.float64).reshape(len(ids), -1)
-        tile = table["tile"].to_numpy()
-        left, right = np.flatnonzero(tile == key[0].as_py()), np.flatnonzero(tile == key[1].as_py())
-        i, j = linked_pairs(turned[left], turned[right], threshold)
-        i, j = left[i], right[j]
-        if key[0] == key[1]:
-            i, j = i[i < j], j[i < j]
-        links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-        root = ids.copy()
-        while len(i):
-            low = np.minimum(root[i], root[j])
-            if (low == root[i]).all() and (low == root[j]).all():
-                break
-            np.minimum.at(root, i, low)
-            np.minimum.at(root, j, low)
-        used = np.flatnonzero(links)
-        return pa.table({"id": ids[used], "links": links[used].astype(np.int64), "root": root[used]})
+
+def _linked(a: dict, b: dict, size: int, threshold: float) -> pa.RecordBatch:
+    """For one pair of tiles: how many vectors each one links to, and the smallest id that its links lead to."""
+    x, y = (np.frombuffer(t["turned"], np.float64).reshape(-1, size) for t in (a, b))
+    i, j = linked_pairs(x, y, threshold)
+    ids, copies = (np.frombuffer(a[c], np.int64) for c in ("ids", "copies"))
+    if a["tile"] == b["tile"]:
+        i, j = i[i < j], j[i < j]
+    else:
+        ids, copies = (np.concatenate([own, np.frombuffer(b[c], np.int64)]) for c, own in (("ids", ids), ("copies", copies)))
+        j = j + len(x)
+    links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+    root = ids.copy()
+    while len(i):
+        low = np.minimum(root[i], root[j])
+        if (low == root[i]).all() and (low == root[j]).all():
+            break
+        np.minimum.at(root, i, low)
+        np.minimum.at(root, j, low)
+    used = np.flatnonzero(links)
+    return pa.RecordBatch.from_pydict({"id": ids[used], "links": links[used].astype(np.int64), "root": root[used]})
+
+
+def _compare(size: int, threshold: float):
+    def run(batches):
+        for batch in batches:
+            for k in range(batch.num_rows):
+                pair = batch.slice(k, 1).to_pylist()[0]
+                yield _linked(pair["a"], pair["b"], size, threshold)
 
     return run
 
 
 def _links_of_length(vectors: DataFrame, size: int, threshold: float, tile_rows: int) -> DataFrame:
-    """Links of each vector of ``size`` components, and the smallest id that they lead to, once for each pair of tiles."""
+    """Links of each vector of ``size`` components, and the smallest id that they lead to, once for each pair of tiles.
+
+    Tiles are stored once, and tasks read the pairs of them from there: no vector is shuffled for a comparison.
+    """
     spark = vectors.sparkSession
     turned = vectors.select("id", "copies", "vector").mapInArrow(
         _turn(_axes(vectors, size)), "id bigint, copies bigint, lead double, turned binary")
-    tiled = materialize(global_position(turned, [F.col("lead"), F.col("id"), F.col("turned")]).withColumn(
-        "tile", F.floor((F.col("position") - 1) / tile_rows)).drop("position"), new_work_dir(spark, "vector-tiles"))
-    # Unit vectors with this cosine differ by at most ``reach`` in any coordinate. One summary row for each tile.
+    tiled = global_position(turned, [F.col("lead"), F.col("id"), F.col("turned")]).withColumn(
+        "tile", F.floor((F.col("position") - 1) / tile_rows)).drop("position")
+    packed = tiled.groupBy("tile").applyInArrow(_pack, "tile bigint, least double, most double, turned binary, ids binary, copies binary")
+    # A task holds the tiles of one part while it goes through those of another.
+    parts = max(_PARTS, -(-vectors.count() // (tile_rows * _PART_TILES)))
+    tiles = materialize(packed.repartition(parts, "tile"), new_work_dir(spark, "vector-tiles"))
+    # Unit vectors with this cosine differ by at most ``reach`` in any coordinate.
     reach = (2 - 2 * threshold) ** 0.5 + 1e-9
-    edges = sorted(tuple(r) for r in tiled.groupBy("tile").agg(F.min("lead"), F.max("lead")).collect())
-    least, most_lead = np.array([e[1] for e in edges]), np.array([e[2] for e in edges])
-    near = spark.createDataFrame([(e[0], int(np.searchsorted(most_lead, e[1] - reach)),
-                                   int(np.searchsorted(least, e[2] + reach, "right")) - 1) for e in edges],
-                                 "tile bigint, first bigint, last bigint")
-    met = (tiled.join(F.broadcast(near), "tile").withColumn("other", F.explode(F.sequence("first", "last")))
-           .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-           .select("low", "high", "tile", "id", "copies", "turned"))
-    return materialize(met.groupBy("low", "high").applyInArrow(_compare(threshold), _PAIRS), new_work_dir(spark, "vector-links"))
+    a, b = (tiles.select("tile", "least", "most", F.struct("tile", "turned", "ids", "copies").alias(c)).alias(f"_{c}") for c in "ab")
+    pairs = a.hint("shuffle_replicate_nl").join(b, F.expr(f"_a.tile <= _b.tile AND _b.least <= _a.most + {reach!r}D")).select("a", "b")
+    return materialize(pairs.mapInArrow(_compare(size, threshold), _PAIRS), new_work_dir(spark, "vector-links"))
 
 
 def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
