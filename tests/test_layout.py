@@ -54,3 +54,10 @@ def test_substring_index_equals_scan(spark, sf001):
         flat = layout_jobs.search.flatten_results(spark.read.parquet(f"{sf001}/search_results.parquet"))
         scan = flat.where(F.col("content").contains(term)).select("request_id", "position", "url", "content")
         assert sorted(map(tuple, idx.collect())) == sorted(map(tuple, scan.collect()))
+
+
+def test_a_frequent_gram_is_spread_over_files(spark, tmp_path):
+    rows = spark.range(3000).select("id", F.lit("aaaa").alias("content"))
+    index = layout.build_trigram_index(rows, ["id"], "content", str(tmp_path / "index"))
+    assert index.count() == 3000 and len(index.inputFiles()) > 1
+    assert layout.substring_search(rows, index, ["id"], "content", "aaa").count() == 3000

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_FILE_GRAMS = 2_000_000  # at most about so many rows of the trigram table in a file
+
 
 def sorted_rewrite(df: DataFrame, path: str, keys: list[str], files: int,
                    bloom: list[str] | None = None) -> DataFrame:
@@ -114,9 +116,14 @@ def trigram_rows(df: DataFrame, key: list[str], text: str) -> DataFrame:
 
 
 def build_trigram_index(df: DataFrame, key: list[str], text: str, path: str) -> DataFrame:
-    """Store the distinct (gram, key) pairs, clustered by gram so lookups skip most row groups."""
+    """Store the distinct (gram, key) pairs, clustered by gram so lookups skip most row groups.
+
+    A file's share of the pairs is bounded, and a frequent gram is cut by key into several files.
+    """
     rows = trigram_rows(df, key, text)
-    (rows.repartitionByRange("gram").dropDuplicates(["gram", *key]).sortWithinPartitions("gram")
+    characters = df.agg(F.sum(F.length(text))).first()[0] or 0
+    files = max(df.sparkSession.sparkContext.defaultParallelism, -(-characters // _FILE_GRAMS))
+    (rows.repartitionByRange(files, "gram", *key).dropDuplicates(["gram", *key]).sortWithinPartitions("gram")
      .write.mode("overwrite").parquet(path))
     return df.sparkSession.read.parquet(path)
 
