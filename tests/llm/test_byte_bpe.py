@@ -4,10 +4,11 @@ import base64
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
-from tidepool.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, PerfectHash, decode, encode
+from tidepool.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, PerfectHash, decode, encode, merge_bytes, merge_many
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -46,3 +47,13 @@ def test_frames(spark, library):
     assert sorted(map(str, [(r.doc_id, r.token_ids) for r in out])) == sorted(map(str, [(i, library.encode_ordinary(t or "")) for i, t in rows]))
     assert all(bytes(r.decoded).decode() == (r.text or "") for r in out)
     assert decode(encode(df.limit(0), FILE), FILE).count() == 0
+
+
+def test_merging_together_equals_merging_alone():
+    with open(FILE, "rb") as f:
+        codec = ByteBpe(f.read())
+    rnd = random.Random(5)
+    words = [bytes(rnd.choices(b"aehinorst ", k=rnd.randint(1, 60))) for _ in range(3000)] + [b"a" * 60]
+    ids, sizes = merge_many(codec.byte_rank[list(b"".join(words))], np.array([len(w) for w in words]), codec.table)
+    ends = np.cumsum(sizes)
+    assert [tuple(ids[b - n:b]) for n, b in zip(sizes, ends)] == [merge_bytes(codec.byte_rank[list(w)].tolist(), codec.pairs) for w in words]
