@@ -27,7 +27,7 @@ _CLIP = 12.0
 _bytes = np.arange(256)
 _UPPER, _LOWER = (_bytes >= 65) & (_bytes <= 90), (_bytes >= 97) & (_bytes <= 122)
 _LETTER = _UPPER | _LOWER | (_bytes >= 128) | ((_bytes >= 48) & (_bytes <= 57))
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 1 << 20
 _BROADCAST_ROWS = 200_000
 
 
