@@ -46,18 +46,17 @@ def test_next_byte_probabilities_add_up_to_one(spark):
     assert abs(total - 1) < 1e-6 and 0 < whole < 1
 
 
-def test_tuning_texts_are_different_and_have_words(spark, monkeypatch):
-    texts = [None] * 3000 + ["", " \n "] * 500 + ["the same text"] * 3000 + [f"text number {k}" for k in range(200)]
-    docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    learned = []
-    monkeypatch.setattr(lm, "_learn", lambda stream, begins, model: learned.append(stream.tobytes()) or model)
-    lm.train(docs, tuning_texts=30)
-    found = learned[0].decode().splitlines()
-    assert len(found) == len(set(found)) == 30 and "" not in found
-    # With one text only, its first copy is for tuning and the others are counted.
+def test_tuning_texts_are_different_and_have_words(spark):
+    texts = [None] * 3000 + ["", " \n "] * 500 + ["the same text"] * 3000 + [f"text number {k}" for k in range(2000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    model = lm.train(docs)
+    # The weights are learned from one copy of every text with words.
+    stream, _ = lm.byte_stream(pa.array(sorted({t for t in texts if t and t.strip()})))
+    assert model["learned_bits"] == len(lm._events(stream, model["paths"])[1])
+    # All copies of a text are counted.
     model = lm.train(spark.createDataFrame([("ab",)] * 9, "text string"))
     _, bit, slots = lm._events(np.frombuffer(b"ab\n", np.uint8), model["paths"])
-    assert np.allclose(np.abs(model["odds"][0][slots[0]]), np.log(8.1 / 0.1))
+    assert np.allclose(np.abs(model["odds"][0][slots[0]]), np.log(9.1 / 0.1))
 
 
 def test_neighbours_do_not_matter(spark):

@@ -5,8 +5,9 @@ Every byte is a path of bits (frequent bytes have short ones). Several contexts
 (the last 2 to 6 bytes, and the word so far) each predict the next bit from how
 often it was 0 or 1 in the training texts; their log-odds are added with weights
 that depend on how well the long contexts are known, and a last table corrects
-what the sum gets wrong. Weights and corrections are learned online, batch by batch,
-on one copy of some training texts, which the counts leave out.
+what the sum gets wrong. Weights and corrections are learned online from all training
+texts: each task that counts bits also predicts every text from what it counted before,
+and the tasks' results are averaged.
 
 Beside it stands a word model: how often each word occurs in the training texts.
 Frequent words go to all tasks in a table of fixed size, and rare ones are joined.
@@ -36,6 +37,7 @@ _FREQUENT = 1 << 20  # words in the table that all tasks have
 _GATES = 64
 _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 _STEPS = 33  # of the table of corrections
+_WEIGHT = 0.4  # of a context that nothing was learned about
 
 
 def byte_stream(column) -> tuple[np.ndarray, np.ndarray]:
@@ -117,20 +119,57 @@ def _events(stream: np.ndarray, paths: dict, lead: int = 0) -> tuple[np.ndarray,
     return begins, (step >> np.uint32(2)) & np.uint32(1), slots
 
 
-def _count_bits(paths: dict, parts: int, weight: int = 1):
-    """Map task: zeros and ones of all counters, cut into parts, and the weight at which to add them."""
+def _count_bytes(batches):
+    """Map task: how often each byte occurs in the normal form of its texts, but for joined white space."""
+    total = np.zeros(256, np.int64)
+    for chunk in text_chunks(batches, "text", _READ):
+        total += np.bincount(utf8(chunk["text"])[0], minlength=256)
+        total[_END] += chunk.num_rows
+    yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(total)], ["byte", "n"])
+
+
+def _known_odds(counts: np.ndarray) -> np.ndarray:
+    """Log-odds of counters, given as zeros and ones in turn; the last two bits tell how often one was seen, so that one read gives both."""
+    zeros, ones = counts[::2].astype(np.float32), counts[1::2].astype(np.float32)
+    odds = np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1)))
+    seen = np.minimum(3, np.log2(1 + ones + zeros) / np.float32(1.5)).astype(np.uint32)
+    return (odds.view(np.uint32) & ~np.uint32(3) | seen).view(np.float32)
+
+
+def _count_bits(paths: dict, parts: int):
+    """Map task: zeros and ones of all counters, cut into parts, and as one more part what the mixer learned.
+
+    The odds that the mixer learns with are those of the texts before, and are renewed whenever half as much text again
+    was counted. Of equal texts in a task, it learns from the first only: the counts know the others.
+    """
 
     def run(batches):
         totals, one = np.zeros((CONTEXTS, SLOTS * 2), np.uint32), np.uint32(1)
+        model, mixer, had = {"odds": np.zeros((CONTEXTS, SLOTS), np.float32)}, new_mixer(), set()
+        counted = renewed = 0
         for chunk in text_chunks(batches, "text", _READ):
             stream, begins = byte_stream(chunk["text"])
+            fresh = np.zeros(len(begins) - 1, bool)
+            for k, (a, b) in enumerate(zip(begins[:-1].tolist(), begins[1:].tolist())):
+                key = hash(stream[a:b].tobytes())
+                fresh[k] = b - a > 1 and key not in had
+                had.add(key)
             for a, b, lead in _pieces(begins):
-                _, bit, slots = _events(stream[a - lead:b], paths, lead)
+                at, bit, slots = _events(stream[a - lead:b], paths, lead)
+                if counted > 1.5 * renewed:
+                    for k in range(CONTEXTS):
+                        model["odds"][k] = _known_odds(totals[k])
+                    renewed = counted
+                first, end = np.searchsorted(begins, a, "right") - 1, np.searchsorted(begins, b)
+                if fresh[first:end].any():
+                    x, gate = _inputs(slots, model)
+                    new = np.repeat(fresh[first:end], np.diff(np.append(at[np.maximum(begins[first:end], a) - a], len(bit))))
+                    learn(mixer, *((bit, x, gate) if new.all() else (bit[new], x[:, new], gate[new])))
                 for k in range(CONTEXTS):
                     np.add.at(totals[k], slots[k] * np.uint32(2) + bit, one)
-        for k, part in enumerate(np.array_split(totals.reshape(-1, 2), parts)):
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([weight], pa.int32()), pa.array([part.tobytes()], pa.binary())],
-                                             ["part", "weight", "counts"])
+                counted += b - a
+        for k, part in enumerate([*np.array_split(totals.reshape(-1, 2), parts), _share(mixer)]):
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["part", "counts"])
 
     return run
 
@@ -148,19 +187,21 @@ def _pieces(begins: np.ndarray):
         a = b
 
 
-def _add_up(batches):
-    """Log-odds of each counter; the last two bits tell how often it was seen, so that one read gives both."""
-    total, part = None, 0
-    for batch in batches:
-        for k, weight, counts in zip(batch["part"].to_pylist(), batch["weight"].to_pylist(), batch["counts"]):
-            counts = np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64) * weight
-            total, part = counts if total is None else total + counts, k
-    if total is not None:
-        zeros, ones = total[::2], total[1::2]
-        odds = np.log((ones + 0.1) / (zeros + 0.1)).astype(np.float32)
-        seen = np.minimum(3, np.log2(1 + ones + zeros) / 1.5).astype(np.uint32)
-        known = odds.view(np.uint32) & ~np.uint32(3) | seen
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([known.tobytes()], pa.binary())], ["part", "odds"])
+def _add_up(parts: int):
+    """Map task: log-odds of each counter of a part; of the last part, the sums of what the mixers learned."""
+
+    def run(batches):
+        total, part = None, 0
+        for batch in batches:
+            for k, counts in zip(batch["part"].to_pylist(), batch["counts"]):
+                kind, wide = (np.uint32, np.int64) if k < parts else (np.float64, np.float64)
+                counts = np.frombuffer(counts.as_buffer(), kind).astype(wide)
+                total, part = counts if total is None else total + counts, k
+        if total is not None:
+            found = _known_odds(total) if part < parts else total
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([found.tobytes()], pa.binary())], ["part", "found"])
+
+    return run
 
 
 def _inputs(slots: list[np.ndarray], model: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -185,58 +226,60 @@ def _mixed(x: np.ndarray, gate: np.ndarray, model: dict) -> tuple[np.ndarray, np
     return total, total + np.take(model["corrections"].astype(np.float32), place, mode="clip"), place
 
 
-def _learn(stream: np.ndarray, begins: np.ndarray, model: dict, passes: int = 3, batch: int = 1024) -> dict:
-    """Online learning on the tuning texts: weights follow the error's gradient, corrections the mean error."""
-    model = model | {"weights": np.full((CONTEXTS + 1, _GATES), 0.4), "corrections": np.zeros(_GATES * _STEPS)}
-    model["weights"][CONTEXTS] = 0
-    seen, turn = np.zeros(_GATES * _STEPS), 0
-    for a, b, lead in list(_pieces(begins)) * passes:
-        _, bit, slots = _events(stream[a - lead:b], model["paths"], lead)
-        x, gate = _inputs(slots, model)
-        for k in range(0, len(bit), batch):
-            own = slice(k, k + batch)
-            plain, refined, place = _mixed(x[:, own], gate[own], model)
-            error = bit[own] - 1 / (1 + np.exp(-plain))
-            rate = 0.5 / (1 + turn / 100) ** 0.5
-            many = np.bincount(gate[own], minlength=_GATES) + 50
-            for j in range(CONTEXTS):
-                model["weights"][j] += rate * np.bincount(gate[own], error * x[j, own], _GATES) / many / 4
-            model["weights"][CONTEXTS] += rate * np.bincount(gate[own], error, _GATES) / many
-            seen += np.bincount(place, minlength=len(seen))
-            p = 1 / (1 + np.exp(-refined))
-            model["corrections"] += np.bincount(place, bit[own] - p, len(seen)) / (np.bincount(place, p * (1 - p), len(seen)) + 5 + 0.05 * seen)
-            turn += 1
-    return model
+def new_mixer() -> dict:
+    """Weights of the contexts and corrections, before anything is learned, and how many bits each gate and place has seen."""
+    weights = np.full((CONTEXTS + 1, _GATES), _WEIGHT)
+    weights[CONTEXTS] = 0
+    return {"weights": weights, "corrections": np.zeros(_GATES * _STEPS), "gates": np.zeros(_GATES), "places": np.zeros(_GATES * _STEPS), "turn": 0}
+
 
+def learn(mixer: dict, bit: np.ndarray, x: np.ndarray, gate: np.ndarray, batch: int = 8192):
+    """Online learning: weights follow the error's gradient, corrections the mean error."""
+    for k in range(0, len(bit), batch):
+        own = slice(k, k + batch)
+        plain, refined, place = _mixed(x[:, own], gate[own], mixer)
+        error = bit[own] - 1 / (1 + np.exp(-plain))
+        rate = 0.5 / (1 + mixer["turn"] / 100) ** 0.5
+        many = np.bincount(gate[own], minlength=_GATES)
+        for j in range(CONTEXTS):
+            mixer["weights"][j] += rate * np.bincount(gate[own], error * x[j, own], _GATES) / (many + 50) / 4
+        mixer["weights"][CONTEXTS] += rate * np.bincount(gate[own], error, _GATES) / (many + 50)
+        mixer["gates"] += many
+        mixer["places"] += np.bincount(place, minlength=_GATES * _STEPS)
+        p = 1 / (1 + np.exp(-refined))
+        mixer["corrections"] += np.bincount(place, bit[own] - p, _GATES * _STEPS) / (
+            np.bincount(place, p * (1 - p), _GATES * _STEPS) + 5 + 0.05 * mixer["places"])
+        mixer["turn"] += 1
 
-def _tuning_texts(rows: DataFrame, most: int) -> pa.Table:
-    """One copy each of up to ``most`` texts with words, at most a fifth of the different ones, in a random order."""
-    key = F.xxhash64("text")
-    rows = rows.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    keys = rows.select(key.alias("key")).distinct()
-    number = min(most, -(-keys.count() // 5))
-    chosen = [r["key"] for r in keys.orderBy(F.xxhash64("key"), "key").limit(number).collect()]
-    return rows.where(key.isin(chosen)).distinct().orderBy(F.xxhash64(key), "text").toArrow()
 
+def _share(mixer: dict) -> np.ndarray:
+    """What a mixer adds to the average of all: everything learned, times the bits that it was learned from."""
+    return np.concatenate([(mixer["weights"] * mixer["gates"]).ravel(), mixer["corrections"] * mixer["places"], mixer["gates"], mixer["places"]])
 
-def train(docs: DataFrame, text_col: str = "text", tuning_texts: int = 400) -> dict:
-    """Counts over all texts of ``docs``, but for one copy of up to ``tuning_texts`` that the weights are learned on."""
+
+def _average(shares: np.ndarray) -> dict:
+    weights, corrections, gates, places = np.split(shares, np.cumsum([(CONTEXTS + 1) * _GATES, _GATES * _STEPS, _GATES]))
+    start = new_mixer()
+    return {"weights": np.where(gates > 0, weights.reshape(-1, _GATES) / np.maximum(1, gates), start["weights"]),
+            "corrections": corrections / np.maximum(1, places), "learned_bits": int(gates.sum())}
+
+
+def train(docs: DataFrame, text_col: str = "text") -> dict:
+    """Counts, weights and corrections from all texts of ``docs``."""
     spark = docs.sparkSession
     rows = docs.select(F.col(text_col).alias("text"))
-    tuning = _tuning_texts(rows, tuning_texts)
-    held = tuning["text"]
-    stream, begins = byte_stream(held)
-    paths = bit_paths(np.bincount(stream, minlength=256))
+    often = np.zeros(256, np.int64)
+    for byte, n in rows.mapInArrow(_count_bytes, "byte int, n bigint").groupBy("byte").agg(F.sum("n")).collect():
+        often[ord(chr(byte).lower()) if byte < 128 else byte] += n
+    paths = bit_paths(often)
     parts = min(1024, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    kind = "part int, weight int, counts binary"
-    taken_out = spark.createDataFrame(tuning, "text string").coalesce(1).mapInArrow(_count_bits(paths, parts, -1), kind)
-    counted = (rows.mapInArrow(_count_bits(paths, parts), kind).union(taken_out)
-               .repartitionById(parts, F.col("part")).mapInArrow(_add_up, "part int, odds binary").collect())
-    model = {"paths": paths, "odds": np.zeros((CONTEXTS, SLOTS), np.float32)}
-    if counted:  # a table of fixed size, whatever the corpus
-        whole = b"".join(bytes(r["odds"]) for r in sorted(counted, key=lambda r: r["part"]))
-        model["odds"] = np.frombuffer(whole, np.float32).reshape(CONTEXTS, SLOTS)
-    return _learn(stream, begins, model)
+    found = (rows.mapInArrow(_count_bits(paths, parts), "part int, counts binary").repartitionById(parts + 1, F.col("part"))
+             .mapInArrow(_add_up(parts), "part int, found binary").collect())
+    model = {"paths": paths, "odds": np.zeros((CONTEXTS, SLOTS), np.float32)} | _average(_share(new_mixer()))
+    if found:  # tables of fixed size, whatever the corpus
+        *odds, learned = [bytes(r["found"]) for r in sorted(found, key=lambda r: r["part"])]
+        model |= {"odds": np.frombuffer(b"".join(odds), np.float32).reshape(CONTEXTS, SLOTS)} | _average(np.frombuffer(learned, np.float64))
+    return model
 
 
 def text_log10(column, model: dict) -> np.ndarray:
