@@ -62,3 +62,10 @@ def test_column_report(spark, odd):
             _, [(rows, filled, distinct, *rest)] = duck_rows(odd, f"SELECT count(*), count({c}), count(DISTINCT {c}), {counts} FROM {t}")
             expected[t, f.name] = (rows, rows - filled, distinct, filled - distinct, *rest)
     assert found == expected
+
+
+def test_column_report_copies_no_row_for_each_column(spark):
+    rows = [(1, "a", None), (1, "b", float("nan")), (None, " ", float("nan")), (2, "b", -0.0), (2, None, 0.0)]
+    found = profile_jobs.profile_columns(spark.createDataFrame(rows, "n int, `t.x` string, d double"))
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r)[:6] for r in found.collect()] == [("n", 5, 1, 2, 2, 0), ("t.x", 5, 1, 3, 1, 1), ("d", 5, 1, 2, 2, 0)]

@@ -23,19 +23,22 @@ _COUNTS = ["null_count", "distinct_count", "duplicate_count", "blank_count", "em
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column: nulls, distinct and repeated values, and for text how many are blank or hold an address or number.
 
-    One aggregation reads the table once. Long texts are compared by their SHA-256, so that they don't move.
+    Each column is read and grouped by itself, so that no row is copied for every column and only the column's values
+    move. Long texts are compared by their SHA-256, so that they don't move.
     """
-    found = []
-    for k, field in enumerate(table.schema.fields):
+    reports = []
+    for field in table.schema.fields:
         c, text = F.col(f"`{field.name}`"), isinstance(field.dataType, StringType)
         value = F.when(F.octet_length(c) >= 64, F.sha2(c.cast("binary"), 256)).otherwise(c) if text else c
         tests = [F.trim(c) == "", c.rlike(EMAIL), c.rlike(PHONE)] if text else [F.lit(False)] * 3
-        found += [F.count(c).alias(f"n{k}"), F.count_distinct(value).alias(f"d{k}"), *[F.count_if(t).alias(f"t{k}_{j}") for j, t in enumerate(tests)]]
-    totals = table.agg(F.count(F.lit(1)).alias("row_count"), *found)
-    columns = [F.struct(F.lit(f.name).alias("column_name"), (F.col("row_count") - F.col(f"n{k}")).alias("null_count"), F.col(f"d{k}").alias("distinct_count"),
-                        (F.col(f"n{k}") - F.col(f"d{k}")).alias("duplicate_count"), F.col(f"t{k}_0").alias("blank_count"),
-                        F.col(f"t{k}_1").alias("email_count"), F.col(f"t{k}_2").alias("phone_count")) for k, f in enumerate(table.schema.fields)]
-    return totals.select("row_count", F.explode(F.array(*columns)).alias("_c")).select("_c.column_name", "row_count", *[f"_c.{c}" for c in _COUNTS])
+        values = table.groupBy(value.alias("_value")).agg(F.count(F.lit(1)).alias("_rows"), F.count(c).alias("_filled"),
+                                                          *[F.count_if(t).alias(n) for t, n in zip(tests, _COUNTS[3:])])
+        total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+        totals = values.agg(total("_rows").alias("row_count"), total("_filled").alias("_filled"), F.count("_value").alias("distinct_count"),
+                            *[total(n).alias(n) for n in _COUNTS[3:]])
+        reports.append(totals.withColumns({"null_count": F.col("row_count") - F.col("_filled"), "duplicate_count": F.col("_filled") - F.col("distinct_count")})
+                       .select(F.lit(field.name).alias("column_name"), "row_count", *_COUNTS))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def column_quality_report(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = SOURCE_TABLES) -> DataFrame:
