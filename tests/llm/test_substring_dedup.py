@@ -45,3 +45,10 @@ def test_empty_and_clashing_columns(spark):
     row = remove_repeats(df).first()
     assert (row.part, row.n_words, row.kept_text) == ("x", 2, "a b")
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+def test_filtered_result_cuts_each_text_once(spark):
+    df = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id bigint, text string")
+    kept = remove_repeats(df).where("n_removed < n_words")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.doc_id for r in kept.collect()] == [1]

@@ -33,7 +33,7 @@ _RUNS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+").fi
 _QUICK_RUNS = re.compile(r" ?\S+|\s+(?!\S)|\s+").findall  # the same for texts without the characters below
 _NO_SPACE = re.compile("[\x1c-\x1f]").search
 _CACHED_RUNS = 1 << 18
-_TEXT_BYTES = 1 << 21  # encoded at a time
+_TEXT_BYTES = 1 << 20  # encoded at a time
 _NO_TOKEN = (1 << 20) - 1  # stands beyond both ends of a pre-token
 _NO_RANK = 1 << 30
 _LONG = 64  # bytes from which a pre-token is merged by itself

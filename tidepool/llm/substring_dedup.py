@@ -192,7 +192,7 @@ def _keep_words(n: int):
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()),
                                            pa.array(removed, pa.int64())], ["kept_text", "n_words", "n_removed"])
 
-    return keep
+    return keep.asNondeterministic()  # so that a filter on its result doesn't cut every text a second time
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13) -> DataFrame:
