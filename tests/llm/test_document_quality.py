@@ -28,3 +28,12 @@ def test_odd_rows(spark):
     labels = spark.createDataFrame([(1, 1, 0), (1, None, None)], "doc_id bigint, quality int, toxic int")
     assert [r.quality for r in quality.classify(docs, labels).collect()] == [0.5, 0.5]
     assert quality.classify(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_texts_are_not_stored_again(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(quality, "materialize", lambda df, path: stored.append(df.columns) or df)
+    docs = spark.createDataFrame([(1, "a b", "s", "en")], "doc_id bigint, text string, source string, lang string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int")
+    assert [r.text for r in quality.classify(docs, labels).collect()] == ["a b"]
+    assert len(stored) == 2 and not any("text" in columns for columns in stored)

@@ -142,16 +142,16 @@ def _shrunk(level: DataFrame, above: str, name: str) -> DataFrame:
     return level.withColumn(name, (F.col("p") + strength * F.col(above)) / (F.col("n") + strength))
 
 
-def posterior(scored: DataFrame, site: Column, section: Column, evidence_col: str = "evidence") -> DataFrame:
+def posterior(scored: DataFrame, site: Column, section: Column, evidence_col: str = "evidence", stored: DataFrame | None = None) -> DataFrame:
     """Add ``site_rate``, ``section_rate`` and ``quality``, the posterior probability that a document is good.
 
-    Documents without a site, or without a section, form a group of their own. ``scored`` is read more than once, so
-    pass a stored table.
+    Documents without a site, or without a section, form a group of their own. The rates come from ``stored``, the same
+    documents in a table that needs no texts; without it ``scored`` is read more than once, and should be a stored table.
     """
     odds = lambda p: F.log(p / (1 - p))
-    rows = scored.withColumns({"_site": F.coalesce(site.cast("string"), F.lit("")), "_section": F.coalesce(section.cast("string"), F.lit("")),
-                               "_p": 1 / (1 + F.exp(-F.col(evidence_col)))})
-    sections = rows.groupBy("_site", "_section").agg(F.sum("_p").alias("p"), F.count(F.lit(1)).alias("n"))
+    keys = {"_site": F.coalesce(site.cast("string"), F.lit("")), "_section": F.coalesce(section.cast("string"), F.lit(""))}
+    sections = (scored if stored is None else stored).withColumns(keys).groupBy("_site", "_section").agg(
+        F.sum(1 / (1 + F.exp(-F.col(evidence_col)))).alias("p"), F.count(F.lit(1)).alias("n"))
     whole = sections.agg(F.sum("p") / F.sum("n")).first()[0]
     mean = min(max(whole if whole is not None else 0.5, 1e-3), 1 - 1e-3)
     sites = _shrunk(sections.groupBy("_site").agg(F.sum("p").alias("p"), F.sum("n").alias("n")).withColumn("above", F.lit(mean)),
@@ -160,9 +160,9 @@ def posterior(scored: DataFrame, site: Column, section: Column, evidence_col: st
     rates = materialize(rates, new_work_dir(scored.sparkSession, "section-rates"))
     if rates.count() <= _BROADCAST_ROWS:  # so that texts don't move to a common site
         rates = F.broadcast(rates)
-    return (rows.drop("site_rate", "section_rate").join(rates, ["_site", "_section"])
+    return (scored.withColumns(keys).drop("site_rate", "section_rate").join(rates, ["_site", "_section"])
             .withColumn("quality", 1 / (1 + F.exp(-(F.col(evidence_col) + odds(F.col("section_rate")) - odds(F.lit(mean))))))
-            .drop("_site", "_section", "_p"))
+            .drop("_site", "_section"))
 
 
 def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_rows: int = 12_000,
@@ -172,8 +172,8 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     A labelled document is good if its ``quality`` is 1 and its ``toxic`` is not. The site is the document's source and the
     section its language there. Columns of ``docs`` that have the name of a new column are replaced.
     With too few labels (some 90, say) no feature stands out from chance, and documents are not told apart by their text.
-    The documents are stored with their evidence, so that each text is scored once; without ``keep_text`` the texts are
-    left out. Of a document that is labelled twice, each label counts.
+    The documents are stored with their evidence, but never their texts: with ``keep_text`` each text is scored a second
+    time when the result is read, and without it the texts are left out. Of a document that is labelled twice, each label counts.
     """
     spark = docs.sparkSession
     known = labels.where("quality IS NOT NULL").select(F.col("doc_id").alias("_id"), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
@@ -181,5 +181,5 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     taken = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * most_rows)
     model = train(docs.join(F.broadcast(taken), docs[id_col] == F.col("_id")), text_col, "good", most_rows)  # most_rows ids, about
     scored = docs.withColumn("evidence", evidence(F.col(text_col), model, spark))
-    stored = materialize(scored if keep_text else scored.drop(text_col), new_work_dir(spark, "document-evidence"))
-    return posterior(stored, F.col("source"), F.col("lang"))
+    stored = materialize(scored.drop(text_col), new_work_dir(spark, "document-evidence"))
+    return posterior(scored if keep_text else stored, F.col("source"), F.col("lang"), stored=stored)
