@@ -61,3 +61,26 @@ def test_a_frequent_gram_is_spread_over_files(spark, tmp_path):
     index = layout.build_trigram_index(rows, ["id"], "content", str(tmp_path / "index"))
     assert index.count() == 3000 and len(index.inputFiles()) > 1
     assert layout.substring_search(rows, index, ["id"], "content", "aaa").count() == 3000
+
+
+def test_pairs_are_compared_only_where_keys_repeat(spark):
+    rows = spark.createDataFrame([(1, "abcabc"), (2, "bcd"), (3, None), (None, "abc"), (4, "")], "id int, content string")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    pairs = layout.trigram_pairs(rows, ["id"], "content")
+    assert "Aggregate" not in plan(pairs) and plan(pairs).count("Exchange") == 1 and "rangepartitioning" not in plan(pairs)
+    assert pairs.count() == pairs.distinct().count() == 5
+    # Texts that share a key, a null one included, have each gram of the key once.
+    repeated = layout.trigram_pairs(rows.union(rows).union(spark.createDataFrame([(2, "abcd")], rows.schema)), ["id"], "content")
+    assert "Aggregate" in plan(repeated) and plan(repeated).count("Exchange") == 1
+    assert repeated.count() == repeated.distinct().count() == 6
+    assert layout.trigram_pairs(rows.limit(0), ["id"], "content").count() == 0
+
+
+def test_files_hold_ranges_of_grams(spark, tmp_path):
+    # Long texts of made-up letters, so that no gram is frequent.
+    rows = spark.range(40).select("id", F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(40)), lambda k: F.md5((F.col("id") * 99 + k).cast("string")))).alias("content"))
+    index = layout.build_trigram_index(rows, ["id"], "content", str(tmp_path / "index"))
+    ranges = sorted((r["lo"], r["hi"]) for r in layout.file_ranges(index, "gram").collect())
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    want = {(r["id"], r["content"][k:k + 3]) for r in rows.collect() for k in range(len(r["content"]) - 2)}
+    assert index.count() == len(want)

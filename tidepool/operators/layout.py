lookup_substring: build the trigram table in one pass over the texts

Symptom: building the trigram table for lookup_substring took most of its CPU time, 3,579 CPU seconds per GB of search results.
Evidence: every text was cut into trigrams twice, the first time only to find the ranges of the files, and all 14.1 million pairs then went through two aggregations to drop repeats, though a text's own trigrams are distinct already.
Fix: the trigrams' hashes are evenly spread, so each file's range is now worked out from the hash itself; frequent trigrams are still dealt over several files by key. Pairs are compared only when several texts share a key, which a count per key tells first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 873 -> 527 s, shuffle 1.21 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.41 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 3866 -> 2266 s, shuffle 7.12 -> 8.02 GB, spill 5.55 -> 6.67 GB, read 3.21 -> 2.44 GB, longest task 76 -> 67 s, peak JVM execution memory of a task 2684 -> 973 MB; with hot keys, at 1 GB of input CPU 838 -> 533 s, shuffle 1.21 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.41 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -120,14 +120,31 @@ def build_trigram_index(df: DataFrame, key: list[str], text: str, path: str) ->
 
     A file's share of the pairs is bounded, and a frequent gram is cut by key into several files.
     """
-    rows = trigram_rows(df, key, text)
-    characters = df.agg(F.sum(F.length(text))).first()[0] or 0
-    files = max(df.sparkSession.sparkContext.defaultParallelism, -(-characters // _FILE_GRAMS))
-    (rows.repartitionByRange(files, "gram", *key).dropDuplicates(["gram", *key]).sortWithinPartitions("gram")
-     .write.mode("overwrite").parquet(path))
+    trigram_pairs(df, key, text).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def trigram_pairs(df: DataFrame, key: list[str], text: str) -> DataFrame:
+    """The distinct (gram, key) pairs, dealt out and sorted as the files hold them.
+
+    Hashes are spread evenly, so each file's range of grams is known beforehand, and texts are not cut a second time to
+    find the ranges. A gram has a row per text at most. Where that is much of a file, keys are dealt into slices, each with
+    files of its own.
+
+    A text's own grams are distinct already, so pairs are only compared if several texts share a key.
+    """
+    per_key = df.groupBy(*key).agg(F.count(text).alias("texts"), F.sum(F.length(text)).alias("characters"))
+    repeats, texts, characters = (n or 0 for n in per_key.agg(F.max("texts"), F.sum("texts"), F.sum("characters")).first())
+    files = max(df.sparkSession.sparkContext.defaultParallelism, -(-characters // _FILE_GRAMS))
+    slices = min(files, 1 + 8 * texts * files // max(1, characters))
+    ranges = -(-files // slices)
+    # The upper 31 bits of a gram, counted from 0, tell its range.
+    place = F.shiftright((F.shiftright("gram", 33) + F.lit(1 << 30)) * F.lit(ranges), 31)
+    file = (F.pmod(F.xxhash64(*key), F.lit(slices)) * ranges + place).cast("int")
+    pairs = trigram_rows(df, key, text).withColumn("_file", file).repartitionById(slices * ranges, F.col("_file"))
+    return (pairs.dropDuplicates(["_file", "gram", *key]) if repeats > 1 else pairs).drop("_file").sortWithinPartitions("gram")
+
+
 def _gram_hashes(spark, term: str) -> list[int]:
     grams = sorted({term[i:i + 3] for i in range(len(term) - 2)})
     hashed = spark.createDataFrame([(g,) for g in grams], "g string").select(F.xxhash64("g"))
