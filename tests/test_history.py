@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from tidepool.functions.columns import parse_mail_time
-from tidepool.operators.history import states_at, validity_periods
+from tidepool.operators import history
+from tidepool.operators.history import states_at, stay_times, stays, validity_periods
 from tidepool.plans import change_jobs, history_jobs
 
 LOG = "k bigint, op string, seq bigint, changed_at timestamp_ntz, v string"
@@ -52,6 +54,38 @@ def test_hot_key_in_many_ranges(spark):
     assert found.where("is_current <> (valid_to IS NULL)").count() == 0
 
 
+def test_stays_use_the_ranges_of_the_versions(spark, monkeypatch):
+    rnd = random.Random(9)
+    base = [(k, rnd.choice(["x", None])) for k in range(0, 40, 2)]
+    log = [(7 if rnd.random() < 0.7 else rnd.randrange(40), rnd.choice(["INSERT", "UPDATE", "UPDATE", "DELETE"]), seq,
+            T + dt.timedelta(hours=rnd.randrange(600)), rnd.choice(["x", "y", None])) for seq in range(3000)]
+    tables = spark.createDataFrame(base, "k bigint, v string"), spark.createDataFrame(log + log[:50], LOG)
+    want = []
+    for k, v, begin, end in sorted(plain_periods(base, log), key=lambda r: (r[0], r[2] or dt.datetime.min)):
+        if want and want[-1][:2] == [k, v] and want[-1][3] == begin:
+            want[-1][3] = end
+        else:
+            want.append([k, v, begin, end])
+    rows = lambda df: sorted(str([r.k, r.v, r.began, r.ended]) for r in df.collect())
+    assert rows(stays(validity_periods(*tables, "k"), "k", ["v"])) == sorted(map(str, want))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small ranges stay apart
+    try:
+        versions = validity_periods(*tables, "k", keep_range=True)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert versions.select("_range").distinct().count() > 1
+    monkeypatch.setattr(history, "sorted_ranges", None)  # they aren't sorted again
+    found = stays(versions, "k", ["v"])
+    assert rows(found) == sorted(map(str, want))
+    monkeypatch.undo()
+    times = {r.v: r for r in stay_times(found, ["v"]).collect()}
+    for v in ("x", "y", None):
+        own = [(b, e) for _, w, b, e in want if w == v]
+        hours = [(e - b).total_seconds() / 3600 for b, e in own if b and e]
+        assert (times[v].stays, times[v].open_stays) == (len(own), sum(e is None for _, e in own))
+        assert times[v].mean_hours == pytest.approx(sum(hours) / len(hours)) and times[v].median_hours == pytest.approx(statistics.median(hours))
+
+
 def test_versions_hold_every_past_state(spark, sf001):
     versions, columns = history_jobs.order_versions(spark, sf001), change_jobs.ORDER_COLUMNS
     at = F.lit(change_jobs.AS_OF.isoformat(" ")).cast("timestamp_ntz")

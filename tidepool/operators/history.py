order_status_times: sort the order versions once and store the stays

Symptom: order_status_times shuffled far more than it reads: 457 MB written and 813 MB read for 0.05 GB of orders and changes.
Evidence: all columns of an order went through the shuffles though only plant and status count; the versions were sorted into ranges a second time to find the stays; and the stays were worked out twice, for the counts and for the medians.
Fix: only the order id, plant and status are kept from the start, the versions keep the ranges that they were sorted into, and the stays are checkpointed before both results read them. An order with very many changes is still spread over several ranges.
Effect: at 1 GB of input CPU 1289 -> 730 s, shuffle 4.50 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.19 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 4456 -> 2282 s, shuffle 27.03 -> 9.59 GB, spill 1.36 -> 0.34 GB, read 3.56 -> 1.11 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1061 -> 596 s, shuffle 4.11 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.ranking import medians, neighbour, sorted_ranges
+from tidepool.session import checkpoint_root
 
 
-def validity_periods(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def validity_periods(base: DataFrame, changes: DataFrame, key: str, keep_range: bool = False) -> DataFrame:
     """One row per state that a key ever had, with ``valid_from``, ``valid_to`` and ``is_current``.
 
     Rows of ``base`` are valid from before the log (null). A state ends when the key's next change comes, a DELETE
@@ -22,7 +23,7 @@ def validity_periods(base: DataFrame, changes: DataFrame, key: str) -> DataFrame
 
     Changes are sorted into ranges by key and time. Within a range a change ends at the next one of its key; the last
     one of a range ends at the first change of the next range, if that has the same key. So no task holds all changes
-    of a key.
+    of a key. With ``keep_range``, rows have the number of their range in ``_range``, and ``stays`` needn't sort them again.
     """
     payload = [c for c in base.columns if c != key]
     types = {c: base.schema[c].dataType for c in payload}
@@ -32,17 +33,21 @@ def validity_periods(base: DataFrame, changes: DataFrame, key: str) -> DataFrame
                     *[F.col(f"_c.{c}").cast(types[c]).alias(c) for c in payload]))
     states = sorted_ranges(states, [F.col(key), F.asc_nulls_first("valid_from")])
     found = neighbour(states, key, "valid_from", ["valid_from"], "_next").withColumn("valid_to", F.col("_next.valid_from"))
-    return found.where("_op <> 'DELETE'").select(key, *payload, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    return found.where("_op <> 'DELETE'").select(key, *payload, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+                                                 *["_range"] * keep_range)
 
 
 def stays(versions: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Longest runs of versions of a key that follow each other without a gap and agree in ``columns``.
 
     Each has its ``columns``, ``began`` and ``ended``; ``began`` is null for what was there before the log, ``ended`` for
-    what still lasts. Nulls in ``columns`` agree with each other.
+    what still lasts. Nulls in ``columns`` agree with each other. Versions with a ``_range`` of ``validity_periods`` stay in it.
     """
     fields = ["valid_from", "valid_to", *columns]
-    rows = sorted_ranges(versions.select(key, *fields), [F.col(key), F.asc_nulls_first("valid_from")])
+    if "_range" in versions.columns:
+        rows = versions.select(key, *fields, "_range")
+    else:
+        rows = sorted_ranges(versions.select(key, *fields), [F.col(key), F.asc_nulls_first("valid_from")])
     rows = neighbour(neighbour(rows, key, "valid_from", fields, "_next"), key, "valid_from", fields, "_last", after=False)
     same = lambda other: [F.col(other)[c].eqNullSafe(F.col(c)) for c in columns]
     goes_on = reduce(lambda a, b: a & b, same("_next"), F.col("_next.valid_from") == F.col("valid_to"))
@@ -56,10 +61,14 @@ def stays(versions: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def stay_times(found: DataFrame, columns: list[str]) -> DataFrame:
-    """Number of stays per group, those that still last, and the mean and median hours of those with a known length."""
+    """Number of stays per group, those that still last, and the mean and median hours of those with a known length.
+
+    The stays are checkpointed, since the counts and the medians both read them.
+    """
+    checkpoint_root(found.sparkSession)
     seconds = (F.col("ended") - F.col("began")).cast("interval second").cast("decimal(18,6)")
-    timed = found.withColumn("_hours", (seconds / 3600).cast("double"))
-    out = timed.groupBy(*columns).agg(F.count(F.lit(1)).alias("stays"), F.count_if(F.col("ended").isNull()).alias("open_stays"),
+    timed = found.select(*columns, F.col("ended").isNull().alias("_open"), (seconds / 3600).cast("double").alias("_hours")).checkpoint()
+    out = timed.groupBy(*columns).agg(F.count(F.lit(1)).alias("stays"), F.count_if("_open").alias("open_stays"),
                                       F.avg("_hours").alias("mean_hours"))
     middle = medians(timed, columns, "_hours", "median_hours").select(F.struct(*columns).alias("_g"), "median_hours")
     return out.join(middle, F.struct(*columns).eqNullSafe(F.col("_g")), "left").drop("_g")

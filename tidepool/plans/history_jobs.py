@@ -25,7 +25,8 @@ def order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders stay in each status at each plant; shows where they get stuck."""
-    versions = validity_periods(read_table(spark, data_dir, "plant_orders"), read_table(spark, data_dir, "order_changes"), KEY)
+    orders = read_table(spark, data_dir, "plant_orders").select(KEY, "mfg_plant_id", "order_status")
+    versions = validity_periods(orders, read_table(spark, data_dir, "order_changes"), KEY, keep_range=True)
     versions = versions.withColumn("status", F.upper(F.trim("order_status")))
     return stay_times(stays(versions, KEY, ["mfg_plant_id", "status"]), ["mfg_plant_id", "status"])
 
