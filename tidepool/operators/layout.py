lookup_substring: don't send the file number with every trigram

Symptom: after the trigram table of lookup_substring was built in one pass, the tasks that cut the texts held more memory than before it.
Evidence: each pair carried the number of its file through the shuffle; on 120,000 requests such a task peaked at 839 MB, against 772 MB before the one-pass change.
Fix: the shuffle works the file number out of the pair itself, and only pairs that must be compared keep it as a column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 873 -> 527 s, shuffle 1.21 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.41 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 3866 -> 2266 s, shuffle 7.12 -> 8.02 GB, spill 5.55 -> 6.67 GB, read 3.21 -> 2.44 GB, longest task 76 -> 67 s, peak JVM execution memory of a task 2684 -> 973 MB; with hot keys, at 1 GB of input CPU 838 -> 533 s, shuffle 1.21 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.41 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -141,8 +141,12 @@ def trigram_pairs(df: DataFrame, key: list[str], text: str) -> DataFrame:
     # The upper 31 bits of a gram, counted from 0, tell its range.
     place = F.shiftright((F.shiftright("gram", 33) + F.lit(1 << 30)) * F.lit(ranges), 31)
     file = (F.pmod(F.xxhash64(*key), F.lit(slices)) * ranges + place).cast("int")
-    pairs = trigram_rows(df, key, text).withColumn("_file", file).repartitionById(slices * ranges, F.col("_file"))
-    return (pairs.dropDuplicates(["_file", "gram", *key]) if repeats > 1 else pairs).drop("_file").sortWithinPartitions("gram")
+    pairs = trigram_rows(df, key, text)
+    if repeats > 1:  # with the file as a column, pairs are compared where they are
+        pairs = pairs.withColumn("_file", file).repartitionById(slices * ranges, F.col("_file")).dropDuplicates(["_file", "gram", *key]).drop("_file")
+    else:
+        pairs = pairs.repartitionById(slices * ranges, file)
+    return pairs.sortWithinPartitions("gram")
 
 
 def _gram_hashes(spark, term: str) -> list[int]:
